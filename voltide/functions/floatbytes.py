@@ -6,11 +6,17 @@ Python workers, one Arrow batch of vectors at a time, with NumPy doing the byte
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tasks receive this module's functions by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The quiet NaN written for a missing value: bytes 00 00 c0 7f.
 MISSING_FLOAT32 = np.frombuffer(bytes.fromhex("0000c07f"), dtype="<f4")[0]
 

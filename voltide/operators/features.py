@@ -20,7 +20,10 @@ CALENDAR_PATH = "calendars/day.txt"
 INSTRUMENTS_PATH = "instruments/all.txt"
 EXPORT_MODES = ("create", "overlay")
 
-FLOAT_NAN = F.lit(float("nan")).cast("float")
+
+
+def float_nan() -> Column:
+    return F.lit(float("nan")).cast("float")
 
 
 def feature_path(symbol: Column, factor: Column) -> Column:
@@ -40,7 +43,7 @@ def feature_series(aligned: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("date", "value"))).alias("_cells"),
         )
         .select("symbol", "factor", "start_date", "end_date",
-                F.transform("_cells", lambda c: F.coalesce(c.getField("value"), FLOAT_NAN)).alias("values"))
+                F.transform("_cells", lambda c: F.coalesce(c.getField("value"), float_nan())).alias("values"))
     )
 
 

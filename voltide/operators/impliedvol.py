@@ -9,14 +9,20 @@ UDF: Spark has no normal-distribution function, and the loop needs no per-row Py
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltide.operators.factors import daily_spot
 
+# Tasks receive this module's functions by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VOL_LOW = 1e-4
 VOL_HIGH = 5.0
 ITERATIONS = 64

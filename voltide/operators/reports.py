@@ -22,7 +22,7 @@ def _day(df: DataFrame) -> DataFrame:
 
 def chain_profile(clean: DataFrame) -> DataFrame:
     """Per symbol-day of the clean chain: rows, live rows, live expiries, calls, puts, IV gaps."""
-    live = F.datediff("expiry", "snapshot_date") > 0
+    live = F.datediff("expiry", "date") > 0
     return _day(clean).groupBy(*DAY).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(live).alias("live"),

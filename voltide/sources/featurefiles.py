@@ -10,12 +10,17 @@ shares.  Relative paths that would leave the root are refused.
 from __future__ import annotations
 
 import os
+import sys
 import uuid
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+# Tasks receive this module's functions by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FORMAT = "voltide_files"
 
 
