@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from voltide.schemas import TABLES
@@ -29,6 +30,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if value is None:
         return None
+    if isinstance(value, (list, tuple, np.ndarray)):
+        return tuple(_norm(v) for v in list(value))
     if isinstance(value, float) and math.isnan(value):
         return None
     if hasattr(value, "isoformat") and not isinstance(value, str):

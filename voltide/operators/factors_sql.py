@@ -72,15 +72,17 @@ factors AS (
 )"""
 
 
-DERIVE_FACTORS_SQL = f"""
-WITH {_factor_parts(CLEAN_CHAIN_SQL)}
+def factors_of(chain_sql: str) -> str:
+    """The five daily factors of any raw-schema chain query."""
+    return f"""
+WITH {_factor_parts(chain_sql)}
 SELECT symbol, date, atm_iv_30d, pcr_volume, pcr_oi, total_oi, total_volume FROM factors
 """
 
-DAILY_FACTORS_AS_STORED_SQL = f"""
-WITH {_factor_parts(RAW_CHAIN_NAN_AS_NULL_SQL)}
-SELECT symbol, date, atm_iv_30d, pcr_volume, pcr_oi, total_oi, total_volume FROM factors
-"""
+
+DERIVE_FACTORS_SQL = factors_of(CLEAN_CHAIN_SQL)
+
+DAILY_FACTORS_AS_STORED_SQL = factors_of(RAW_CHAIN_NAN_AS_NULL_SQL)
 
 DAILY_SPOT_SQL = f"""
 WITH {_factor_parts(CLEAN_CHAIN_SQL)}

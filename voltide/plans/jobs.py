@@ -312,15 +312,15 @@ def export_features_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_readback(spark: SparkSession, folder: str) -> DataFrame:
-    """Export in create mode, then decode the written feature files back to a dated table."""
-    root = work_dir(spark, "dataset")
-    result = export.export_dataset(normalized(spark, folder), root, "create")
-    files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.day.bin").load(f"{root}/features")
-        .select(F.regexp_extract("path", r"(features/[^/]+/[^/]+\.day\.bin)$", 1).alias("path"), "content")
-    )
-    return features.feature_readback(files, result.vectors,
+    """Decode the encoded feature-file bytes of every symbol back to a dated table.
+
+    The bytes are those ``feature_bins`` produces (and export writes), so this checks the
+    encoding of all symbols, including ones export would skip as unsafe paths.
+    """
+    series = features.feature_series(normalized(spark, folder))
+    bins = features.feature_bins(series)
+    return features.feature_readback(bins.select("path", "content"),
+                                     bins.select("path", "symbol", "factor", "start_date"),
                                      sessions.trading_sessions(tables.exchange_closures(spark, folder)))
 
 
