@@ -32,6 +32,10 @@ def _norm(value):
         return None
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(_norm(v) for v in list(value))
+    if isinstance(value, np.floating):
+        value = float(value)
+    if isinstance(value, np.integer):
+        value = int(value)
     if isinstance(value, float) and math.isnan(value):
         return None
     if hasattr(value, "isoformat") and not isinstance(value, str):

@@ -16,6 +16,8 @@ from voltide.schemas import RAW_CHAIN, RAW_COLUMNS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 FILE_KEY = "file_symbol"
+# Written for NULL so an empty string (a contract with no vendor id) stays distinct from NULL.
+NULL_TOKEN = "\\N"
 
 
 def write_stage_csv(chain: DataFrame, path: str) -> None:
@@ -30,6 +32,7 @@ def write_stage_csv(chain: DataFrame, path: str) -> None:
         .write.mode("overwrite")
         .partitionBy(FILE_KEY)
         .option("header", True)
+        .option("nullValue", NULL_TOKEN)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
@@ -43,6 +46,7 @@ def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_CH
     raw = (
         spark.read.option("header", True)
         .option("enforceSchema", False)
+        .option("nullValue", NULL_TOKEN)
         .option("mode", "FAILFAST")
         .schema(text_schema)
         .csv(path)
