@@ -43,6 +43,13 @@ def next_ingest_seq(history: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def usable_attempts(universe_lines: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Fetch attempts a collection run merges: no error, upper-cased symbol in the universe."""
+    universe = symbol_universe(universe_lines)
+    return attempts.filter(F.col("error_text").isNull()).join(
+        universe, F.upper(attempts["symbol"]) == universe["symbol"], "left_semi")
+
+
 def snapshot_collect(universe_lines: DataFrame, attempts: DataFrame, vendor_rows: DataFrame,
                      history: DataFrame, history_path: str | None = None) -> CollectResult:
     """Conform the landed fetches of the universe's symbols and merge them into history.
@@ -51,10 +58,8 @@ def snapshot_collect(universe_lines: DataFrame, attempts: DataFrame, vendor_rows
     ignored.  New rows are numbered after every stored arrival, in (requested_at, fetch_id,
     row_pos) order, and keep-last per contract key decides what the history holds.
     """
-    universe = symbol_universe(universe_lines)
     status = collect_status(attempts, vendor_rows)
-    usable = attempts.filter(F.col("error_text").isNull()).join(
-        universe, F.upper(attempts["symbol"]) == universe["symbol"], "left_semi")
+    usable = usable_attempts(universe_lines, attempts)
     conformed = chain_conform(vendor_rows, usable, next_ingest_seq(history))
     merged = merge_into_history(history, conformed)
     if history_path is not None:

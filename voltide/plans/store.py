@@ -63,9 +63,38 @@ def clear_factor_dates(spark: SparkSession, path: str, dates: list) -> None:
     Dynamic overwrite only replaces partitions that receive rows; a day that no longer yields
     any factor row is emptied this way, through Spark's own overwrite of that partition.
     """
-    empty = spark.createDataFrame([], FACTORS).drop("date")
-    for day in dates:
-        empty.write.mode("overwrite").parquet(f"{path}/date={day.isoformat()}")
+    clear_partitions(spark, path, FACTORS, "date", [d.isoformat() for d in dates])
+
+
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
+                     values: list[str]) -> None:
+    """Overwrite each listed partition of a stored table with no rows."""
+    empty = spark.createDataFrame([], schema).drop(partition_col)
+    for value in values:
+        empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+
+
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_col: str) -> None:
+    """Create an empty partitioned table at ``path`` unless one is already there."""
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy(partition_col).parquet(path)
+
+
+def replace_partitions(content: DataFrame, path: str, schema: T.StructType, partition_col: str,
+                       touched: list[str], sort_cols: list[str]) -> None:
+    """Make the ``touched`` partitions of a stored table hold exactly ``content``.
+
+    ``content`` must hold every row those partitions should keep.  It is checkpointed to the
+    shared checkpoint folder first, because it is usually computed from the very partitions
+    it replaces.  Partitions of ``touched`` that receive no row are emptied.  Running it again
+    with the same content gives the same table.
+    """
+    spark = content.sparkSession
+    stable = content.select(*schema.fieldNames()).checkpoint(eager=True)
+    # One value per touched partition (a calendar day or a bucket): a small, bounded list.
+    filled = {str(r[0]) for r in stable.select(partition_col).distinct().collect()}
+    rows = stable.sortWithinPartitions(*sort_cols) if sort_cols else stable
+    _write(rows, path, partition_col, dynamic=True)
+    clear_partitions(spark, path, schema, partition_col, sorted(set(touched) - filled))
 
 
 # --- aligned factors ----------------------------------------------------------------------
