@@ -19,10 +19,12 @@ from voltide.operators.ingest import chain_conform, collect_status, status_count
 from voltide.operators.sessions import calendar_align, checked_dates, normalize_factors, trading_sessions
 from voltide.plans.export import ExportResult, export_dataset
 from voltide.plans.store import (
-    clear_factor_dates,
     read_aligned_table,
     read_chain_history,
+    months_of,
+    read_factor_months,
     read_factor_table,
+    replace_factor_days,
     write_aligned_table,
     write_chain_history,
     write_factor_table,
@@ -88,20 +90,18 @@ def align_to_sessions(factors: DataFrame, closures: DataFrame) -> DataFrame:
 def factor_backfill(history: DataFrame, factors_path: str, start: dt.date, end: dt.date) -> DataFrame:
     """Recompute the factors of [start, end] from every stored row of those dates.
 
-    Only those date partitions of the stored factor table are replaced; a date in range that
-    now yields no row is emptied.  Re-running gives the same table.  Returns the recomputed
-    rows.
+    Exactly the rows of those dates in the stored factor table are replaced; a date in range
+    that now yields no row loses its rows, and rows outside the range stay as stored.
+    Re-running gives the same table.  Returns the recomputed rows.
     """
     spark = history.sparkSession
     in_range = (F.col("snapshot_date") >= F.lit(start)) & (F.col("snapshot_date") <= F.lit(end))
     fresh = derive_factors(history.filter(in_range)).checkpoint(eager=True)
-    stored_days = read_factor_table(spark, factors_path) \
-        .filter((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))) \
-        .select("date").distinct()
-    # At most one row per calendar day of the range: a bounded list.
-    vanished = [r[0] for r in stored_days.join(fresh.select("date").distinct(), "date", "left_anti").collect()]
-    write_factor_table(fresh, factors_path, dynamic=True)
-    clear_factor_dates(spark, factors_path, vanished)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    stored = read_factor_months(spark, factors_path, months_of(days))
+    in_days = (F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))
+    replaced = stored.filter(in_days).select("symbol", "date").unionByName(fresh.select("symbol", "date"))
+    replace_factor_days(spark, factors_path, fresh, replaced, days)
     return fresh
 
 

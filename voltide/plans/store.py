@@ -11,6 +11,8 @@ the declared column order.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,8 +26,16 @@ def symbol_bucket(n: int = SYMBOL_BUCKETS):
     return F.pmod(F.xxhash64("symbol"), F.lit(n)).cast("int")
 
 
-def _write(df: DataFrame, path: str, partition_col: str, dynamic: bool) -> None:
-    writer = df.write.mode("overwrite").partitionBy(partition_col)
+def _write(df: DataFrame, path: str, partition_col: str, dynamic: bool, sort_cols: list[str]) -> None:
+    """Partitioned Parquet write, range-partitioned on (partition column, sort columns) first.
+
+    The range exchange gives each task a contiguous slice of partitions, so a task writes one
+    or two partition folders instead of a file in every one, and a partition too big for one
+    task (a heavy day) is split on the sort columns.  Its task count follows the data size,
+    as adaptive execution coalesces the range partitions.
+    """
+    ordered = df.repartitionByRange(partition_col, *sort_cols).sortWithinPartitions(partition_col, *sort_cols)
+    writer = ordered.write.mode("overwrite").partitionBy(partition_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -36,8 +46,7 @@ def _write(df: DataFrame, path: str, partition_col: str, dynamic: bool) -> None:
 
 def write_chain_history(chain: DataFrame, path: str, dynamic: bool = False) -> None:
     """Write raw chain rows partitioned by snapshot_date, symbol-sorted within each file."""
-    rows = chain.select(*RAW_COLUMNS).sortWithinPartitions("symbol", "ingest_seq")
-    _write(rows, path, "snapshot_date", dynamic)
+    _write(chain.select(*RAW_COLUMNS), path, "snapshot_date", dynamic, ["symbol", "ingest_seq"])
 
 
 def read_chain_history(spark: SparkSession, path: str) -> DataFrame:
@@ -46,24 +55,48 @@ def read_chain_history(spark: SparkSession, path: str) -> DataFrame:
 
 # --- daily factors ------------------------------------------------------------------------
 
+# A day holds one factor row per symbol, far too little for a partition of its own, so the
+# daily table is partitioned by month; replacing some days rewrites their months.
+FACTORS_STORED = T.StructType(FACTORS.fields + [T.StructField("month", T.DateType())])
+
+
+def month_of(date_col: str = "date"):
+    return F.trunc(F.col(date_col), "month")
+
+
+def months_of(dates) -> list[str]:
+    """Partition values (first day of the month) of the given days."""
+    return sorted({d.replace(day=1).isoformat() for d in dates})
+
 
 def write_factor_table(factors: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Write daily factors partitioned by date, in declared column order within each file."""
-    rows = factors.select(*FACTOR_COLUMNS).sortWithinPartitions("symbol")
-    _write(rows, path, "date", dynamic)
+    """Write daily factors partitioned by month, date and symbol ordered within each file."""
+    rows = factors.select(*FACTOR_COLUMNS).withColumn("month", month_of())
+    _write(rows, path, "month", dynamic, ["date", "symbol"])
 
 
 def read_factor_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FACTORS).parquet(path).select(*FACTOR_COLUMNS)
+    return spark.read.schema(FACTORS_STORED).parquet(path).select(*FACTOR_COLUMNS)
+
+
+def read_factor_months(spark: SparkSession, path: str, months: list[str]) -> DataFrame:
+    """Stored daily factors of the given month partitions only (partition pruning)."""
+    stored = spark.read.schema(FACTORS_STORED).parquet(path)
+    return stored.filter(F.col("month").isin([dt.date.fromisoformat(m) for m in months])) \
+        .select(*FACTOR_COLUMNS)
 
 
-def clear_factor_dates(spark: SparkSession, path: str, dates: list) -> None:
-    """Make the given date partitions empty by overwriting each with no rows.
+def replace_factor_days(spark: SparkSession, path: str, fresh: DataFrame, days: DataFrame,
+                        dates: list) -> None:
+    """Replace the stored rows of the (symbol, date) keys in ``days`` with ``fresh``.
 
-    Dynamic overwrite only replaces partitions that receive rows; a day that no longer yields
-    any factor row is emptied this way, through Spark's own overwrite of that partition.
+    ``dates`` lists the calendar days ``days`` covers; only their months are rewritten, and
+    every other row of those months is kept as stored.
     """
-    clear_partitions(spark, path, FACTORS, "date", [d.isoformat() for d in dates])
+    months = months_of(dates)
+    kept = read_factor_months(spark, path, months).join(days, ["symbol", "date"], "left_anti")
+    content = kept.unionByName(fresh.select(*FACTOR_COLUMNS)).withColumn("month", month_of())
+    replace_partitions(content, path, FACTORS_STORED, "month", months, ["date", "symbol"])
 
 
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
@@ -92,8 +125,7 @@ def replace_partitions(content: DataFrame, path: str, schema: T.StructType, part
     stable = content.select(*schema.fieldNames()).checkpoint(eager=True)
     # One value per touched partition (a calendar day or a bucket): a small, bounded list.
     filled = {str(r[0]) for r in stable.select(partition_col).distinct().collect()}
-    rows = stable.sortWithinPartitions(*sort_cols) if sort_cols else stable
-    _write(rows, path, partition_col, dynamic=True)
+    _write(stable, path, partition_col, True, sort_cols)
     clear_partitions(spark, path, schema, partition_col, sorted(set(touched) - filled))
 
 
@@ -104,9 +136,8 @@ ALIGNED_STORED = T.StructType(FACTORS.fields + [T.StructField("bucket", T.Intege
 
 def write_aligned_table(aligned: DataFrame, path: str, dynamic: bool = False) -> None:
     """Write aligned factors partitioned by symbol bucket, date-ordered within each symbol."""
-    rows = aligned.select(*FACTOR_COLUMNS).withColumn("bucket", symbol_bucket()) \
-        .sortWithinPartitions("symbol", "date")
-    _write(rows, path, "bucket", dynamic)
+    rows = aligned.select(*FACTOR_COLUMNS).withColumn("bucket", symbol_bucket())
+    _write(rows, path, "bucket", dynamic, ["symbol", "date"])
 
 
 def read_aligned_table(spark: SparkSession, path: str) -> DataFrame:

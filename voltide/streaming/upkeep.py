@@ -9,8 +9,8 @@ given batch id, so a batch that Spark re-runs after a failure or a restart chang
 2. **Derive.** Only the symbol-days the batch touches are recomputed: every landed row of
    those days (partition pruning on ``snapshot_date``, then a semi-join on the touched keys)
    goes through the same keep-last clean-up and factor derivation as a batch run.
-3. **Replace daily rows.** For each touched date partition of the daily factor table, rows of
-   untouched symbols are kept and the touched symbol-days are replaced by the fresh rows.
+3. **Replace daily rows.** In the month partitions of the daily factor table that hold a touched
+   day, every other row is kept and the touched symbol-days are replaced by the fresh rows.
 4. **Re-align.** The touched symbols' spans may have moved, so their session-aligned rows are
    rebuilt from the daily table and the symbol-bucket partitions holding them are replaced.
 
@@ -47,13 +47,15 @@ from voltide.operators.features import (
 from voltide.plans.pipeline import align_to_sessions
 from voltide.plans.store import (
     ALIGNED_STORED,
+    FACTORS_STORED,
     ensure_table,
     read_aligned_table,
     read_factor_table,
+    replace_factor_days,
     replace_partitions,
     symbol_bucket,
 )
-from voltide.schemas import FACTORS, MANIFEST_LINES, RAW_CHAIN, RAW_COLUMNS
+from voltide.schemas import MANIFEST_LINES, RAW_CHAIN, RAW_COLUMNS
 from voltide.session import checkpoint_root
 from voltide.sources.featurefiles import write_files
 
@@ -64,7 +66,7 @@ class FactorUpkeep:
     """Stored tables under ``root`` kept current from a stream of raw chain rows.
 
     * ``landed``:  every arrival, append-only, partitioned by snapshot_date and batch id;
-    * ``factors``: daily factors, partitioned by date;
+    * ``factors``: daily factors, partitioned by month;
     * ``aligned``: session-aligned factors, partitioned by symbol bucket;
     * ``manifests_before``: the export dataset's manifest lines when the upkeep was set up.
 
@@ -84,7 +86,7 @@ class FactorUpkeep:
         self.export_root = export_root
         checkpoint_root(spark)
         ensure_table(spark, self.landed_path, LANDED, "snapshot_date")
-        ensure_table(spark, self.factors_path, FACTORS, "date")
+        ensure_table(spark, self.factors_path, FACTORS_STORED, "month")
         ensure_table(spark, self.aligned_path, ALIGNED_STORED, "bucket")
         if export_root is not None:
             before = existing_manifests if existing_manifests is not None else \
@@ -127,9 +129,7 @@ class FactorUpkeep:
             .join(touched_days, ["symbol", "snapshot_date"], "left_semi")
         fresh = derive_factors(history)
         keys = touched_days.select("symbol", F.col("snapshot_date").alias("date"))
-        kept = self.factors().filter(F.col("date").isin(dates)).join(keys, ["symbol", "date"], "left_anti")
-        replace_partitions(kept.unionByName(fresh), self.factors_path, FACTORS, "date",
-                           [d.isoformat() for d in dates], ["symbol"])
+        replace_factor_days(self.spark, self.factors_path, fresh, keys, dates)
 
         touched_symbols = touched_days.select("symbol").distinct()
         self._realign(touched_symbols)
