@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as DuckDB running it.
+"""Every query with a check SQL statement returns the same rows as DuckDB running it.
 
 Both run over the same stored tables: the sf0.01 tables and the small table set that holds
 NULLs, repeated rows and repeated keys.
@@ -85,7 +85,7 @@ def folder_of(name: str) -> str:
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
 @pytest.mark.parametrize("query", sorted(CASES))
-def test_query_matches_reference_sql(spark, query, folder_name):
+def test_query_matches_check_sql(spark, query, folder_name):
     folder = folder_of(folder_name)
     job, sql = CASES[query]
     expected = duck_for(folder).execute(sql).df()

@@ -6,7 +6,7 @@ The library is a set of plain functions from DataFrame to DataFrame:
 * ``functions``  column expressions shared by the operators (cleaning, parsing, encoding)
 * ``operators``  the chain, factor, calendar, feature and analytics transformations
 * ``plans``      whole jobs that compose operators and write their results
-* ``streaming``  Structured Streaming drivers that keep stored tables current
+* ``streaming``  Structured Streaming jobs that keep stored tables current
 
 Everything is declared with the DataFrame API so Catalyst can prune columns, push filters
 into the Parquet scan and plan partial (map-side) aggregation.

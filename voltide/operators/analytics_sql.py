@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics over the aligned factor table.
+"""Check SQL (DuckDB dialect) for the analytics over the aligned factor table.
 
 Percentiles are picked by exact rank here (integer arithmetic for the rank), which the Spark
 sketch matches exactly while a date holds fewer than 100 values.

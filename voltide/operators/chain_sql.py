@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the chain clean-up, used to test the Spark operators.
+"""Check SQL (DuckDB dialect) for the chain clean-up, used to test the Spark operators.
 
 Each constant is a complete query over the stored tables registered as views under their
 own names.  They are written as straightforward row_number / join queries, independent of

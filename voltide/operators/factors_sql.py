@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily factors, used to test the Spark operators.
+"""Check SQL (DuckDB dialect) for the daily factors, used to test the Spark operators.
 
 The derivation here joins per-expiry ATM values back to the bracket, picking strikes with
 row_number, which is a different construction from the Spark aggregation levels.

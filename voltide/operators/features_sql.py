@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature-store layout, used to test the Spark operators.
+"""Check SQL (DuckDB dialect) for the feature-store layout, used to test the Spark operators.
 
 Vectors are built with DuckDB's ordered list aggregate and positions with ``row_number``; the
 encoded file bytes have no SQL form and are tested by decoding them back instead.

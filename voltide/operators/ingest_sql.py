@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the collection side, used to test the Spark operators.
+"""Check SQL (DuckDB dialect) for the collection side, used to test the Spark operators.
 
 Numbers are recognised by DuckDB's own TRY_CAST after a decimal-shape check, quotes through
 DuckDB's JSON functions: a different route from the Spark expressions.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for sessions, factor-file clean-up and alignment.
+"""Check SQL (DuckDB dialect) for sessions, factor-file clean-up and alignment.
 
 Alignment here is a BETWEEN join of each symbol's span against the session list, a different
 construction from the Spark plan (exploded spans equi-joined to broadcast sessions).

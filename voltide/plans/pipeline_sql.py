@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the whole jobs: collection merge, backfill, daily run.
+"""Check SQL (DuckDB dialect) for the whole jobs: collection merge, backfill, daily run.
 
-Each is composed from the operator-level reference queries, so a job is checked against the
+Each is composed from the operator-level check queries, so a job is checked against the
 same definitions as its parts.
 """
 
