@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.functions.clean import leading_date, nan_to_null
@@ -128,15 +128,30 @@ def factor_spans(factors: DataFrame) -> DataFrame:
 def calendar_align(factors: DataFrame, sessions: DataFrame, flag_gaps: bool = False) -> DataFrame:
     """One row per symbol and session of its own span; missing sessions get NULL factors.
 
-    Never forward-filled.  Factor rows on non-session dates are dropped; ``symbol`` is always
-    filled.  With ``flag_gaps`` a boolean ``is_gap`` marks the inserted sessions.
+    Never forward-filled.  Factor rows on non-session dates are dropped, but still bound the
+    span; ``symbol`` is always filled.  With ``flag_gaps`` a boolean ``is_gap`` marks the
+    inserted sessions.  ``factors`` holds at most one row per (symbol, date).
+
+    One pass, no self-join: each factor row expands to the days from its own date up to the
+    day before the symbol's next factor date (a ``lead`` over the symbol's rows, whose number
+    is bounded by the calendar), the days are kept where they are sessions (an equi-join on
+    the broadcast session table), and only the row's own date carries its values.
     """
-    grid = session_grid(factor_spans(factors), sessions)
-    present = factors.select(*FACTOR_COLUMNS).withColumn("_present", F.lit(True))
-    aligned = grid.join(present, ["symbol", "date"], "left")
-    if flag_gaps:
-        aligned = aligned.withColumn("is_gap", F.col("_present").isNull())
-    return aligned.select(*FACTOR_COLUMNS, *(["is_gap"] if flag_gaps else []))
+    by_symbol = Window.partitionBy("symbol").orderBy("date")
+    rows = factors.select(*FACTOR_COLUMNS).filter(F.col("date").isNotNull()) \
+        .withColumn("_next", F.lead("date").over(by_symbol))
+    last_day = F.coalesce(F.date_sub("_next", 1), F.col("date"))
+    days = rows.withColumn(
+        "_day", F.explode(F.when(last_day >= F.col("date"), F.sequence(F.col("date"), last_day))
+                          .otherwise(F.array(F.col("date")))))
+    on_sessions = days.join(F.broadcast(sessions.select(F.col("date").alias("_day"))), "_day")
+    own = F.col("_day") == F.col("date")
+    aligned = on_sessions.select(
+        "symbol", F.col("_day").alias("date"),
+        *[F.when(own, F.col(c)).alias(c) for c in FACTOR_NAMES],
+        *([(~own).alias("is_gap")] if flag_gaps else []),
+    )
+    return aligned
 
 
 def normalize_factors(factor_rows: DataFrame, closures: DataFrame, flag_gaps: bool = False) -> DataFrame:
