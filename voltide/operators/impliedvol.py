@@ -14,11 +14,10 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltide.operators.factors import daily_spot
 
 # Tasks receive this module's functions by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,14 +86,15 @@ def _solver(rate: float):
 
 def implied_vol_solve(clean: DataFrame, rate: float = 0.0) -> DataFrame:
     """Per live clean-chain row with a usable mid: the solved IV next to the vendor's."""
-    spots = daily_spot(clean).withColumnRenamed("spot_price", "spot")
+    # The day's spot from its earliest row, over all rows of the day (one chain per window).
+    day = Window.partitionBy("symbol", "snapshot_date")
     rows = (
-        clean.withColumn("dte", F.datediff("expiry", "snapshot_date").cast("int"))
-        .filter((F.col("dte") > 0) & F.col("bid").isNotNull() & F.col("ask").isNotNull()
-                & (F.col("ask") >= F.col("bid")) & (F.col("bid") >= 0)
+        clean.withColumn("spot", F.min_by("spot_price", "ingest_seq").over(day))
+        .withColumn("dte", F.datediff("expiry", "snapshot_date").cast("int"))
+        .filter(F.col("spot").isNotNull() & (F.col("dte") > 0) & F.col("bid").isNotNull()
+                & F.col("ask").isNotNull() & (F.col("ask") >= F.col("bid")) & (F.col("bid") >= 0)
                 & F.col("strike").isNotNull() & F.col("option_type").isin("C", "P"))
         .withColumnRenamed("snapshot_date", "date")
-        .join(spots, ["symbol", "date"])
         .withColumn("mid", (F.col("bid") + F.col("ask")) / 2)
     )
     solved = _solver(rate)(F.col("option_type"), F.col("spot"), F.col("strike"),

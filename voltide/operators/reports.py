@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.functions.clean import legacy_file_key
-from voltide.operators.chain import chain_upsert, has_contract_id
+from voltide.operators.chain import clean_nan, contract_key_columns, has_contract_id
 
 DAY = ["symbol", "date"]
 
@@ -48,19 +48,26 @@ def missing_spot_days(clean: DataFrame) -> DataFrame:
 
 
 def duplicate_report(raw: DataFrame) -> DataFrame:
-    """Per symbol-day: stored rows, kept rows, exact copies and superseded versions."""
-    stored = _day(raw).groupBy(*DAY).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct("ingest_seq").alias("_distinct_seq"),
+    """Per symbol-day: stored rows, kept rows, exact copies and superseded versions.
+
+    One pass over the stored rows: per (day, contract key) the row count and the number of
+    distinct arrivals (copies share their ingest_seq, so they never span two keys), then per
+    day the sums and the number of keys, which is the number of rows keep-last keeps.
+    """
+    keys = clean_nan(raw.select("symbol", "snapshot_date", "ingest_seq", "contract_symbol", "expiry",
+                                "strike", "option_type"))
+    keyed = _day(keys).select("symbol", "date", "ingest_seq", *contract_key_columns())
+    per_key = keyed.groupBy(*DAY, "_k_id", "_k_expiry", "_k_strike", "_k_type").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_distinct("ingest_seq").alias("_arrivals"))
+    per_day = per_key.groupBy(*DAY).agg(
+        F.sum("_rows").alias("raw_rows"),
+        F.sum("_arrivals").alias("_distinct_seq"),
+        F.count(F.lit(1)).alias("kept_rows"),
     )
-    kept = _day(chain_upsert(raw, ["symbol", "snapshot_date", "ingest_seq"])).groupBy(*DAY).agg(
-        F.count(F.lit(1)).alias("kept_rows"))
-    return stored.join(kept, DAY, "left").select(
-        "symbol", "date", "raw_rows",
-        F.coalesce("kept_rows", F.lit(0)).alias("kept_rows"),
+    return per_day.select(
+        "symbol", "date", "raw_rows", "kept_rows",
         (F.col("raw_rows") - F.col("_distinct_seq")).alias("exact_copies"),
-        (F.col("raw_rows") - F.coalesce("kept_rows", F.lit(0))
-         - (F.col("raw_rows") - F.col("_distinct_seq"))).alias("superseded"),
+        (F.col("_distinct_seq") - F.col("kept_rows")).alias("superseded"),
     )
 
 
@@ -129,6 +136,6 @@ def approx_distinct_contracts(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 def file_key_collisions(raw: DataFrame) -> DataFrame:
     """Distinct symbols that would share one stage file under the legacy file-name rule."""
     symbols = raw.select("symbol").distinct().withColumn("file_key", legacy_file_key("symbol"))
-    shared = symbols.groupBy("file_key").agg(F.count(F.lit(1)).alias("n_symbols")) \
-        .filter(F.col("n_symbols") > 1)
-    return symbols.join(shared, "file_key").select("symbol", "file_key", "n_symbols")
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("file_key"))
+    return symbols.withColumn("n_symbols", sharing).filter(F.col("n_symbols") > 1) \
+        .select("symbol", "file_key", "n_symbols")

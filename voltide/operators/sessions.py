@@ -87,14 +87,14 @@ def factor_dedup(factor_rows: DataFrame) -> DataFrame:
     number, else the file name without '.csv', upper-cased.  Per (symbol, date) the row that
     comes last by (file_name, row_num) wins.
     """
-    file_symbol = factor_rows.groupBy("file_name").agg(
-        F.min_by("symbol", F.when(F.col("symbol").isNotNull(), F.col("row_num"))).alias("_file_symbol")
-    )
+    # A file holds one symbol's daily rows (bounded by the calendar), so a window over it is small.
+    in_file = Window.partitionBy("file_name")
+    file_symbol = F.min_by("symbol", F.when(F.col("symbol").isNotNull(), F.col("row_num"))).over(in_file)
     stem = F.upper(F.regexp_replace("file_name", r"\.csv$", ""))
     rows = (
-        factor_rows.withColumn("_date", leading_date("date"))
+        factor_rows.withColumn("_file_symbol", file_symbol)
+        .withColumn("_date", leading_date("date"))
         .filter(F.col("_date").isNotNull())
-        .join(file_symbol, "file_name", "left")
         .withColumn("_symbol", F.coalesce("symbol", "_file_symbol", stem))
     )
     latest = F.max_by(F.struct(*[nan_to_null(c).alias(c) for c in FACTOR_NAMES]),
@@ -231,20 +231,24 @@ def off_session_snapshots(clean: DataFrame, closures: DataFrame) -> DataFrame:
 
 
 def snapshot_coverage(chain: DataFrame, closures: DataFrame) -> DataFrame:
-    """Per symbol: snapshot span, distinct days, sessions inside the span, sessions missed."""
-    days = chain.select("symbol", F.col("snapshot_date").alias("date")).distinct()
+    """Per symbol: snapshot span, distinct days, sessions inside the span, sessions missed.
+
+    One aggregate per symbol over its distinct snapshot days (flagged as session or not)
+    feeds both the span figures and the session grid, so the chain is scanned once.
+    """
     sessions = trading_sessions(closures)
-    spans = days.groupBy("symbol").agg(
-        F.min("date").alias("first"), F.max("date").alias("last"), F.count(F.lit(1)).alias("days"))
+    days = chain.select("symbol", F.col("snapshot_date").alias("date")).distinct()
+    flagged = days.join(F.broadcast(sessions.withColumn("_session", F.lit(True))), "date", "left")
+    spans = flagged.groupBy("symbol").agg(
+        F.min("date").alias("first"), F.max("date").alias("last"), F.count(F.lit(1)).alias("days"),
+        F.count("_session").alias("seen"))
     in_span = session_grid(spans, sessions).groupBy("symbol").agg(F.count(F.lit(1)).alias("sessions"))
-    seen = days.join(F.broadcast(sessions.select("date")), "date").groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("seen"))
     return (
-        spans.join(in_span, "symbol", "left").join(seen, "symbol", "left")
+        spans.join(in_span, "symbol", "left")
         .select(
             "symbol", F.col("first").alias("first_date"), F.col("last").alias("last_date"),
             F.col("days").cast("long"),
             F.coalesce("sessions", F.lit(0)).cast("long").alias("sessions"),
-            (F.coalesce("sessions", F.lit(0)) - F.coalesce("seen", F.lit(0))).cast("long").alias("missed"),
+            (F.coalesce("sessions", F.lit(0)) - F.col("seen")).cast("long").alias("missed"),
         )
     )

@@ -98,6 +98,8 @@ def export_dataset(aligned: DataFrame, root: str, mode: str = "overlay",
     if mode == "overlay" and existing is None:
         existing = read_manifest_lines(spark, root)
     checkpoint_root(spark)
+    # The aligned rows feed the path check, the vectors and both manifests: compute them once.
+    aligned = aligned.checkpoint(eager=True)
     features, manifests, flagged = export_files(aligned, mode, existing)
     features = features.checkpoint(eager=True)
     manifests = manifests.checkpoint(eager=True)
