@@ -113,3 +113,30 @@ def test_backfill_replaces_only_its_dates_and_is_repeatable(spark):
     for _ in range(2):
         pipeline.factor_backfill(history, path, start, end)
         assert_same_rows(read_factor_table(spark, path).toPandas(), full, list(full.columns))
+
+
+def test_two_daily_runs_equal_one_run_over_all_fetches(spark):
+    f = folder("odd")
+    attempts = tables.fetch_attempts(spark, f)
+    rows = tables.vendor_chain_rows(spark, f)
+    universe = tables.universe_lines(spark, f)
+    closures = tables.exchange_closures(spark, f)
+    cut = attempts.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+
+    once = work_dir(spark, "daily-once")
+    pipeline.store_history(tables.chain_snapshots(spark, f), f"{once}/raw")
+    expected = pipeline.daily_run(spark, universe, attempts, rows, closures, once).aligned.toPandas()
+
+    twice = work_dir(spark, "daily-twice")
+    pipeline.store_history(tables.chain_snapshots(spark, f), f"{twice}/raw")
+    pipeline.daily_run(spark, universe, attempts.filter(F.col("run_id") <= cut), rows, closures, twice)
+    second = pipeline.daily_run(spark, universe, attempts.filter(F.col("run_id") > cut), rows, closures, twice)
+    assert_same_rows(second.aligned.toPandas(), expected, list(expected.columns))
+    full = derive_factors(read_chain_history_of(spark, f"{twice}/raw")).toPandas()
+    stored = read_factor_table(spark, f"{twice}/derived").toPandas()
+    assert_same_rows(stored, full, list(full.columns))
+
+
+def read_chain_history_of(spark, path):
+    from voltide.plans.store import read_chain_history
+    return read_chain_history(spark, path)

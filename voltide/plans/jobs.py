@@ -246,9 +246,10 @@ def vendor_row_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_collect(spark: SparkSession, folder: str) -> DataFrame:
     """Collection run: merged raw chain history (written), status counts written beside it."""
     work = work_dir(spark, "collect")
+    pipeline.store_history(tables.chain_snapshots(spark, folder), f"{work}/raw")
     result = pipeline.snapshot_collect(
         tables.universe_lines(spark, folder), tables.fetch_attempts(spark, folder),
-        tables.vendor_chain_rows(spark, folder), tables.chain_snapshots(spark, folder), f"{work}/raw")
+        tables.vendor_chain_rows(spark, folder), f"{work}/raw")
     result.counts.write.mode("overwrite").parquet(f"{work}/status_counts")
     return result.history
 
@@ -256,11 +257,11 @@ def snapshot_collect(spark: SparkSession, folder: str) -> DataFrame:
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled run: collect, derive, normalize and overlay-export; returns the aligned table."""
     work = work_dir(spark, "daily")
+    pipeline.store_history(tables.chain_snapshots(spark, folder), f"{work}/raw")
     result = pipeline.daily_run(
         spark, tables.universe_lines(spark, folder), tables.fetch_attempts(spark, folder),
-        tables.vendor_chain_rows(spark, folder), tables.chain_snapshots(spark, folder),
-        tables.exchange_closures(spark, folder), work, export_root=f"{work}/dataset",
-        existing_manifests=tables.manifest_lines(spark, folder))
+        tables.vendor_chain_rows(spark, folder), tables.exchange_closures(spark, folder), work,
+        export_root=f"{work}/dataset", existing_manifests=tables.manifest_lines(spark, folder))
     result.collect.counts.write.mode("overwrite").parquet(f"{work}/status_counts")
     return result.aligned
 

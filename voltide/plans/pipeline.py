@@ -13,23 +13,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.operators.chain import merge_into_history
+from voltide.operators.chain import chain_upsert
 from voltide.operators.factors import derive_factors
 from voltide.operators.ingest import chain_conform, collect_status, status_counts, symbol_universe
 from voltide.operators.sessions import calendar_align, checked_dates, normalize_factors, trading_sessions
 from voltide.plans.export import ExportResult, export_dataset
 from voltide.plans.store import (
+    ALIGNED_STORED,
+    months_of,
     read_aligned_table,
     read_chain_history,
-    months_of,
     read_factor_months,
     read_factor_table,
     replace_factor_days,
+    replace_partitions,
+    symbol_bucket,
     write_aligned_table,
     write_chain_history,
     write_factor_table,
 )
-from voltide.schemas import RAW_COLUMNS
+from voltide.schemas import RAW_CHAIN, RAW_COLUMNS
 
 
 @dataclass
@@ -37,6 +40,8 @@ class CollectResult:
     history: DataFrame   # merged raw chain history
     status: DataFrame    # one row per fetch: fetch_id, run_id, symbol, status, rows
     counts: DataFrame    # per run: success, failed, skipped
+    touched_dates: list  # snapshot days the run added rows to
+    touched_days: DataFrame  # (symbol, snapshot_date) keys the run added rows to
 
 
 def next_ingest_seq(history: DataFrame) -> int:
@@ -52,22 +57,56 @@ def usable_attempts(universe_lines: DataFrame, attempts: DataFrame) -> DataFrame
         universe, F.upper(attempts["symbol"]) == universe["symbol"], "left_semi")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def store_history(history: DataFrame, path: str) -> DataFrame:
+    """Write a raw chain, cleaned by keep-last, as a stored history partitioned by day."""
+    write_chain_history(chain_upsert(history), path)
+    return read_chain_history(history.sparkSession, path)
+
+
+def merge_arrivals(arrivals: DataFrame, history_path: str) -> tuple[list, DataFrame]:
+    """Merge numbered raw chain rows into a stored history.
+
+    Returns the calendar days touched and the (symbol, snapshot_date) keys that got rows.
+
+    Only the day partitions the arrivals touch are read and rewritten, by keep-last over their
+    stored rows plus the arrivals, so a collection run costs its own days, not the history.
+    """
+    spark = arrivals.sparkSession
+    fresh = arrivals.select(*RAW_COLUMNS).checkpoint(eager=True)
+    # One value per calendar day the arrivals touch: bounded by the calendar.
+    touched_days = fresh.select("symbol", "snapshot_date").distinct().checkpoint(eager=True)
+    dates = sorted(r[0] for r in touched_days.select("snapshot_date").distinct().collect() if r[0] is not None)
+    if dates:
+        stored = read_chain_history(spark, history_path).filter(F.col("snapshot_date").isin(dates))
+        merged = chain_upsert(stored.unionByName(fresh))
+        replace_partitions(merged, history_path, RAW_CHAIN, "snapshot_date",
+                           [d.isoformat() for d in dates], ["symbol", "ingest_seq"])
+    return dates, touched_days
+
+
 def snapshot_collect(universe_lines: DataFrame, attempts: DataFrame, vendor_rows: DataFrame,
-                     history: DataFrame, history_path: str | None = None) -> CollectResult:
-    """Conform the landed fetches of the universe's symbols and merge them into history.
+                     history_path: str) -> CollectResult:
+    """Conform the landed fetches of the universe's symbols and merge them into the history.
 
-    Failed or empty fetches only affect their own symbol; attempts outside the universe are
-    ignored.  New rows are numbered after every stored arrival, in (requested_at, fetch_id,
-    row_pos) order, and keep-last per contract key decides what the history holds.
+    ``history_path`` holds the stored history (see ``store_history``).  Failed or empty
+    fetches only affect their own symbol; attempts outside the universe are ignored.  New rows
+    are numbered after every stored arrival, in (requested_at, fetch_id, row_pos) order, and
+    keep-last per contract key decides what the history holds.
     """
+    spark = attempts.sparkSession
     status = collect_status(attempts, vendor_rows)
     usable = usable_attempts(universe_lines, attempts)
+    history = read_chain_history(spark, history_path)
     conformed = chain_conform(vendor_rows, usable, next_ingest_seq(history))
-    merged = merge_into_history(history, conformed)
-    if history_path is not None:
-        write_chain_history(merged, history_path)
-        merged = read_chain_history(history.sparkSession, history_path)
-    return CollectResult(history=merged.select(*RAW_COLUMNS), status=status, counts=status_counts(status))
+    dates, touched_days = merge_arrivals(conformed, history_path)
+    return CollectResult(history=read_chain_history(spark, history_path), status=status,
+                         counts=status_counts(status), touched_dates=dates, touched_days=touched_days)
 
 
 def derive_and_store(history: DataFrame, factors_path: str) -> DataFrame:
@@ -112,18 +151,52 @@ class DailyRunResult:
     export: ExportResult | None
 
 
+def refresh_factor_days(history: DataFrame, touched_days: DataFrame, dates: list, factors_path: str) -> None:
+    """Re-derive the touched (symbol, snapshot_date) keys from ``history`` into the factor table."""
+    rows = history.filter(F.col("snapshot_date").isin(dates)).join(
+        touched_days, ["symbol", "snapshot_date"], "left_semi")
+    keys = touched_days.select("symbol", F.col("snapshot_date").alias("date"))
+    replace_factor_days(history.sparkSession, factors_path, derive_factors(rows), keys, dates)
+
+
+def realign_symbols(spark: SparkSession, touched_symbols: DataFrame, factors_path: str, aligned_path: str,
+                    closures: DataFrame) -> None:
+    """Rebuild the aligned rows of the touched symbols from the daily factor table."""
+    tagged = touched_symbols.withColumn("bucket", symbol_bucket())
+    # At most one value per symbol bucket: a fixed, small bound.
+    buckets = sorted({r[0] for r in tagged.select("bucket").distinct().collect()})
+    daily = read_factor_table(spark, factors_path).join(touched_symbols, "symbol", "left_semi")
+    fresh = align_to_sessions(daily, closures)
+    kept = spark.read.schema(ALIGNED_STORED).parquet(aligned_path) \
+        .filter(F.col("bucket").isin(buckets)).drop("bucket") \
+        .join(touched_symbols, "symbol", "left_anti")
+    content = kept.unionByName(fresh.select(*kept.columns)).withColumn("bucket", symbol_bucket())
+    replace_partitions(content, aligned_path, ALIGNED_STORED, "bucket", [str(b) for b in buckets],
+                       ["symbol", "date"])
+
+
 def daily_run(spark: SparkSession, universe_lines: DataFrame, attempts: DataFrame,
-              vendor_rows: DataFrame, history: DataFrame, closures: DataFrame, work: str,
+              vendor_rows: DataFrame, closures: DataFrame, work: str,
               export_root: str | None = None, existing_manifests: DataFrame | None = None) -> DailyRunResult:
-    """Collect, derive over the whole merged history, align to sessions, optionally export.
+    """Collect, bring the factors of all history up to date, align to sessions, optionally export.
 
-    Stored tables go under ``work``: ``raw``, ``derived`` and ``normalized``.  Failed fetches
-    do not stop later stages.
+    Stored tables live under ``work``: ``raw`` (the history, which must exist; see
+    ``store_history``), ``derived`` and ``normalized``.  On the first run the factors of the
+    whole history are derived; later runs re-derive only the symbol-days the collection
+    touched and re-align only their symbols, which gives the same tables as a full recompute.
+    Failed fetches do not stop later stages.
     """
-    collected = snapshot_collect(universe_lines, attempts, vendor_rows, history, f"{work}/raw")
-    factors = derive_and_store(collected.history, f"{work}/derived")
-    write_aligned_table(align_to_sessions(factors, closures), f"{work}/normalized")
-    aligned = read_aligned_table(spark, f"{work}/normalized")
+    raw, derived, normalized = f"{work}/raw", f"{work}/derived", f"{work}/normalized"
+    collected = snapshot_collect(universe_lines, attempts, vendor_rows, raw)
+    history = collected.history
+    if not _exists(spark, derived):
+        derive_and_store(history, derived)
+        write_aligned_table(align_to_sessions(read_factor_table(spark, derived), closures), normalized)
+    elif collected.touched_dates:
+        dates, touched_days = collected.touched_dates, collected.touched_days
+        refresh_factor_days(history, touched_days, dates, derived)
+        realign_symbols(spark, touched_days.select("symbol").distinct(), derived, normalized, closures)
+    aligned = read_aligned_table(spark, normalized)
     exported = None
     if export_root is not None:
         exported = export_dataset(aligned, export_root, "overlay", existing_manifests)

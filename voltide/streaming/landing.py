@@ -23,11 +23,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from voltide.functions.ordering import number_rows
-from voltide.operators.chain import chain_upsert
 from voltide.operators.ingest import ARRIVAL_ORDER, conform_columns
-from voltide.plans.pipeline import usable_attempts
-from voltide.plans.store import ensure_table, read_chain_history, replace_partitions
-from voltide.schemas import RAW_CHAIN, RAW_COLUMNS, VENDOR_CHAIN_ROWS
+from voltide.plans.pipeline import merge_arrivals, store_history, usable_attempts
+from voltide.plans.store import ensure_table, read_chain_history
+from voltide.schemas import RAW_COLUMNS, VENDOR_CHAIN_ROWS
 from voltide.session import checkpoint_root
 
 BATCH_SEQS = T.StructType([
@@ -52,8 +51,7 @@ class LandingUpsert:
         self.attempts = usable_attempts(universe_lines, attempts)
         checkpoint_root(spark)
         if not self._exists(self.history_path):
-            chain_upsert(history).select(*RAW_COLUMNS).sortWithinPartitions("symbol", "ingest_seq") \
-                .write.mode("ignore").partitionBy("snapshot_date").parquet(self.history_path)
+            store_history(history, self.history_path)
         ensure_table(spark, self.seqs_path, BATCH_SEQS, "batch_id")
         # First number after the starting history: one scalar aggregate, recorded as batch -1.
         if not self._exists(os.path.join(self.seqs_path, "batch_id=-1")):
@@ -78,19 +76,11 @@ class LandingUpsert:
         conformed = conform_columns(batch, self.attempts)
         numbered = number_rows(conformed, ARRIVAL_ORDER, "ingest_seq", start=int(base) + 1) \
             .select(*RAW_COLUMNS).checkpoint(eager=True)
-        stats = numbered.agg(F.count(F.lit(1)).alias("n"),
-                             F.collect_set("snapshot_date").alias("dates")).first()
-        self.spark.createDataFrame([(batch_id, int(base) + 1, int(base) + stats["n"])], BATCH_SEQS) \
+        count = numbered.count()
+        self.spark.createDataFrame([(batch_id, int(base) + 1, int(base) + count)], BATCH_SEQS) \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("batch_id").parquet(self.seqs_path)
-        # One entry per calendar day the batch touches: bounded by the calendar.
-        dates = sorted(stats["dates"])
-        if not dates:
-            return
-        stored = self.history().filter(F.col("snapshot_date").isin(dates))
-        merged = chain_upsert(stored.unionByName(numbered))
-        replace_partitions(merged, self.history_path, RAW_CHAIN, "snapshot_date",
-                           [d.isoformat() for d in dates], ["symbol", "ingest_seq"])
+        merge_arrivals(numbered, self.history_path)
 
     def start(self, vendor_stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = vendor_stream.writeStream.foreachBatch(self.process_batch) \

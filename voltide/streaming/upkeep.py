@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from voltide.operators.factors import derive_factors
 from voltide.operators.features import (
     CALENDAR_PATH,
     INSTRUMENTS_PATH,
@@ -44,17 +43,8 @@ from voltide.operators.features import (
     manifest_file,
     without_flagged,
 )
-from voltide.plans.pipeline import align_to_sessions
-from voltide.plans.store import (
-    ALIGNED_STORED,
-    FACTORS_STORED,
-    ensure_table,
-    read_aligned_table,
-    read_factor_table,
-    replace_factor_days,
-    replace_partitions,
-    symbol_bucket,
-)
+from voltide.plans.pipeline import realign_symbols, refresh_factor_days
+from voltide.plans.store import ALIGNED_STORED, FACTORS_STORED, ensure_table, read_aligned_table, read_factor_table
 from voltide.schemas import MANIFEST_LINES, RAW_CHAIN, RAW_COLUMNS
 from voltide.session import checkpoint_root
 from voltide.sources.featurefiles import write_files
@@ -125,31 +115,14 @@ class FactorUpkeep:
         if not dates:
             return
 
-        history = self.landed().filter(F.col("snapshot_date").isin(dates)).select(*RAW_COLUMNS) \
-            .join(touched_days, ["symbol", "snapshot_date"], "left_semi")
-        fresh = derive_factors(history)
-        keys = touched_days.select("symbol", F.col("snapshot_date").alias("date"))
-        replace_factor_days(self.spark, self.factors_path, fresh, keys, dates)
+        history = self.landed().select(*RAW_COLUMNS)
+        refresh_factor_days(history, touched_days, dates, self.factors_path)
 
         touched_symbols = touched_days.select("symbol").distinct()
-        self._realign(touched_symbols)
+        realign_symbols(self.spark, touched_symbols, self.factors_path, self.aligned_path, self.closures)
         if self.export_root is not None:
             self._export(touched_symbols)
 
-    def _realign(self, touched_symbols: DataFrame) -> None:
-        """Rebuild the aligned rows of the touched symbols over their current spans."""
-        tagged = touched_symbols.withColumn("bucket", symbol_bucket())
-        # At most one value per symbol bucket: a fixed, small bound.
-        buckets = sorted({r[0] for r in tagged.select("bucket").distinct().collect()})
-        daily = self.factors().join(touched_symbols, "symbol", "left_semi")
-        fresh = align_to_sessions(daily, self.closures)
-        kept = self.spark.read.schema(ALIGNED_STORED).parquet(self.aligned_path) \
-            .filter(F.col("bucket").isin(buckets)).drop("bucket") \
-            .join(touched_symbols, "symbol", "left_anti")
-        content = kept.unionByName(fresh.select(*kept.columns)).withColumn("bucket", symbol_bucket())
-        replace_partitions(content, self.aligned_path, ALIGNED_STORED, "bucket",
-                           [str(b) for b in buckets], ["symbol", "date"])
-
     def _export(self, touched_symbols: DataFrame) -> None:
         """Overlay the touched symbols' vectors, then rewrite both manifests."""
         aligned = self.aligned()
