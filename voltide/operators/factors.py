@@ -204,6 +204,39 @@ def tenor_bracket(clean: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     )
 
 
+# Horizons, in calendar days, of the ATM implied-volatility term structure.
+TERM_HORIZONS = (30, 60, 90, 180)
+
+
+def atm_iv_term_structure(clean: DataFrame, horizons: tuple[int, ...] = TERM_HORIZONS) -> DataFrame:
+    """ATM IV at each horizon per symbol-day, by the same bracket rule as the 30-day factor.
+
+    For each horizon h: lo = longest live dte <= h, hi = shortest dte > h, chosen before IV
+    validity is looked at, and the IV is interpolated linearly between their ATM IVs, else the
+    usable side, else NULL.  All horizons come out of one aggregate over the per-expiry level.
+    """
+    expiries = expiry_level(strike_level(clean))
+    live = F.col("dte") > 0
+    aggs = [F.sum(F.when(live, F.col("n"))).alias("live_n")]
+    for h in horizons:
+        lo_side = live & (F.col("dte") <= h)
+        hi_side = F.col("dte") > h
+        aggs += [
+            F.max(F.when(lo_side, F.col("dte"))).alias(f"lo_{h}"),
+            F.min(F.when(hi_side, F.col("dte"))).alias(f"hi_{h}"),
+            F.max_by("atm_iv", F.when(lo_side, F.col("dte"))).alias(f"atm_lo_{h}"),
+            F.min_by("atm_iv", F.when(hi_side, F.col("dte"))).alias(f"atm_hi_{h}"),
+        ]
+    days = expiries.groupBy("symbol", "date", "spot").agg(*aggs)
+    any_live = F.coalesce(F.col("live_n"), F.lit(0)) > 0
+    columns = []
+    for h in horizons:
+        lo, hi, iv_lo, iv_hi = (F.col(f"{p}_{h}") for p in ("lo", "hi", "atm_lo", "atm_hi"))
+        interpolated = iv_lo + (F.lit(float(h)) - lo) / (hi - lo) * (iv_hi - iv_lo)
+        columns.append(F.when(any_live, F.coalesce(interpolated, iv_lo, iv_hi)).alias(f"atm_iv_{h}d"))
+    return days.select("symbol", "date", *columns)
+
+
 def single_factor(clean: DataFrame, name: str) -> DataFrame:
     """One of the five factors per symbol-day, from the full derivation."""
     return factors_from_chain(clean).select("symbol", "date", name)

@@ -117,3 +117,33 @@ PCR_VOLUME_SQL = single_factor_sql("pcr_volume")
 PCR_OI_SQL = single_factor_sql("pcr_oi")
 TOTAL_OI_SQL = single_factor_sql("total_oi")
 TOTAL_VOLUME_SQL = single_factor_sql("total_volume")
+
+
+def term_structure_sql(horizons: tuple[int, ...] = (30, 60, 90, 180)) -> str:
+    """ATM IV at each horizon per symbol-day with a first spot, bracketed as for 30 days."""
+    brackets = ",\n    ".join(
+        f"max(dte) FILTER (WHERE dte > 0 AND dte <= {h}) AS lo_{h}, min(dte) FILTER (WHERE dte > {h}) AS hi_{h}"
+        for h in horizons)
+    joins = "\n".join(
+        f"LEFT JOIN atm a{h} ON a{h}.symbol = b.symbol AND a{h}.date = b.date AND a{h}.dte = b.lo_{h}\n"
+        f"LEFT JOIN atm z{h} ON z{h}.symbol = b.symbol AND z{h}.date = b.date AND z{h}.dte = b.hi_{h}"
+        for h in horizons)
+    values = ",\n  ".join(
+        f"CAST(CASE WHEN b.live_n > 0 THEN coalesce(a{h}.atm_iv + ({h}.0 - b.lo_{h}) / (b.hi_{h} - b.lo_{h})"
+        f" * (z{h}.atm_iv - a{h}.atm_iv), a{h}.atm_iv, z{h}.atm_iv) END AS DOUBLE) AS atm_iv_{h}d"
+        for h in horizons)
+    return f"""
+WITH {_factor_parts(CLEAN_CHAIN_SQL)},
+b AS (
+  SELECT symbol, date, count(*) FILTER (WHERE dte > 0) AS live_n,
+    {brackets}
+  FROM rs GROUP BY symbol, date
+)
+SELECT b.symbol, b.date,
+  {values}
+FROM b
+{joins}
+"""
+
+
+ATM_IV_TERM_STRUCTURE_SQL = term_structure_sql()

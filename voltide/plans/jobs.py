@@ -137,6 +137,11 @@ def tenor_bracket(spark: SparkSession, folder: str) -> DataFrame:
     return factors.tenor_bracket(clean_chain(spark, folder, factors.FACTOR_INPUT_COLUMNS))
 
 
+def atm_iv_term_structure(spark: SparkSession, folder: str) -> DataFrame:
+    """ATM implied volatility at 30, 60, 90 and 180 days per symbol-day of the clean chain."""
+    return factors.atm_iv_term_structure(clean_chain(spark, folder, factors.FACTOR_INPUT_COLUMNS))
+
+
 def _factor(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return factors.single_factor(clean_chain(spark, folder, factors.FACTOR_INPUT_COLUMNS), name)
 
