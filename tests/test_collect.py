@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 
 import pandas as pd
+import pytest
 from pyspark import cloudpickle
 
 from voltide.operators.ingest import chain_conform, collect_status, status_counts
@@ -57,3 +58,23 @@ def test_collect_lands_attempts_and_rows_and_classifies_every_fetch(spark):
     assert put.strike is None and put.bid is None and put.option_type == "P" and put.volume is None
     blank = by_contract[""]
     assert blank.expiry is None and blank.option_type == "C" and abs(blank.last - 0.3) < 1e-12
+
+
+def test_universe_sources_and_their_precedence(spark, tmp_path):
+    from voltide.operators.ingest import resolve_universe
+
+    def symbols(df):
+        return [r.symbol for r in df.collect()]
+
+    assert symbols(resolve_universe(spark, "SPY,QQQ,AAPL")) == ["AAPL", "QQQ", "SPY"]
+    assert symbols(resolve_universe(spark, " spy,qqq\t")) == ["QQQ", "SPY"]
+    assert symbols(resolve_universe(spark, "SPY,SPY,QQQ,")) == ["QQQ", "SPY"]
+    listing = tmp_path / "symbols.txt"
+    listing.write_text("# made-up list for the test\nSPY\n\n  qqq \nAAPL\n")
+    assert symbols(resolve_universe(spark, list_path=str(listing))) == ["AAPL", "QQQ", "SPY"]
+    assert symbols(resolve_universe(spark, "MSFT", list_path=str(listing))) == ["MSFT"]
+    assert symbols(resolve_universe(spark, default=["iwm", "dia"])) == ["DIA", "IWM"]
+    with pytest.raises(FileNotFoundError):
+        resolve_universe(spark, list_path=str(tmp_path / "absent.txt"))
+    with pytest.raises(ValueError):
+        resolve_universe(spark)

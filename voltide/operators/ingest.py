@@ -6,7 +6,7 @@ here is a deterministic function of the landed rows, so re-running never fetches
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.functions.clean import (
@@ -46,6 +46,29 @@ def symbol_universe(lines: DataFrame) -> DataFrame:
     )
 
 
+def resolve_universe(spark: SparkSession, symbols: str | None = None, list_path: str | None = None,
+                     default: list[str] | None = None) -> DataFrame:
+    """The universe from a comma list, else a symbol-list file, else a default list.
+
+    The comma list is split like a file's lines; a list file is read with Spark's text
+    source, so it may live on shared storage.  With no source at all, or a list file that does
+    not exist, it is an error.  All three go through the same trimming and de-duplication.
+    """
+    if symbols is not None:
+        lines = spark.createDataFrame([(s,) for s in symbols.split(",")], "line string")
+    elif list_path is not None:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(list_path)
+        if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+            raise FileNotFoundError(f"symbol list not found: {list_path}")
+        lines = spark.read.text(list_path).withColumnRenamed("value", "line")
+    elif default is not None:
+        lines = spark.createDataFrame([(s,) for s in default], "line string")
+    else:
+        raise ValueError("no symbol source: give a comma list, a list file or a default list")
+    return symbol_universe(lines)
+
+
 def quote_spots(attempts: DataFrame) -> DataFrame:
     """Spot price of each fetch from its quote payload (NULL when unusable)."""
     return attempts.select("fetch_id", "symbol", quoted_spot("quote_json", "symbol").alias("spot_price"))
