@@ -37,6 +37,7 @@ CASES = {
     "total_oi": (jobs.total_oi, factors_sql.TOTAL_OI_SQL),
     "total_volume": (jobs.total_volume, factors_sql.TOTAL_VOLUME_SQL),
     "atm_iv_term_structure": (jobs.atm_iv_term_structure, factors_sql.ATM_IV_TERM_STRUCTURE_SQL),
+    "put_call_iv_spread": (jobs.put_call_iv_spread, factors_sql.SIDE_ATM_IV_SQL),
     "trading_sessions": (jobs.trading_sessions, sessions_sql.TRADING_SESSIONS_SQL),
     "factor_dedup": (jobs.factor_dedup, sessions_sql.FACTOR_DEDUP_SQL),
     "normalize_factors": (jobs.normalize_factors, sessions_sql.NORMALIZE_FACTORS_SQL),

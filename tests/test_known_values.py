@@ -134,3 +134,14 @@ def test_repeated_rows_change_nothing(spark, copies):
     for _ in range(copies - 1):
         df = df.unionByName(base)
     assert derive_factors(df).collect() == derive_factors(base).collect()
+
+
+def test_side_ivs_and_their_spread(spark):
+    from voltide.operators.factors import side_atm_iv
+
+    legs = [(20, 100.0, "C", .20, 1.0, 1.0), (20, 100.0, "P", .25, 1.0, 1.0),
+            (40, 100.0, "C", .22, 1.0, 1.0), (40, 100.0, "P", .27, 1.0, 1.0),
+            (40, 101.0, "P", .90, 1.0, 1.0),     # farther from the spot: not the put's ATM strike
+            (20, 99.5, "C", 0.0, 1.0, 1.0)]      # nearer, but no usable IV
+    r = side_atm_iv(chain(spark, legs)).collect()[0]
+    assert close(r["call_iv_30d"], .21) and close(r["put_iv_30d"], .26) and close(r["iv_spread"], .05)

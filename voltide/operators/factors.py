@@ -237,6 +237,61 @@ def atm_iv_term_structure(clean: DataFrame, horizons: tuple[int, ...] = TERM_HOR
     return days.select("symbol", "date", *columns)
 
 
+SIDES = {"call": "C", "put": "P"}
+
+
+def side_atm_iv(clean: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Call and put ATM IV at the horizon per symbol-day, each side on its own, and their spread.
+
+    The bracket (lo, hi) is the one of the 30-day factor, chosen from all live rows.  Within an
+    expiry each side takes its own nearest strike with a usable IV (earliest arrival on a tie)
+    and the mean IV of that side's rows there; each side is then interpolated like the factor.
+    ``iv_spread`` is put minus call: a simple skew measure from the same chain.
+    """
+    rows = _rows(clean)
+    level_aggs = [F.min("seq").alias("first_seq"), F.min_by("spot", "seq").alias("first_spot"),
+                  F.count(F.lit(1)).alias("n")]
+    for name, code in SIDES.items():
+        usable = (F.col("iv") > 0) & F.col("strike").isNotNull() & (F.col("option_type") == code)
+        level_aggs += [F.sum(F.when(usable, F.col("iv"))).alias(f"{name}_sum"),
+                       F.count(F.when(usable, F.col("iv"))).alias(f"{name}_n"),
+                       F.min(F.when(usable, F.col("seq"))).alias(f"{name}_seq")]
+    strikes = rows.groupBy("symbol", "date", "dte", "strike").agg(*level_aggs)
+    day = Window.partitionBy(*DAY)
+    strikes = strikes.withColumn("spot", F.min_by("first_spot", "first_seq").over(day)) \
+        .filter(F.col("spot").isNotNull())
+    expiry_aggs = [F.sum("n").alias("n")]
+    for name in SIDES:
+        has = F.col(f"{name}_n") > 0
+        expiry_aggs.append(F.min_by(
+            F.when(has, F.col(f"{name}_sum") / F.col(f"{name}_n")),
+            F.when(has, F.struct(F.abs(F.col("strike") - F.col("spot")), F.col(f"{name}_seq"))),
+        ).alias(f"{name}_atm"))
+    expiries = strikes.groupBy("symbol", "date", "dte", "spot").agg(*expiry_aggs)
+    live = F.col("dte") > 0
+    lo_side = live & (F.col("dte") <= horizon)
+    hi_side = F.col("dte") > horizon
+    day_aggs = [F.sum(F.when(live, F.col("n"))).alias("live_n"),
+                F.max(F.when(lo_side, F.col("dte"))).alias("lo"),
+                F.min(F.when(hi_side, F.col("dte"))).alias("hi")]
+    for name in SIDES:
+        day_aggs += [F.max_by(f"{name}_atm", F.when(lo_side, F.col("dte"))).alias(f"{name}_lo"),
+                     F.min_by(f"{name}_atm", F.when(hi_side, F.col("dte"))).alias(f"{name}_hi")]
+    days = expiries.groupBy("symbol", "date", "spot").agg(*day_aggs)
+    any_live = F.coalesce(F.col("live_n"), F.lit(0)) > 0
+    weight = (F.lit(float(horizon)) - F.col("lo")) / (F.col("hi") - F.col("lo"))
+    sides = {}
+    for name in SIDES:
+        lo_iv, hi_iv = F.col(f"{name}_lo"), F.col(f"{name}_hi")
+        sides[name] = F.when(any_live, F.coalesce(lo_iv + weight * (hi_iv - lo_iv), lo_iv, hi_iv))
+    return days.select(
+        "symbol", "date",
+        sides["call"].alias(f"call_iv_{horizon}d"),
+        sides["put"].alias(f"put_iv_{horizon}d"),
+        (sides["put"] - sides["call"]).alias("iv_spread"),
+    )
+
+
 def single_factor(clean: DataFrame, name: str) -> DataFrame:
     """One of the five factors per symbol-day, from the full derivation."""
     return factors_from_chain(clean).select("symbol", "date", name)

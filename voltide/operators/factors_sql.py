@@ -147,3 +147,38 @@ FROM b
 
 
 ATM_IV_TERM_STRUCTURE_SQL = term_structure_sql()
+
+
+def _side_sql(side: str, code: str) -> str:
+    return f"""
+{side}_pick AS (
+  SELECT symbol, date, dte, strike FROM (
+    SELECT symbol, date, dte, strike,
+           row_number() OVER (PARTITION BY symbol, date, dte ORDER BY abs(strike - s), seq) AS rn
+    FROM usable WHERE option_type = '{code}') t
+  WHERE rn = 1
+),
+{side}_atm AS (
+  SELECT u.symbol, u.date, u.dte, avg(u.iv) AS atm_iv
+  FROM usable u JOIN {side}_pick p
+    ON u.symbol = p.symbol AND u.date = p.date AND u.dte = p.dte AND u.strike = p.strike
+  WHERE u.option_type = '{code}'
+  GROUP BY u.symbol, u.date, u.dte
+),
+{side}_iv AS (
+  SELECT d.symbol, d.date,
+    CASE WHEN d.live_n > 0 THEN coalesce(a.atm_iv + (30.0 - d.lo) / (d.hi - d.lo) * (b.atm_iv - a.atm_iv),
+                                         a.atm_iv, b.atm_iv) END AS iv
+  FROM days d
+  LEFT JOIN {side}_atm a ON a.symbol = d.symbol AND a.date = d.date AND a.dte = d.lo
+  LEFT JOIN {side}_atm b ON b.symbol = d.symbol AND b.date = d.date AND b.dte = d.hi
+)"""
+
+
+# Call and put ATM IV at 30 days, each side on its own strike, and put minus call.
+SIDE_ATM_IV_SQL = f"""
+WITH {_factor_parts(CLEAN_CHAIN_SQL)},{_side_sql("call", "C")},{_side_sql("put", "P")}
+SELECT c.symbol, c.date, CAST(c.iv AS DOUBLE) AS call_iv_30d, CAST(p.iv AS DOUBLE) AS put_iv_30d,
+       CAST(p.iv - c.iv AS DOUBLE) AS iv_spread
+FROM call_iv c JOIN put_iv p ON c.symbol = p.symbol AND c.date = p.date
+"""

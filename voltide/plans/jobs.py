@@ -142,6 +142,11 @@ def atm_iv_term_structure(spark: SparkSession, folder: str) -> DataFrame:
     return factors.atm_iv_term_structure(clean_chain(spark, folder, factors.FACTOR_INPUT_COLUMNS))
 
 
+def put_call_iv_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Call and put ATM implied volatility at 30 days per symbol-day, and put minus call."""
+    return factors.side_atm_iv(clean_chain(spark, folder, factors.FACTOR_INPUT_COLUMNS))
+
+
 def _factor(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return factors.single_factor(clean_chain(spark, folder, factors.FACTOR_INPUT_COLUMNS), name)
 
