@@ -22,9 +22,11 @@ from voltide.plans.store import (
     ALIGNED_STORED,
     months_of,
     read_aligned_table,
+    read_chain_days,
     read_chain_history,
     read_factor_months,
     read_factor_table,
+    read_partitions,
     replace_factor_days,
     replace_partitions,
     symbol_bucket,
@@ -83,7 +85,7 @@ def merge_arrivals(arrivals: DataFrame, history_path: str) -> tuple[list, DataFr
     touched_days = fresh.select("symbol", "snapshot_date").distinct().checkpoint(eager=True)
     dates = sorted(r[0] for r in touched_days.select("snapshot_date").distinct().collect() if r[0] is not None)
     if dates:
-        stored = read_chain_history(spark, history_path).filter(F.col("snapshot_date").isin(dates))
+        stored = read_chain_days(spark, history_path, dates)
         merged = chain_upsert(stored.unionByName(fresh))
         replace_partitions(merged, history_path, RAW_CHAIN, "snapshot_date",
                            [d.isoformat() for d in dates], ["symbol", "ingest_seq"])
@@ -167,9 +169,8 @@ def realign_symbols(spark: SparkSession, touched_symbols: DataFrame, factors_pat
     buckets = sorted({r[0] for r in tagged.select("bucket").distinct().collect()})
     daily = read_factor_table(spark, factors_path).join(touched_symbols, "symbol", "left_semi")
     fresh = align_to_sessions(daily, closures)
-    kept = spark.read.schema(ALIGNED_STORED).parquet(aligned_path) \
-        .filter(F.col("bucket").isin(buckets)).drop("bucket") \
-        .join(touched_symbols, "symbol", "left_anti")
+    kept = read_partitions(spark, aligned_path, ALIGNED_STORED, "bucket", [str(b) for b in buckets]) \
+        .drop("bucket").join(touched_symbols, "symbol", "left_anti")
     content = kept.unionByName(fresh.select(*kept.columns)).withColumn("bucket", symbol_bucket())
     replace_partitions(content, aligned_path, ALIGNED_STORED, "bucket", [str(b) for b in buckets],
                        ["symbol", "date"])

@@ -11,8 +11,6 @@ the declared column order.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +24,26 @@ def symbol_bucket(n: int = SYMBOL_BUCKETS):
     return F.pmod(F.xxhash64("symbol"), F.lit(n)).cast("int")
 
 
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str,
+                    values: list[str]) -> DataFrame:
+    """Rows of the listed partitions of a stored table, listing only their folders.
+
+    Reading the table root lists every partition folder on each read; a job that touches a
+    few days of a long history names its folders instead.  Absent partitions hold no rows.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folders = []
+    for value in values:
+        folder = f"{path}/{partition_col}={value}"
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        if hpath.getFileSystem(conf).exists(hpath):
+            folders.append(folder)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def _write(df: DataFrame, path: str, partition_col: str, dynamic: bool, sort_cols: list[str]) -> None:
     """Partitioned Parquet write, range-partitioned on (partition column, sort columns) first.
 
@@ -53,6 +71,12 @@ def read_chain_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_CHAIN).parquet(path).select(*RAW_COLUMNS)
 
 
+def read_chain_days(spark: SparkSession, path: str, dates: list) -> DataFrame:
+    """Stored raw chain rows of the given snapshot days only."""
+    return read_partitions(spark, path, RAW_CHAIN, "snapshot_date",
+                           [d.isoformat() for d in dates]).select(*RAW_COLUMNS)
+
+
 # --- daily factors ------------------------------------------------------------------------
 
 # A day holds one factor row per symbol, far too little for a partition of its own, so the
@@ -80,10 +104,8 @@ def read_factor_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_factor_months(spark: SparkSession, path: str, months: list[str]) -> DataFrame:
-    """Stored daily factors of the given month partitions only (partition pruning)."""
-    stored = spark.read.schema(FACTORS_STORED).parquet(path)
-    return stored.filter(F.col("month").isin([dt.date.fromisoformat(m) for m in months])) \
-        .select(*FACTOR_COLUMNS)
+    """Stored daily factors of the given month partitions only."""
+    return read_partitions(spark, path, FACTORS_STORED, "month", months).select(*FACTOR_COLUMNS)
 
 
 def replace_factor_days(spark: SparkSession, path: str, fresh: DataFrame, days: DataFrame,

@@ -44,7 +44,14 @@ from voltide.operators.features import (
     without_flagged,
 )
 from voltide.plans.pipeline import realign_symbols, refresh_factor_days
-from voltide.plans.store import ALIGNED_STORED, FACTORS_STORED, ensure_table, read_aligned_table, read_factor_table
+from voltide.plans.store import (
+    ALIGNED_STORED,
+    FACTORS_STORED,
+    ensure_table,
+    read_aligned_table,
+    read_factor_table,
+    read_partitions,
+)
 from voltide.schemas import MANIFEST_LINES, RAW_CHAIN, RAW_COLUMNS
 from voltide.session import checkpoint_root
 from voltide.sources.featurefiles import write_files
@@ -102,20 +109,26 @@ class FactorUpkeep:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one batch of raw chain rows and bring every stored table up to date."""
-        rows = batch.select(*RAW_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        rows = batch.select(*RAW_COLUMNS).persist()
+        try:
+            self._process(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _process(self, rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic") \
             .partitionBy("snapshot_date", "batch_id").parquet(self.landed_path)
-
-        # Keys of this batch, read back from its own landed partitions.
-        this_batch = self.landed().filter(F.col("batch_id") == batch_id)
-        touched_days = this_batch.select("symbol", "snapshot_date").distinct() \
-            .checkpoint(eager=True)
+        touched_days = rows.select("symbol", "snapshot_date").distinct().checkpoint(eager=True)
         # One value per calendar day the batch touches: bounded by the calendar.
-        dates = sorted({r[0] for r in touched_days.select("snapshot_date").distinct().collect()})
+        dates = sorted(r[0] for r in touched_days.select("snapshot_date").distinct().collect()
+                       if r[0] is not None)
         if not dates:
             return
 
-        history = self.landed().select(*RAW_COLUMNS)
+        # Every landed row of the touched days, whichever batch brought it.
+        history = read_partitions(self.spark, self.landed_path, LANDED, "snapshot_date",
+                                  [d.isoformat() for d in dates]).select(*RAW_COLUMNS)
         refresh_factor_days(history, touched_days, dates, self.factors_path)
 
         touched_symbols = touched_days.select("symbol").distinct()
