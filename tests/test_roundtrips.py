@@ -140,3 +140,17 @@ def test_two_daily_runs_equal_one_run_over_all_fetches(spark):
 def read_chain_history_of(spark, path):
     from voltide.plans.store import read_chain_history
     return read_chain_history(spark, path)
+
+
+def test_file_writer_accepts_a_filesystem_uri(spark, tmp_path):
+    from voltide.sources.featurefiles import write_files
+
+    files = spark.createDataFrame([("features/abc/x.day.bin", bytes.fromhex("0000c07f")),
+                                   ("calendars/day.txt", b"2024-01-02\n")], "path string, content binary")
+    write_files(files, f"file://{tmp_path}/ds")
+    assert (tmp_path / "ds/features/abc/x.day.bin").read_bytes().hex() == "0000c07f"
+    assert (tmp_path / "ds/calendars/day.txt").read_text() == "2024-01-02\n"
+    unsafe = spark.createDataFrame([("../escape.bin", b"x")], "path string, content binary")
+    with pytest.raises(Exception):
+        write_files(unsafe, str(tmp_path / "ds"))
+    assert not (tmp_path / "escape.bin").exists()

@@ -4,7 +4,8 @@ Spark's ``binaryFile`` source can only read, so the feature files and manifests
 through this Python data source: every task writes its rows on the executor, each under a
 temporary name that is then renamed into place, so a retried task rewrites the same bytes
 and a reader never sees a half-written file.  The root must be storage every executor
-shares.  Relative paths that would leave the root are refused.
+shares: a mounted folder, or a URI that Arrow's filesystems open (for example s3://).
+Relative paths that would leave the root are refused.
 """
 
 from __future__ import annotations
@@ -34,13 +35,35 @@ def safe_target(root: str, rel_path: str) -> str:
     return os.path.join(root, *parts)
 
 
+def _filesystem(root: str):
+    """(filesystem, base path) for a root given as a local path or a URI (s3://, hdfs://, ...)."""
+    if "://" not in root:
+        return None, root
+    from pyarrow import fs as pafs
+
+    return pafs.FileSystem.from_uri(root)
+
+
 def write_file_atomically(root: str, rel_path: str, content: bytes) -> None:
-    target = safe_target(root, rel_path)
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    """Write one file under a temporary name, then move it into place.
+
+    A retried task rewrites the same bytes and a reader never sees a half-written file.
+    Local and mounted shared folders use the operating system; URIs go through Arrow's
+    filesystems, whose move is a rename where the store has one.
+    """
+    filesystem, base = _filesystem(root)
+    target = safe_target(base, rel_path)
     tmp = f"{target}.tmp-{uuid.uuid4().hex}"
-    with open(tmp, "wb") as fh:
-        fh.write(content)
-    os.replace(tmp, target)
+    if filesystem is None:
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(tmp, "wb") as fh:
+            fh.write(content)
+        os.replace(tmp, target)
+        return
+    filesystem.create_dir(os.path.dirname(target), recursive=True)
+    with filesystem.open_output_stream(tmp) as out:
+        out.write(content)
+    filesystem.move(tmp, target)
 
 
 @dataclass

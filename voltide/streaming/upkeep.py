@@ -180,9 +180,12 @@ def exported_files(spark: SparkSession, export_root: str, aligned: DataFrame) ->
 
     ``start_date`` is the first aligned date of a feature file's symbol; manifests get NULL.
     """
-    root = os.path.abspath(export_root)
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(export_root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.makeQualified(hroot).toString().rstrip("/")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root) \
-        .select(F.regexp_replace("path", r"^file:", "").alias("_abs"), "content")
+        .select(F.col("path").alias("_abs"), "content")
     rel = F.expr(f"substring(_abs, {len(root) + 2})")
     starts = feature_bins(feature_series(aligned)).select("path", "start_date")
     return (
