@@ -47,11 +47,35 @@ class CollectResult:
 
 
 def next_ingest_seq(history: DataFrame) -> int:
-    """First arrival number after everything stored (one scalar aggregate)."""
+    """First arrival number after everything in ``history`` (one scalar aggregate)."""
     top = history.agg(F.max("ingest_seq")).first()[0]
     return 1 if top is None else int(top) + 1
 
 
+# Beside the day partitions of a stored history, the largest arrival number it holds; Spark's
+# partition discovery skips folders whose names start with '_'.
+LAST_SEQ = "_last_ingest_seq"
+
+
+def _record_last_seq(spark: SparkSession, history_path: str, last_seq: int) -> None:
+    spark.createDataFrame([(int(last_seq),)], "last_seq long").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{history_path}/{LAST_SEQ}")
+
+
+def next_stored_seq(spark: SparkSession, history_path: str) -> int:
+    """First arrival number after a stored history, from its one-row record.
+
+    Collection runs keep the record, so a run does not scan the arrival numbers of the whole
+    history; a history without one is scanned once.  A run that failed after merging but
+    before recording is numbered the same when re-run, so its rows collapse as copies.
+    """
+    if _exists(spark, f"{history_path}/{LAST_SEQ}"):
+        top = spark.read.schema("last_seq long").parquet(f"{history_path}/{LAST_SEQ}").first()
+        if top is not None:
+            return int(top[0]) + 1
+    return next_ingest_seq(read_chain_history(spark, history_path))
+
+
 def usable_attempts(universe_lines: DataFrame, attempts: DataFrame) -> DataFrame:
     """Fetch attempts a collection run merges: no error, upper-cased symbol in the universe."""
     universe = symbol_universe(universe_lines)
@@ -67,8 +91,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def store_history(history: DataFrame, path: str) -> DataFrame:
     """Write a raw chain, cleaned by keep-last, as a stored history partitioned by day."""
+    spark = history.sparkSession
     write_chain_history(chain_upsert(history), path)
-    return read_chain_history(history.sparkSession, path)
+    _record_last_seq(spark, path, next_ingest_seq(read_chain_history(spark, path)) - 1)
+    return read_chain_history(spark, path)
 
 
 def merge_arrivals(arrivals: DataFrame, history_path: str) -> tuple[list, DataFrame]:
@@ -89,6 +115,9 @@ def merge_arrivals(arrivals: DataFrame, history_path: str) -> tuple[list, DataFr
         merged = chain_upsert(stored.unionByName(fresh))
         replace_partitions(merged, history_path, RAW_CHAIN, "snapshot_date",
                            [d.isoformat() for d in dates], ["symbol", "ingest_seq"])
+        top = fresh.agg(F.max("ingest_seq")).first()[0]
+        if top is not None:
+            _record_last_seq(spark, history_path, max(int(top), next_stored_seq(spark, history_path) - 1))
     return dates, touched_days
 
 
@@ -104,8 +133,7 @@ def snapshot_collect(universe_lines: DataFrame, attempts: DataFrame, vendor_rows
     spark = attempts.sparkSession
     status = collect_status(attempts, vendor_rows)
     usable = usable_attempts(universe_lines, attempts)
-    history = read_chain_history(spark, history_path)
-    conformed = chain_conform(vendor_rows, usable, next_ingest_seq(history))
+    conformed = chain_conform(vendor_rows, usable, next_stored_seq(spark, history_path))
     dates, touched_days = merge_arrivals(conformed, history_path)
     return CollectResult(history=read_chain_history(spark, history_path), status=status,
                          counts=status_counts(status), touched_dates=dates, touched_days=touched_days)
