@@ -75,20 +75,22 @@ def late_arrival_days(raw: DataFrame) -> DataFrame:
     """Symbol-days that received rows after a later day of the same symbol had arrived.
 
     A row r is late when some row of the same symbol on a later snapshot date has a smaller
-    ingest_seq.  Per day the minimum ingest_seq is aggregated first; a suffix minimum over the
-    symbol's days (one row per day) gives each day its threshold, joined back on the day.
+    ingest_seq.  Rows are first counted per (symbol, day, ingest_seq), which collapses copies
+    map-side.  The per-day minimum's suffix minimum over the symbol's days (one row per day)
+    gives each day its threshold, joined back on the day; a hot day can be split by adaptive
+    skew-join handling because the threshold side has one row per day.
     """
-    days = _day(raw).groupBy(*DAY).agg(F.min("ingest_seq").alias("_day_min"))
+    arrivals = _day(raw).groupBy(*DAY, "ingest_seq").agg(F.count(F.lit(1)).alias("_copies"))
+    days = arrivals.groupBy(*DAY).agg(F.min("ingest_seq").alias("_day_min"))
     later = Window.partitionBy("symbol").orderBy(F.col("date").desc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     thresholds = days.withColumn("_later_min", F.min("_day_min").over(later)) \
         .filter(F.col("_later_min").isNotNull()).select("symbol", "date", "_later_min")
     return (
-        _day(raw).select("symbol", "date", "ingest_seq")
-        .join(thresholds, DAY)
+        arrivals.join(thresholds, DAY)
         .filter(F.col("ingest_seq") > F.col("_later_min"))
         .groupBy(*DAY)
-        .agg(F.count(F.lit(1)).alias("late_rows"), F.min("ingest_seq").alias("first_late_seq"))
+        .agg(F.sum("_copies").alias("late_rows"), F.min("ingest_seq").alias("first_late_seq"))
     )
 
 
