@@ -71,3 +71,44 @@ def test_overlay_export_twice_writes_the_same_files(spark):
     first = export.export_dataset(aligned, root, "overlay", tables.manifest_lines(spark, f)).files.toPandas()
     again = export.export_dataset(aligned, root, "overlay").files.toPandas()
     assert_same_rows(again, first, ["path", "content_hex", "start_date"])
+
+
+def test_alignment_matches_a_brute_force_grid(spark):
+    # Made-up factor rows: spans starting or ending on weekends and closures, one-day spans,
+    # gaps of every length, and NULL factors.
+    import datetime as dt
+    import random
+
+    from voltide.operators.sessions import calendar_align, trading_sessions
+
+    closures = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), "New Year"), (dt.date(2024, 1, 15), "holiday"),
+         (dt.date(2024, 2, 19), "holiday"), (dt.date(2024, 12, 25), "Christmas")],
+        "closure_date date, reason string")
+    closed = {dt.date(2024, 1, 1), dt.date(2024, 1, 15), dt.date(2024, 2, 19), dt.date(2024, 12, 25)}
+    rng = random.Random(11)
+    rows = []
+    for k in range(12):
+        start = dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(0, 60))
+        days = sorted({start + dt.timedelta(days=rng.randrange(0, 40)) for _ in range(rng.randrange(1, 12))} | {start})
+        for d in days:
+            value = None if rng.random() < 0.2 else rng.random()
+            rows.append((f"S{k}", d, value, value, value, value, value))
+    factors = spark.createDataFrame(
+        rows, "symbol string, date date, atm_iv_30d double, pcr_volume double, pcr_oi double, "
+              "total_oi double, total_volume double")
+    got = calendar_align(factors, trading_sessions(closures, "2024-01-01", "2024-12-31")).toPandas()
+
+    expected = []
+    by_symbol = {}
+    for r in rows:
+        by_symbol.setdefault(r[0], {})[r[1]] = r
+    for sym, dated in by_symbol.items():
+        d, last = min(dated), max(dated)
+        while d <= last:
+            if d.weekday() < 5 and d not in closed:
+                expected.append(dated.get(d, (sym, d, None, None, None, None, None)))
+            d += dt.timedelta(days=1)
+    import pandas as pd
+    want = pd.DataFrame(expected, columns=list(got.columns))
+    assert_same_rows(got, want, list(got.columns))
