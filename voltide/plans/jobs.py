@@ -12,10 +12,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltide.operators import analytics, chain, factors, features, impliedvol, ingest, reports, sessions
-from voltide.plans import export, pipeline, store
+from voltide.plans import export, pipeline
 from voltide.session import work_dir
 from voltide.sources import stage, tables
 from voltide.sources.featurefiles import write_files
