@@ -1,13 +1,13 @@
 """Raw chain clean-up: NaN handling, keep-last de-duplication, validation and restriction.
 
-The clean chain is the input of every factor.  Keep-last is an aggregate on the fine contract
-key (symbol, day, contract), so exact copies and older versions collapse map-side before the
-shuffle, and a symbol-day with very many rows is spread over many tasks.
+The clean chain is the input of every factor.  Keep-last ranks the versions of each fine
+contract key (symbol, day, contract) by arrival, so a symbol-day with very many rows is spread
+over many tasks, and Spark's group-limit pushdown drops older versions before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.functions.clean import nan_to_null
@@ -42,20 +42,19 @@ def chain_upsert(chain: DataFrame, columns: list[str] | None = None) -> DataFram
     """One row per (symbol, snapshot_date, contract key): the row with the largest ingest_seq.
 
     The whole row is kept; contracts absent from later arrivals of a day stay.  Rows equal in
-    ingest_seq are identical copies, so they collapse.  Applying it twice changes nothing.
-    ``columns`` limits the carried columns to what a consumer reads, so the scan is pruned.
+    ingest_seq are identical copies, so any of them may be kept.  Applying it twice changes
+    nothing.  ``columns`` limits the carried columns to what a consumer reads, so the scan is
+    pruned.  A window group is one contract's versions on one day, a handful of rows; the
+    ``row_number() = 1`` filter also lets Spark keep only the latest row per key before the
+    shuffle.
     """
     keep = [c for c in RAW_COLUMNS if columns is None or c in columns or c in DAY_KEY
             or c == "ingest_seq"]
-    payload = [c for c in keep if c not in DAY_KEY]
     cleaned = clean_nan(chain.select(*{*keep, "contract_symbol", "expiry", "strike", "option_type"}))
-    cleaned = cleaned.select(*DAY_KEY, *payload, *contract_key_columns())
-    latest = F.max_by(F.struct(*payload), F.col("ingest_seq")).alias("_row")
-    return (
-        cleaned.groupBy(*DAY_KEY, "_k_id", "_k_expiry", "_k_strike", "_k_type")
-        .agg(latest)
-        .select(*[F.col(c) if c in DAY_KEY else F.col("_row").getField(c).alias(c) for c in keep])
-    )
+    keyed = cleaned.select(*keep, *contract_key_columns())
+    latest = Window.partitionBy(*DAY_KEY, "_k_id", "_k_expiry", "_k_strike", "_k_type") \
+        .orderBy(F.col("ingest_seq").desc())
+    return keyed.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).select(*keep)
 
 
 def merge_into_history(history: DataFrame, arrivals: DataFrame) -> DataFrame:
