@@ -119,7 +119,14 @@ class FactorUpkeep:
         rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic") \
             .partitionBy("snapshot_date", "batch_id").parquet(self.landed_path)
-        touched_days = rows.select("symbol", "snapshot_date").distinct().checkpoint(eager=True)
+        # Recomputable from the persisted batch, so kept in memory rather than checkpointed.
+        touched_days = rows.select("symbol", "snapshot_date").distinct().persist()
+        try:
+            self._refresh(touched_days)
+        finally:
+            touched_days.unpersist()
+
+    def _refresh(self, touched_days: DataFrame) -> None:
         # One value per calendar day the batch touches: bounded by the calendar.
         dates = sorted(r[0] for r in touched_days.select("snapshot_date").distinct().collect()
                        if r[0] is not None)
