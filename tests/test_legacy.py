@@ -48,3 +48,32 @@ def test_factor_files_with_factors_first_are_read_by_header_name(spark, tmp_path
     deduped = {r.date: r for r in factor_dedup(rows).collect()}
     assert deduped[dt.date(2024, 1, 3)].atm_iv_30d == 0.25   # the later row corrects the date
     assert deduped[dt.date(2024, 1, 2)].symbol == "ABC.A"
+
+
+def test_stage_files_round_trip_odd_symbols_and_skip_empty_files(spark, tmp_path):
+    # Made-up rows: class-share tickers that a lossy file name would merge, a numeric ticker,
+    # the ticker NA, an empty contract id, and missing values.
+    import glob
+    import os
+
+    from voltide.schemas import RAW_CHAIN
+    from voltide.sources.stage import read_stage_csv, write_stage_csv
+
+    day, ts = dt.date(2024, 3, 1), dt.datetime(2024, 3, 1, 21, 5, 3, 250000)
+    rows = []
+    for i, symbol in enumerate(["ABC.A", "ABC/A", "ABC_A", "0700", "NA"]):
+        rows.append((day, ts, symbol, 10.0 + i, dt.date(2024, 4, 19), 12.5, "C", None, 1.0, None,
+                     3.0, None, 0.25, i % 2 == 0, "" if i == 3 else f"K{i}", i + 1))
+        rows.append((day, ts, symbol, None, None, None, "P", 0.5, 0.6, 0.55, None, 7.0, None,
+                     False, None, i + 100))
+    chain = spark.createDataFrame(rows, RAW_CHAIN)
+    path = str(tmp_path / "stage")
+    write_stage_csv(chain, path)
+    folders = glob.glob(os.path.join(path, "file_symbol=*"))
+    assert len(folders) == 5
+    assert all(len(glob.glob(os.path.join(f, "*.csv"))) == 1 for f in folders)
+    open(os.path.join(folders[0], "part-empty.csv"), "w").close()
+    back = read_stage_csv(spark, path)
+    def key(r):
+        return r.ingest_seq
+    assert sorted(back.collect(), key=key) == sorted(chain.collect(), key=key)
