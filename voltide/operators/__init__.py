@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame transformations: chain clean-up, factors, sessions, feature layout, analytics."""
