@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, data_root
 from voltide.operators import chain, factors
+from voltide.operators.sessions import calendar_align, trading_sessions
 from voltide.plans import export, jobs
 from voltide.session import work_dir
 from voltide.sources import tables
@@ -76,11 +80,6 @@ def test_overlay_export_twice_writes_the_same_files(spark):
 def test_alignment_matches_a_brute_force_grid(spark):
     # Made-up factor rows: spans starting or ending on weekends and closures, one-day spans,
     # gaps of every length, and NULL factors.
-    import datetime as dt
-    import random
-
-    from voltide.operators.sessions import calendar_align, trading_sessions
-
     closures = spark.createDataFrame(
         [(dt.date(2024, 1, 1), "New Year"), (dt.date(2024, 1, 15), "holiday"),
          (dt.date(2024, 2, 19), "holiday"), (dt.date(2024, 12, 25), "Christmas")],
@@ -109,6 +108,5 @@ def test_alignment_matches_a_brute_force_grid(spark):
             if d.weekday() < 5 and d not in closed:
                 expected.append(dated.get(d, (sym, d, None, None, None, None, None)))
             d += dt.timedelta(days=1)
-    import pandas as pd
     want = pd.DataFrame(expected, columns=list(got.columns))
     assert_same_rows(got, want, list(got.columns))
