@@ -1,25 +1,25 @@
 """Spark session construction and the shared work folder.
 
 Jobs that write intermediate tables (stored history, factor tables, feature files, streaming
-checkpoints) place them under the folder the cluster names in ``spark.checkpoint.dir``.  That
-folder must be shared storage on a cluster; only a local-mode session may get a private
-temporary one when the setting is absent.
+checkpoints) place them under the folder the cluster names in ``spark.checkpoint.dir``, which
+every executor and the driver must be able to reach.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "voltide", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Session with the settings every job here assumes: UTC, AQE, Arrow, no web UI."""
+    """Session with the settings every job here assumes: UTC, AQE, Arrow, no web UI.
+
+    Checkpoints that no DataFrame refers to any more are removed by Spark's own cleaner.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -31,6 +31,7 @@ def build_session(master: str = "local[*]", app_name: str = "voltide", shuffle_p
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -39,37 +40,28 @@ def build_session(master: str = "local[*]", app_name: str = "voltide", shuffle_p
     return spark
 
 
-def _conf_get(spark: SparkSession, key: str) -> str | None:
-    value = spark.conf.get(key, None)
-    if value:
-        return value
-    value = spark.sparkContext.getConf().get(key, None)
-    return value or None
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The session's checkpoint folder as a URI with its filesystem's scheme.
 
-    On a cluster the setting must be present; a local-mode session without one gets a fresh
-    temporary folder so tests and single-machine runs work unchanged.
+    Spark qualifies the configured folder through Hadoop's filesystem, so the same URI means
+    the same place for Spark's writers and for code that runs on executors.
     """
-    root = _conf_get(spark, CHECKPOINT_CONF)
-    if root is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="voltide-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = context.getConf().get(CHECKPOINT_CONF)
+        if not configured:
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
+        context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The URI of a new, uniquely named folder under the checkpoint folder, for one job run."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back: its lineage ends there."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
