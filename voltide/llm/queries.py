@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.llm import decontaminate, mixing, quality, sequences, simhash
+from voltide.llm import decontaminate, exactdedup, lm, maintext, mixing, passages, quality, sequences, sharding, simhash
 from voltide.llm.text import fold, read_table
 
 #: The id after each document in token files.
@@ -55,3 +55,31 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with weights 1, 2, 3 by source takes."""
     found = mixing.mixture(read_table(spark, folder, "documents"))
     return found.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes."""
+    found = sharding.assign(read_table(spark, folder, "documents"), 24)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return maintext.extract(read_table(spark, folder, "pages"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of all with the same text."""
+    return exactdedup.duplicates(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 chance of every document under a bigram model of all but fold 2 of 7."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 7) == 2).alias("held_out"))
+    return lm.score(docs, "held_out")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
