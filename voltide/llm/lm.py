@@ -46,6 +46,19 @@ def _unpack(data: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct numbers, ascending."""
+    ordered = np.sort(numbers)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]]
+
+
+def _places(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Where each number stands in the sorted keys; looked up in order, which is kind to the cache."""
+    order, out = np.argsort(numbers), np.empty(len(numbers), np.int64)
+    out[order] = np.searchsorted(keys, numbers[order])
+    return out
+
+
 class Block:
     """The tokens of a block of documents: every text's words and one end."""
 
@@ -69,7 +82,7 @@ class Block:
     def keys(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct keys, ascending, and how often each occurs in the block's training documents."""
         starts = np.full(int(self.first.sum()), _START)
-        keys = np.unique(np.concatenate([self.tokens, self.pairs, starts[:1]]))
+        keys = _distinct(np.concatenate([self.tokens, self.pairs, starts[:1]]))
         seen = np.sort(np.concatenate([self.tokens[self.training], self.pairs[self.training], starts[:int((self.first & self.training).sum())]]))
         return keys, (np.searchsorted(seen, keys, "right") - np.searchsorted(seen, keys)).astype(np.uint32)
 
@@ -121,14 +134,14 @@ def _counted(key_type: pa.DataType):
     """Each document of a block with the counts of its tokens, and the block's held-out counts as one row more."""
     def count(docs: pa.Table, answers: pa.Table) -> pa.Table:
         schema = pa.schema([("key", key_type), ("held_out", pa.bool_()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                            ("counts", pa.binary()), ("held_counts", pa.binary()), ("vocabulary", pa.int64())])
+                            ("counts", pa.binary()), ("cells", pa.list_(pa.int64())), ("cell_counts", pa.list_(pa.int64())), ("vocabulary", pa.int64())])
         if not docs.num_rows:
             known = sum(int(_unpack(t.as_py(), np.uint64)[0]) for t in answers.column("totals"))
             return pa.Table.from_pylist([{"vocabulary": known}], schema)
         block = Block(docs)
         keys, own = block.keys()
         totals = np.concatenate([_unpack(t.as_py(), np.uint64) for t in answers.sort_by("slot").column("totals")]).astype(np.int64)
-        word, pair = np.searchsorted(keys, block.tokens), np.searchsorted(keys, block.pairs)
+        word, pair = _places(keys, block.tokens), _places(keys, block.pairs)
         start = np.searchsorted(keys, _START)
         context = np.roll(word, 1)
         context[block.starts] = start
@@ -141,8 +154,8 @@ def _counted(key_type: pa.DataType):
                              return_counts=True)
         rows = pa.table({"key": docs.column("key").cast(key_type), "held_out": docs.column("held_out"), "n_tokens": pa.array(block.lengths, pa.int64()),
                          "n_known": pa.array(np.add.reduceat(totals[word] > 0, block.starts, dtype=np.int64)), "counts": pa.array(counts, pa.binary()),
-                         "held_counts": pa.nulls(docs.num_rows, pa.binary()), "vocabulary": pa.nulls(docs.num_rows, pa.int64())}).cast(schema)
-        held = pa.Table.from_pylist([{"held_counts": np.stack([cells, n]).astype(np.int64).tobytes()}], schema)
+                         **{f.name: pa.nulls(docs.num_rows, f.type) for f in list(schema)[5:]}}).cast(schema)
+        held = pa.Table.from_pylist([{"cells": cells.tolist(), "cell_counts": n.tolist()}], schema)
         return pa.concat_tables([rows, held])
     return count
 
@@ -180,15 +193,14 @@ def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text
                .groupBy("slot").applyInArrow(_answers, "slot int, block int, totals binary"))
     counted = stored(
         rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-            _counted(pa_type(docs, key)), f"key {kind}, held_out boolean, n_tokens long, n_known long, counts binary, held_counts binary, vocabulary long"),
+            _counted(pa_type(docs, key)), f"key {kind}, held_out boolean, n_tokens long, n_known long, counts binary, cells array<long>, cell_counts array<long>, vocabulary long"),
         "token-counts")
     totals = counted.agg(F.sum(F.expr("if(held_out, 0, n_tokens)")), F.sum("vocabulary")).first()
     tokens, vocabulary = totals[0] or 0, totals[1] or 0
-    cells: dict[int, int] = {}
-    for row in counted.filter("held_counts is not null").select("held_counts").toLocalIterator():
-        for cell, n in np.frombuffer(row.held_counts, np.int64).reshape(2, -1).T.tolist():
-            cells[cell] = cells.get(cell, 0) + n
-    weights = mixture_weights(np.array(list(cells), np.int64), np.array(list(cells.values()), np.int64), tokens, vocabulary)
+    # Rounding bounds the number of cells, whatever the number of tokens.
+    cells = (counted.select(F.explode(F.arrays_zip("cells", "cell_counts")).alias("c")).groupBy("c.cells")
+             .agg(F.sum("c.cell_counts").alias("n")).toPandas())
+    weights = mixture_weights(cells["cells"].to_numpy(np.int64), cells["n"].to_numpy(np.int64), tokens, vocabulary)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
