@@ -171,7 +171,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     cuts = docs.mapInArrow(cut, f"seed long, key {kind}, place int")
     shared = cuts.groupBy("seed").agg(F.min("key").alias("other"), F.max("key").alias("last")).filter("other < last").select("seed", "other")
     hits = cuts.join(shared, "seed")
-    first = hits.filter("key = other").groupBy("seed").agg(F.min("place").alias("y"))
+    # Grouping by another form of the seed deals these few rows anew, so that Spark may split the join's hot seeds.
+    first = (hits.filter("key = other").groupBy(F.bitwise_not("seed").alias("turned")).agg(F.min("place").alias("y"))
+             .select(F.bitwise_not("turned").alias("seed"), "y"))
     matches = hits.filter("key <> other").join(first, "seed").select("key", "other", F.col("place").alias("x"), "y")
     found = stored(matches.repartition("key", "other").sortWithinPartitions("key", "other", "x", "y")
                    .mapInArrow(_chained(shortest, key_type), f"key {kind}, other {kind}, xs array<int>, ys array<int>")
