@@ -23,6 +23,8 @@ def stub_fetch(symbol):
         return None, {"NONE": "Quote not found"}
     if symbol == "EMPT":
         return pd.DataFrame(), {"EMPT": {"regularMarketPrice": 5.0}}
+    if symbol == "HALF":
+        return pd.DataFrame({"expiration": ["2030-01-18"], "bid": ["1"]}), None
     chain = pd.DataFrame({
         "expiration": ["2030-01-18", "2030-01-18 00:00:00", "N/A"],
         "optionType": ["calls", "puts", "CALL"],
@@ -42,14 +44,14 @@ def stub_fetch(symbol):
 def test_collect_lands_attempts_and_rows_and_classifies_every_fetch(spark):
     from voltide.sources.collect import collect_snapshot
 
-    universe = spark.createDataFrame([("GOOD",), ("BOOM",), ("NONE",), ("EMPT",), ("GOOD",)], "symbol string")
+    universe = spark.createDataFrame([("GOOD",), ("BOOM",), ("NONE",), ("EMPT",), ("GOOD",), ("HALF",)], "symbol string")
     attempts, rows = collect_snapshot(universe, stub_fetch, run_id=7, land_path=work_dir(spark, "collect") + "/land",
                                       partitions=2, pause_seconds=0.0)
-    assert attempts.count() == 4 and rows.count() == 3
+    assert attempts.count() == 5 and rows.count() == 3
     status = {r.symbol: r.status for r in collect_status(attempts, rows).collect()}
-    assert status == {"GOOD": "success", "BOOM": "failed", "NONE": "skipped", "EMPT": "skipped"}
+    assert status == {"GOOD": "success", "BOOM": "failed", "NONE": "skipped", "EMPT": "skipped", "HALF": "failed"}
     counts = status_counts(collect_status(attempts, rows)).collect()[0]
-    assert (counts.run_id, counts.success, counts.failed, counts.skipped) == (7, 1, 1, 2)
+    assert (counts.run_id, counts.success, counts.failed, counts.skipped) == (7, 1, 2, 2)
     by_contract = {r.contract_symbol: r for r in chain_conform(rows, attempts).collect()}
     assert len(by_contract) == 3
     good = by_contract["GOOD300118C100"]
@@ -66,14 +68,12 @@ def test_universe_sources_and_their_precedence(spark, tmp_path):
     def symbols(df):
         return [r.symbol for r in df.collect()]
 
-    assert symbols(resolve_universe(spark, "SPY,QQQ,AAPL")) == ["AAPL", "QQQ", "SPY"]
-    assert symbols(resolve_universe(spark, " spy,qqq\t")) == ["QQQ", "SPY"]
-    assert symbols(resolve_universe(spark, "SPY,SPY,QQQ,")) == ["QQQ", "SPY"]
-    listing = tmp_path / "symbols.txt"
-    listing.write_text("# made-up list for the test\nSPY\n\n  qqq \nAAPL\n")
-    assert symbols(resolve_universe(spark, list_path=str(listing))) == ["AAPL", "QQQ", "SPY"]
-    assert symbols(resolve_universe(spark, "MSFT", list_path=str(listing))) == ["MSFT"]
-    assert symbols(resolve_universe(spark, default=["iwm", "dia"])) == ["DIA", "IWM"]
+    assert symbols(resolve_universe(spark, "zed,\tBRK.B ,7203,zed,,Zed")) == ["7203", "BRK.B", "ZED"]
+    listing = tmp_path / "universe.txt"
+    listing.write_text("vix9\n#old: KO\n   \n\tna\r\nVIX9\n")  # made up for the test
+    assert symbols(resolve_universe(spark, list_path=str(listing))) == ["NA", "VIX9"]
+    assert symbols(resolve_universe(spark, "only", list_path=str(listing), default=["rest"])) == ["ONLY"]
+    assert symbols(resolve_universe(spark, default=["rest"])) == ["REST"]
     with pytest.raises(FileNotFoundError):
         resolve_universe(spark, list_path=str(tmp_path / "absent.txt"))
     with pytest.raises(ValueError):

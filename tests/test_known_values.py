@@ -13,11 +13,11 @@ import pytest
 from voltide.operators.factors import derive_factors
 from voltide.schemas import RAW_CHAIN
 
-DAY = dt.date(2026, 1, 15)
-TS = dt.datetime(2026, 1, 15, 21, 0)
+DAY = dt.date(2025, 5, 6)
+TS = dt.datetime(2025, 5, 6, 18, 45)
 
 
-def chain(spark, legs, spot=100.0, symbol="TEST", day=DAY, first_seq=1):
+def chain(spark, legs, spot=100.0, symbol="VLT", day=DAY, first_seq=1):
     """legs: (dte, strike, type, iv, volume, oi[, contract])."""
     rows = []
     for i, leg in enumerate(legs):
@@ -40,24 +40,22 @@ def close(a, b, places=9):
 
 
 def test_nearest_strike_mean_of_both_sides(spark):
-    legs = []
-    for dte in (20, 40):
-        for strike, civ, piv in ((98.0, .22, .23), (100.0, .20, .21), (102.0, .18, .19)):
-            legs += [(dte, strike, "C", civ, 100.0, 100.0), (dte, strike, "P", piv, 100.0, 100.0)]
-    assert close(one(spark, legs)["atm_iv_30d"], 0.205)
+    # Spot 61: the nearest strike is 60 at 14 days and 62.5 at 46 days.  Means .52 and .44; 30 days is halfway.
+    legs = [(14, 60.0, "C", .50, 3.0, 3.0), (14, 60.0, "P", .54, 3.0, 3.0), (14, 65.0, "C", .90, 3.0, 3.0),
+            (46, 62.5, "C", .43, 3.0, 3.0), (46, 62.5, "P", .45, 3.0, 3.0), (46, 55.0, "P", .10, 3.0, 3.0)]
+    assert close(one(spark, legs, spot=61.0)["atm_iv_30d"], .48)
 
 
 def test_interpolation_off_the_midpoint(spark):
-    # lo = 10 days at .30, hi = 50 days at .20: 30 days is halfway in time -> .25; 20 and 60 give
-    # weight (30-20)/(60-20) = .25 -> .30 + .25 * (.20 - .30) = .275, which swapped weights miss.
-    legs = [(20, 100.0, "C", .30, 1.0, 1.0), (60, 100.0, "C", .20, 1.0, 1.0)]
-    assert close(one(spark, legs)["atm_iv_30d"], 0.275)
+    # 25 and 50 days: a fifth of the way, .35 + .2 * (.60 - .35); swapped weights would give .55.
+    legs = [(25, 100.0, "P", .35, 1.0, 1.0), (50, 100.0, "P", .60, 1.0, 1.0)]
+    assert close(one(spark, legs)["atm_iv_30d"], .40)
 
 
 def test_single_expiry_and_exact_thirty(spark):
-    assert close(one(spark, [(45, 100.0, "C", .28, 1.0, 1.0)])["atm_iv_30d"], .28)
-    legs = [(30, 100.0, "C", .26, 1.0, 1.0), (60, 100.0, "C", .40, 1.0, 1.0)]
-    assert close(one(spark, legs)["atm_iv_30d"], .26)
+    assert close(one(spark, [(7, 104.0, "P", .71, 1.0, 1.0)])["atm_iv_30d"], .71)
+    legs = [(9, 100.0, "C", .90, 1.0, 1.0), (30, 97.0, "P", .37, 1.0, 1.0), (33, 100.0, "C", .80, 1.0, 1.0)]
+    assert close(one(spark, legs)["atm_iv_30d"], .37)
 
 
 def test_bracket_expiry_without_usable_iv_falls_back_to_other_side(spark):
@@ -75,32 +73,32 @@ def test_nearest_strike_skips_unusable_iv_and_ties_go_to_earlier_row(spark):
 
 
 def test_ratios_and_totals(spark):
-    legs = [(30, 100.0, "C", .2, 1000.0, 10000.0), (30, 100.0, "P", .2, 1500.0, 8000.0)]
+    # Two expiries: puts 12 + 30 = 42, calls 24 + 60 = 84 by volume; 9 to 36 by open interest.
+    legs = [(11, 90.0, "C", .2, 24.0, 20.0), (11, 90.0, "P", .2, 12.0, 4.0),
+            (74, 120.0, "C", .2, 60.0, 16.0), (74, 120.0, "P", .2, 30.0, 5.0)]
     r = one(spark, legs)
-    assert close(r["pcr_volume"], 1.5) and close(r["pcr_oi"], .8)
-    assert r["total_volume"] == 2500.0 and r["total_oi"] == 18000.0
+    assert close(r["pcr_volume"], .5) and close(r["pcr_oi"], .25)
+    assert r["total_volume"] == 126.0 and r["total_oi"] == 45.0
 
 
 def test_long_dated_contracts_count_in_totals_not_ratios(spark):
-    legs = [(30, 100.0, "C", .2, 1000.0, 5000.0), (30, 100.0, "P", .2, 2000.0, 3000.0),
-            (365, 100.0, "C", .2, 1000.0, 5000.0), (365, 100.0, "P", .2, 2000.0, 3000.0),
-            (181, 100.0, "P", .2, 7000.0, 0.0), (180, 100.0, "P", .2, 1000.0, 0.0)]
+    legs = [(180, 100.0, "C", .2, 8.0, 2.0), (180, 100.0, "P", .2, 6.0, 1.0),   # the last day that counts
+            (181, 100.0, "P", .2, 64.0, 32.0), (700, 100.0, "C", .2, 16.0, 128.0)]
     r = one(spark, legs)
-    assert close(r["pcr_volume"], 3.0)           # 180 is inside, 181 is not
-    assert r["total_volume"] == 14000.0 and r["total_oi"] == 16000.0
+    assert close(r["pcr_volume"], .75) and close(r["pcr_oi"], .5)
+    assert r["total_volume"] == 94.0 and r["total_oi"] == 163.0
 
 
-def test_zero_call_volume_gives_null_and_no_puts_gives_zero(spark):
-    r = one(spark, [(30, 100.0, "C", .2, 0.0, 10.0), (30, 100.0, "P", .2, 500.0, 0.0)])
+def test_ratio_without_calls_is_null_and_without_puts_zero(spark):
+    r = one(spark, [(12, 80.0, "C", .2, None, 7.0), (12, 80.0, "P", .2, 11.0, None)])
     assert r["pcr_volume"] is None and close(r["pcr_oi"], 0.0)
 
 
 def test_expired_and_same_day_contracts_are_not_live(spark):
-    legs = [(-1, 100.0, "C", .2, 1000.0, 1.0), (0, 100.0, "P", .2, 300.0, 1.0),
-            (30, 100.0, "C", .2, 1000.0, 1.0), (30, 100.0, "P", .2, 500.0, 1.0),
-            (None, 100.0, "P", .2, 900.0, 1.0)]
+    legs = [(-20, 100.0, "P", .2, 31.0, 1.0), (0, 100.0, "C", .2, 17.0, 1.0), (None, 100.0, "C", .2, 13.0, 1.0),
+            (1, 100.0, "P", .2, 5.0, 4.0)]
     r = one(spark, legs)
-    assert r["total_volume"] == 1500.0 and r["total_oi"] == 2.0
+    assert r["total_volume"] == 5.0 and r["total_oi"] == 4.0
 
 
 def test_no_live_contract_gives_a_row_of_nulls(spark):

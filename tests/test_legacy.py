@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from voltide.operators.factors import derive_factors
 from voltide.operators.sessions import factor_dedup
 from voltide.sources.legacy import read_factor_files, read_raw_files
@@ -18,36 +20,39 @@ RAW_HEADER = ("snapshot_date,snapshot_ts,symbol,spot_price,expiry,strike,option_
 def test_raw_files_number_rows_in_file_order_and_type_by_name(spark, tmp_path):
     folder = tmp_path / "raw"
     folder.mkdir()
-    (folder / "TEST.csv").write_text(
+    day = "2025-06-10,2025-06-10T19:30:00,QZ,48.5,2025-07-07,50.0"
+    (folder / "QZ.csv").write_text(
         RAW_HEADER
-        + "2026-01-15,2026-01-15T21:00:00,TEST,100.0,2026-02-04,100.0,C,1,1.1,1.05,1000,5000,0.2,False,T1\n"
-        + "2026-01-15,2026-01-15T21:00:00,TEST,100.0,2026-02-04,100.0,P,1,1.1,1.05,1500,8000,0.2,True,T2\n"
-        + "2026-01-15,2026-01-15T23:00:00,TEST,,2026-02-04,100.0,C,1,1.1,1.05,2000,oops,0.2,,T1\n")
+        + f"{day},C,2,2.2,2.1,640,90,0.41,False,Q1\n"
+        + f"{day},P,3,3.3,3.2,320,75,0.43,True,Q2\n"
+        + "2025-06-10,2025-06-10T20:15:00,QZ,,2025-07-07,50.0,C,2,2.2,2.1,1280,n/a,0.41,,Q1\n")
     (folder / "EMPTY.csv").write_text("")
     (folder / "notes.txt").write_text("not a chain file\n")
     raw = read_raw_files(spark, str(folder))
     rows = sorted(raw.collect(), key=lambda r: r.ingest_seq)
     assert [r.ingest_seq for r in rows] == [1, 2, 3]
-    assert rows[0].snapshot_ts == dt.datetime(2026, 1, 15, 21, 0) and rows[2].spot_price is None
+    assert rows[0].snapshot_ts == dt.datetime(2025, 6, 10, 19, 30) and rows[2].spot_price is None
     assert rows[2].open_interest is None and rows[2].in_the_money is False and rows[1].in_the_money is True
-    # The third row is a later version of T1: keep-last takes its volume.
+    # The third row is a later version of Q1, so its 1280 counts: 320 / 1280.
     factor = derive_factors(raw).collect()[0]
-    assert factor.total_volume == 3500.0 and factor.pcr_volume == 0.75
+    assert factor.total_volume == 1600.0 and factor.pcr_volume == 0.25
 
 
-def test_factor_files_with_factors_first_are_read_by_header_name(spark, tmp_path):
+def test_each_factor_file_is_read_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "derived"
     folder.mkdir()
-    (folder / "ABC_A.csv").write_text(
-        "atm_iv_30d,pcr_volume,pcr_oi,total_oi,total_volume,date,symbol\n"
-        "0.2,1.1,0.9,100000,50000,2024-01-02,ABC.A\n"
-        "0.3,1.2,0.8,110000,55000,2024-01-03 00:00:00,ABC.A\n"
-        "0.25,1.0,0.85,105000,52000,2024-01-03,ABC.A\n")
+    (folder / "KX_B.csv").write_text(
+        "total_volume,date,symbol,pcr_oi,atm_iv_30d\n"
+        "640,2025-03-04,KX.B,0.5,0.61\n"
+        "720,2025-03-05T00:00:00-05:00,KX.B,0.4,0.66\n"
+        "800,2025-03-05,KX.B,0.3,0.64\n")
+    (folder / "LM.csv").write_text("symbol,date,atm_iv_30d,total_volume\nLM,2025-03-04,0.12,77\n")
+    (folder / "NONE.csv").write_text("")
     rows = read_factor_files(spark, str(folder))
-    assert rows.count() == 3 and set(rows.columns) >= {"file_name", "row_num", "date", "symbol"}
-    deduped = {r.date: r for r in factor_dedup(rows).collect()}
-    assert deduped[dt.date(2024, 1, 3)].atm_iv_30d == 0.25   # the later row corrects the date
-    assert deduped[dt.date(2024, 1, 2)].symbol == "ABC.A"
+    assert rows.count() == 4
+    found = {(r.symbol, r.date.day): (r.atm_iv_30d, r.total_volume, r.pcr_oi) for r in factor_dedup(rows).collect()}
+    # The later row of a date corrects it; a column that a file lacks is NULL.
+    assert found == {("KX.B", 4): (0.61, 640.0, 0.5), ("KX.B", 5): (0.64, 800.0, 0.3), ("LM", 4): (0.12, 77.0, None)}
 
 
 def test_stage_files_round_trip_odd_symbols_and_skip_empty_files(spark, tmp_path):
@@ -73,6 +78,13 @@ def test_stage_files_round_trip_odd_symbols_and_skip_empty_files(spark, tmp_path
     assert len(folders) == 5
     assert all(len(glob.glob(os.path.join(f, "*.csv"))) == 1 for f in folders)
     open(os.path.join(folders[0], "part-empty.csv"), "w").close()
+    # One more file has its columns in another order.
+    turned = chain.limit(1).withColumn("ingest_seq", F.lit(999).cast("long"))
+    write_stage_csv(turned, str(tmp_path / "other"))
+    source = glob.glob(str(tmp_path / "other" / "*" / "*.csv"))[0]
+    with open(source) as file, open(os.path.join(folders[0], "part-turned.csv"), "w") as out:
+        out.writelines(",".join(line.rstrip("\n").split(",")[::-1]) + "\n" for line in file)
+    chain = chain.union(turned)
     back = read_stage_csv(spark, path)
     def key(r):
         return r.ingest_seq

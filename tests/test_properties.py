@@ -110,3 +110,39 @@ def test_alignment_matches_a_brute_force_grid(spark):
             d += dt.timedelta(days=1)
     want = pd.DataFrame(expected, columns=list(got.columns))
     assert_same_rows(got, want, list(got.columns))
+
+
+def test_daily_run_finishes_what_a_stopped_run_left(spark, monkeypatch):
+    from voltide.plans import pipeline
+
+    f = folder("sf0.001")
+    universe, attempts, rows = (g(spark, f) for g in (tables.universe_lines, tables.fetch_attempts, tables.vendor_chain_rows))
+    closures = tables.exchange_closures(spark, f)
+    half = attempts.agg(F.percentile_approx("fetch_id", 0.5)).first()[0]
+    parts = [(attempts.filter(c), rows.filter(c)) for c in (F.col("fetch_id") <= half, F.col("fetch_id") > half)]
+
+    def run(work, part):
+        return pipeline.daily_run(spark, universe, *part, closures, work).aligned
+
+    works = [work_dir(spark, "daily") for _ in range(3)]
+    for work in works:
+        pipeline.store_history(tables.chain_snapshots(spark, f), f"{work}/raw")
+    run(works[0], parts[0])
+    expected = sorted(map(str, run(works[0], parts[1]).collect()))
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    # Stopped between the two tables of the first run, and after the merge of the second.
+    with monkeypatch.context() as m:
+        m.setattr(pipeline, "write_aligned_table", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            run(works[1], parts[0])
+    assert sorted(map(str, run(works[1], parts[1]).collect())) == expected
+    run(works[2], parts[0])
+    with monkeypatch.context() as m:
+        m.setattr(pipeline, "refresh_factor_days", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            run(works[2], parts[1])
+    empty = tuple(t.limit(0) for t in parts[1])
+    assert sorted(map(str, run(works[2], empty).collect())) == expected

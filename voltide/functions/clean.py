@@ -57,11 +57,10 @@ def legacy_file_key(c: str | Column) -> Column:
 def quoted_spot(quote_json: str | Column, symbol: str | Column) -> Column:
     """regularMarketPrice under the symbol's own key of a quote payload, NULL when unusable.
 
-    The payload is read as a map from key to raw JSON text; the symbol's entry is parsed again
-    as an object with a numeric price.  Non-JSON text, error strings, absent keys or fields and
-    non-numeric prices all give NULL.
+    The payload is read as a map from key to a typed JSON value.  Non-JSON text, absent keys or
+    fields, entries that are no object and prices that are no JSON number all give NULL.
     """
-    entries = F.from_json(col_of(quote_json), "map<string,string>")
-    entry = F.try_element_at(entries, col_of(symbol))
-    price = F.from_json(entry, "struct<regularMarketPrice:double>").getField("regularMarketPrice")
-    return nan_to_null(price)
+    entry = F.try_element_at(F.from_json(col_of(quote_json), "map<string,variant>"), col_of(symbol))
+    price = F.try_variant_get(entry, "$.regularMarketPrice", "variant")
+    number = F.schema_of_variant(price).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return nan_to_null(F.when(number, price.try_cast("double")))

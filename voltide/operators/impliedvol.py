@@ -3,7 +3,7 @@
 European Black-Scholes without dividends, at a flat rate, with time to expiry dte / 365.
 The spot is the symbol-day's spot (its earliest-arrived row).  Prices outside the no-arbitrage
 band (below intrinsic value or above the underlying / discounted strike) have no solution and
-give NULL.  Bisection over [1e-4, 5] is vectorised with NumPy inside an Arrow-batched pandas
+give NULL.  Bisection over a bracket that is widened until it holds the price is vectorised with NumPy inside an Arrow-batched pandas
 UDF: Spark has no normal-distribution function, and the loop needs no per-row Python.
 """
 
@@ -22,8 +22,10 @@ from pyspark.sql import types as T
 # Tasks receive this module's functions by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VOL_LOW = 1e-4
-VOL_HIGH = 5.0
+# The first bracket; each end moves until the bracket holds the price.
+VOL_LOW = 1e-2
+VOL_HIGH = 1.0
+WIDENINGS = 60
 ITERATIONS = 64
 DAYS_PER_YEAR = 365.0
 
@@ -56,7 +58,7 @@ def black_scholes(is_call: np.ndarray, s: np.ndarray, k: np.ndarray, t: np.ndarr
 
 def solve_vol(is_call: np.ndarray, s: np.ndarray, k: np.ndarray, t: np.ndarray, price: np.ndarray,
               r: float = 0.0) -> np.ndarray:
-    """Vectorised bisection; NaN where the price admits no volatility in the bracket."""
+    """Vectorised bisection; NaN where the price lies outside the no-arbitrage band."""
     disc = k * np.exp(-r * t)
     lower = np.where(is_call, np.maximum(s - disc, 0.0), np.maximum(disc - s, 0.0))
     upper = np.where(is_call, s, disc)
@@ -64,14 +66,18 @@ def solve_vol(is_call: np.ndarray, s: np.ndarray, k: np.ndarray, t: np.ndarray,
     lo = np.full(price.shape, VOL_LOW)
     hi = np.full(price.shape, VOL_HIGH)
     s_, k_, t_, p_ = (np.where(ok, a, 1.0) for a in (s, k, t, price))
+    for _ in range(WIDENINGS):
+        below = ok & (black_scholes(is_call, s_, k_, t_, r, lo) > p_)
+        above = ok & (black_scholes(is_call, s_, k_, t_, r, hi) < p_)
+        if not (below.any() or above.any()):
+            break
+        lo, hi = np.where(below, lo / 2, lo), np.where(above, hi * 2, hi)
     for _ in range(ITERATIONS):
         mid = 0.5 * (lo + hi)
         too_high = black_scholes(is_call, s_, k_, t_, r, mid) > p_
         hi = np.where(too_high, mid, hi)
         lo = np.where(too_high, lo, mid)
-    vol = 0.5 * (lo + hi)
-    inside = ok & (vol > VOL_LOW * 1.5) & (vol < VOL_HIGH * 0.999)
-    return np.where(inside, vol, np.nan)
+    return np.where(ok, 0.5 * (lo + hi), np.nan)
 
 
 def _solver(rate: float):

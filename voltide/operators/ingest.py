@@ -17,7 +17,7 @@ from voltide.functions.clean import (
     vendor_option_type,
 )
 from voltide.functions.ordering import number_rows
-from voltide.schemas import RAW_COLUMNS, VENDOR_REQUIRED_COLUMNS
+from voltide.schemas import RAW_COLUMNS, require_vendor_columns
 
 # Vendor column -> raw chain column, for the numeric fields.
 VENDOR_NUMBER_RENAMES = {
@@ -81,16 +81,9 @@ def spot_attach(vendor_rows: DataFrame, attempts: DataFrame) -> DataFrame:
         "fetch_id", "row_pos", "contractSymbol", "spot_price")
 
 
-def require_vendor_columns(vendor_rows: DataFrame) -> None:
-    """A vendor batch lacking a required column cannot be conformed."""
-    missing = [c for c in VENDOR_REQUIRED_COLUMNS if c not in vendor_rows.columns]
-    if missing:
-        raise ValueError(f"vendor rows lack required columns: {', '.join(missing)}")
-
-
 def conform_columns(vendor_rows: DataFrame, attempts: DataFrame) -> DataFrame:
     """Vendor rows projected onto the raw schema, except ``ingest_seq``; arrival keys kept."""
-    require_vendor_columns(vendor_rows)
+    require_vendor_columns(vendor_rows.columns)
     fetches = attempts.select(
         "fetch_id", "requested_at",
         F.upper("symbol").alias("_attempt_symbol"),

@@ -87,12 +87,13 @@ def factor_dedup(factor_rows: DataFrame) -> DataFrame:
     number, else the file name without '.csv', upper-cased.  Per (symbol, date) the row that
     comes last by (file_name, row_num) wins.
     """
-    # A file holds one symbol's daily rows (bounded by the calendar), so a window over it is small.
-    in_file = Window.partitionBy("file_name")
-    file_symbol = F.min_by("symbol", F.when(F.col("symbol").isNotNull(), F.col("row_num"))).over(in_file)
+    # One row per file, joined only to rows that lack a symbol.
+    first = factor_rows.filter(F.col("symbol").isNotNull()).groupBy(F.col("file_name").alias("_unnamed")) \
+        .agg(F.min_by("symbol", "row_num").alias("_file_symbol"))
     stem = F.upper(F.regexp_replace("file_name", r"\.csv$", ""))
     rows = (
-        factor_rows.withColumn("_file_symbol", file_symbol)
+        factor_rows.withColumn("_unnamed", F.when(F.col("symbol").isNull(), F.col("file_name")))
+        .join(first, "_unnamed", "left")
         .withColumn("_date", leading_date("date"))
         .filter(F.col("_date").isNotNull())
         .withColumn("_symbol", F.coalesce("symbol", "_file_symbol", stem))
@@ -237,7 +238,7 @@ def snapshot_coverage(chain: DataFrame, closures: DataFrame) -> DataFrame:
     feeds both the span figures and the session grid, so the chain is scanned once.
     """
     sessions = trading_sessions(closures)
-    days = chain.select("symbol", F.col("snapshot_date").alias("date")).distinct()
+    days = checked_dates(chain.select("symbol", F.col("snapshot_date").alias("date")).distinct(), closures)
     flagged = days.join(F.broadcast(sessions.withColumn("_session", F.lit(True))), "date", "left")
     spans = flagged.groupBy("symbol").agg(
         F.min("date").alias("first"), F.max("date").alias("last"), F.count(F.lit(1)).alias("days"),

@@ -27,7 +27,7 @@ from voltide.operators.features import (
     manifest_file,
     without_flagged,
 )
-from voltide.session import checkpoint_root
+from voltide.session import checkpoint_root, path_exists
 from voltide.sources.featurefiles import write_files
 
 
@@ -47,7 +47,7 @@ def read_manifest_lines(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for manifest, rel in (("calendar", CALENDAR_PATH), ("instruments", INSTRUMENTS_PATH)):
         full = os.path.join(root, rel)
-        if "://" not in full and not os.path.exists(full):
+        if not path_exists(spark, full):
             continue
         text = spark.read.option("wholetext", True).text(full)
         lines = text.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
@@ -90,7 +90,8 @@ def export_dataset(aligned: DataFrame, root: str, mode: str = "overlay",
 
     ``existing`` holds the dataset's current manifest lines for overlay; when omitted they
     are read from ``root``.  The encoded files are checkpointed once, so the write and the
-    returned table come from the same computation.
+    returned table come from the same computation.  Flagged symbols are also written as a table
+    beside the dataset, at ``root`` plus ``-flagged``.  Without aligned rows nothing is written.
     """
     spark = aligned.sparkSession
     if mode not in EXPORT_MODES:
@@ -101,6 +102,10 @@ def export_dataset(aligned: DataFrame, root: str, mode: str = "overlay",
     # The aligned rows feed the path check, the vectors and both manifests: compute them once.
     aligned = aligned.checkpoint(eager=True)
     features, manifests, flagged = export_files(aligned, mode, existing)
+    if aligned.isEmpty():
+        files = manifests.select("path", "content_hex", "start_date").limit(0)
+        return ExportResult(files=files, flagged=flagged, vectors=features.select("path", "symbol", "factor", "start_date"))
+    flagged.write.mode("overwrite").parquet(f"{root.rstrip('/')}-flagged")
     features = features.checkpoint(eager=True)
     manifests = manifests.checkpoint(eager=True)
     write_files(features, root)

@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltide.operators import analytics, chain, factors, features, impliedvol, ingest, reports, sessions
 from voltide.plans import export, pipeline
-from voltide.session import work_dir
+from voltide.session import stored, work_dir
 from voltide.sources import stage, tables
 from voltide.sources.featurefiles import write_files
 
@@ -246,8 +247,10 @@ def run_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_row_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Per fetch and column, landed values conforming turns into NULL; written as a report."""
-    path = work_dir(spark, "quarantine") + "/vendor_rejects"
+    """Per fetch and column, landed values conforming turns into NULL; written beside the conformed rows."""
+    work = work_dir(spark, "conformed")
+    chain_conform(spark, folder).write.parquet(f"{work}/rows")
+    path = f"{work}/vendor_rejects"
     ingest.vendor_row_rejects(tables.vendor_chain_rows(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -283,10 +286,17 @@ def feature_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_bins(spark: SparkSession, folder: str) -> DataFrame:
-    """Encoded feature files, written under a fresh dataset folder; rows as written."""
-    bins = features.feature_bins(features.feature_series(normalized(spark, folder))).checkpoint(eager=True)
-    write_files(bins, work_dir(spark, "features"))
-    return bins.select("symbol", "factor", "path", "content_hex")
+    """Every encoded feature vector; those with safe paths are written under a fresh dataset folder."""
+    return _written_bins(spark, folder)[0].select("symbol", "factor", "path", "content_hex")
+
+
+def _written_bins(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, str]:
+    """All encoded vectors, those of them that are now files, and the files' root."""
+    bins = stored(features.feature_bins(features.feature_series(normalized(spark, folder))), "bins")
+    safe = features.without_flagged(bins, features.export_path_check(bins))
+    root = work_dir(spark, "features")
+    write_files(safe, root)
+    return bins, safe, root
 
 
 def calendar_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,14 +332,16 @@ def export_features_overlay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_readback(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the encoded feature-file bytes of every symbol back to a dated table.
+    """Write the feature files, read them back from storage and decode them to a dated table.
 
-    The bytes are those ``feature_bins`` produces (and export writes), so this checks the
-    encoding of all symbols, including ones export would skip as unsafe paths.
+    Vectors whose paths are unsafe have no file; their encoded bytes are decoded as they are.
     """
-    series = features.feature_series(normalized(spark, folder))
-    bins = features.feature_bins(series)
-    return features.feature_readback(bins.select("path", "content"),
+    bins, safe, root = _written_bins(spark, folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root) \
+        .select(F.substring_index("path", "/features/", -1).alias("rest"), "content") \
+        .select(F.concat(F.lit("features/"), "rest").alias("path"), "content")
+    unsafe = bins.join(safe.select("path"), "path", "left_anti").select("path", "content")
+    return features.feature_readback(files.union(unsafe),
                                      bins.select("path", "symbol", "factor", "start_date"),
                                      sessions.trading_sessions(tables.exchange_closures(spark, folder)))
 

@@ -35,6 +35,7 @@ from voltide.plans.store import (
     write_factor_table,
 )
 from voltide.schemas import RAW_CHAIN, RAW_COLUMNS
+from voltide.session import path_exists
 
 
 @dataclass
@@ -69,7 +70,7 @@ def next_stored_seq(spark: SparkSession, history_path: str) -> int:
     history; a history without one is scanned once.  A run that failed after merging but
     before recording is numbered the same when re-run, so its rows collapse as copies.
     """
-    if _exists(spark, f"{history_path}/{LAST_SEQ}"):
+    if path_exists(spark, f"{history_path}/{LAST_SEQ}"):
         top = spark.read.schema("last_seq long").parquet(f"{history_path}/{LAST_SEQ}").first()
         if top is not None:
             return int(top[0]) + 1
@@ -83,12 +84,6 @@ def usable_attempts(universe_lines: DataFrame, attempts: DataFrame) -> DataFrame
         universe, F.upper(attempts["symbol"]) == universe["symbol"], "left_semi")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def store_history(history: DataFrame, path: str) -> DataFrame:
     """Write a raw chain, cleaned by keep-last, as a stored history partitioned by day."""
     spark = history.sparkSession
@@ -214,17 +209,29 @@ def daily_run(spark: SparkSession, universe_lines: DataFrame, attempts: DataFram
     whole history are derived; later runs re-derive only the symbol-days the collection
     touched and re-align only their symbols, which gives the same tables as a full recompute.
     Failed fetches do not stop later stages.
+
+    The last arrival number whose factors are aligned is recorded when a run ends.  A run that
+    finds an older one, because an earlier run stopped halfway, also takes the symbol-days that
+    arrived since; a run that finds none derives everything.
     """
     raw, derived, normalized = f"{work}/raw", f"{work}/derived", f"{work}/normalized"
+    record = f"{work}/aligned_through"
+    done = spark.read.parquet(record).first()[0] if path_exists(spark, f"{record}/_SUCCESS") else None
+    before = next_stored_seq(spark, raw) - 1
     collected = snapshot_collect(universe_lines, attempts, vendor_rows, raw)
-    history = collected.history
-    if not _exists(spark, derived):
+    history, dates, touched_days = collected.history, collected.touched_dates, collected.touched_days
+    if done is not None and done < before:
+        touched_days = history.filter(F.col("ingest_seq") > done).select("symbol", "snapshot_date").distinct() \
+            .union(touched_days).distinct().checkpoint(eager=True)
+        # One value per calendar day.
+        dates = sorted(r[0] for r in touched_days.select("snapshot_date").distinct().collect() if r[0] is not None)
+    if done is None:
         derive_and_store(history, derived)
         write_aligned_table(align_to_sessions(read_factor_table(spark, derived), closures), normalized)
-    elif collected.touched_dates:
-        dates, touched_days = collected.touched_dates, collected.touched_days
+    elif dates:
         refresh_factor_days(history, touched_days, dates, derived)
         realign_symbols(spark, touched_days.select("symbol").distinct(), derived, normalized, closures)
+    spark.createDataFrame([(next_stored_seq(spark, raw) - 1,)], "seq long").coalesce(1).write.mode("overwrite").parquet(record)
     aligned = read_aligned_table(spark, normalized)
     exported = None
     if export_root is not None:

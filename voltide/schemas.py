@@ -91,3 +91,10 @@ TABLES: dict[str, T.StructType] = {
     "manifest_lines": MANIFEST_LINES,
     "exchange_closures": EXCHANGE_CLOSURES,
 }
+
+
+def require_vendor_columns(columns: list[str]) -> None:
+    """A vendor batch lacking a required column cannot be conformed."""
+    missing = [c for c in VENDOR_REQUIRED_COLUMNS if c not in columns]
+    if missing:
+        raise ValueError(f"vendor rows lack required columns: {', '.join(missing)}")

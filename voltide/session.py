@@ -60,6 +60,23 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with the scheme of the filesystem that Spark's writers would use."""
+    filesystem, hadoop = _hadoop_path(spark, path)
+    return filesystem.makeQualified(hadoop).toString()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever filesystem the path names."""
+    filesystem, hadoop = _hadoop_path(spark, path)
+    return filesystem.exists(hadoop)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: its lineage ends there."""
     path = work_dir(df.sparkSession, label)

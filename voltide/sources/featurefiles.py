@@ -3,8 +3,8 @@
 Spark's ``binaryFile`` source can only read, so the feature files and manifests are written
 through this Python data source: every task writes its rows on the executor, each under a
 temporary name that is then renamed into place, so a retried task rewrites the same bytes
-and a reader never sees a half-written file.  The root must be storage every executor
-shares: a mounted folder, or a URI that Arrow's filesystems open (for example s3://).
+and a reader never sees a half-written file.  The root is qualified once through Spark's
+filesystem, so feature files go where Spark's own tables go, and must be one that Arrow opens too.
 Relative paths that would leave the root are refused.
 """
 
@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from voltide.session import qualified
+
 # Tasks receive this module's functions by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,9 +38,7 @@ def safe_target(root: str, rel_path: str) -> str:
 
 
 def _filesystem(root: str):
-    """(filesystem, base path) for a root given as a local path or a URI (s3://, hdfs://, ...)."""
-    if "://" not in root:
-        return None, root
+    """(filesystem, base path) of a root given as a URI."""
     from pyarrow import fs as pafs
 
     return pafs.FileSystem.from_uri(root)
@@ -48,18 +48,11 @@ def write_file_atomically(root: str, rel_path: str, content: bytes) -> None:
     """Write one file under a temporary name, then move it into place.
 
     A retried task rewrites the same bytes and a reader never sees a half-written file.
-    Local and mounted shared folders use the operating system; URIs go through Arrow's
-    filesystems, whose move is a rename where the store has one.
+    The move is a rename where the store has one.
     """
     filesystem, base = _filesystem(root)
     target = safe_target(base, rel_path)
     tmp = f"{target}.tmp-{uuid.uuid4().hex}"
-    if filesystem is None:
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with open(tmp, "wb") as fh:
-            fh.write(content)
-        os.replace(tmp, target)
-        return
     filesystem.create_dir(os.path.dirname(target), recursive=True)
     with filesystem.open_output_stream(tmp) as out:
         out.write(content)
@@ -107,4 +100,5 @@ def register(spark: SparkSession) -> None:
 def write_files(files: DataFrame, root: str) -> None:
     """Write every (path, content) row as a file under ``root``, from the executors."""
     register(files.sparkSession)
+    root = qualified(files.sparkSession, root)
     files.select("path", "content").write.format(FORMAT).option("root", root).mode("append").save()

@@ -7,7 +7,7 @@ by one task (``multiLine``), its rows are numbered in file order, and the number
 arrival order the rest of the library uses (``ingest_seq`` or ``row_num``).  A file is one
 symbol's history, bounded by the calendar, so numbering within it is a bounded window.
 
-Columns are bound by header name, never by position; absent columns become NULL; every value is
+Columns are bound by each file's own header, never by position; absent columns become NULL; every value is
 read as text and typed by the library's own lenient parsers, so a bad value becomes NULL
 instead of failing the read.  Empty files contribute no rows.
 """
@@ -20,22 +20,16 @@ from pyspark.sql import types as T
 
 from voltide.functions.clean import leading_date, lenient_number
 from voltide.schemas import FACTOR_NAMES, FACTOR_ROWS, RAW_CHAIN, RAW_COLUMNS
+from voltide.sources.headed import read_by_header
 
 
 def _numbered_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of every ``*.csv`` under ``folder`` as text, with file name and row number."""
-    rows = (
-        spark.read.option("header", True).option("multiLine", True).option("mode", "PERMISSIVE")
-        .option("pathGlobFilter", "*.csv").option("inferSchema", False)
-        .csv(folder)
-    )
+    rows = read_by_header(spark, folder)
+    if rows is None:
+        return spark.createDataFrame([], "file_name string, row_num long")
     in_file = Window.partitionBy("file_name").orderBy("_pos")
-    return (
-        rows.select("*", F.col("_metadata.file_name").alias("file_name"),
-                    F.monotonically_increasing_id().alias("_pos"))
-        .withColumn("row_num", F.row_number().over(in_file).cast("long"))
-        .drop("_pos")
-    )
+    return rows.withColumn("row_num", F.row_number().over(in_file).cast("long")).drop("_pos")
 
 
 def _text(df: DataFrame, name: str) -> Column:

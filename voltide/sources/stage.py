@@ -2,8 +2,8 @@
 
 The folder layout keys each file on the exact symbol (Spark escapes it in the partition
 directory name), so 'ABC.A', 'ABC/A' and 'ABC_A' never share a file.  Files keep the symbol
-column too, so each one is readable on its own.  Reading binds columns by header name and
-checks every file's header against the declared layout; empty files contribute no rows.
+column too, so each one is readable on its own.  Reading binds columns by each
+file's own header; empty files contribute no rows.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltide.schemas import RAW_CHAIN, RAW_COLUMNS
+from voltide.sources.headed import read_by_header
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 FILE_KEY = "file_symbol"
@@ -40,17 +41,12 @@ def write_stage_csv(chain: DataFrame, path: str) -> None:
 
 
 def read_stage_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_CHAIN) -> DataFrame:
-    """Read a stage folder by header names and type each column by the declared schema."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
-                               + [T.StructField(FILE_KEY, T.StringType())])
-    raw = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("nullValue", NULL_TOKEN)
-        .option("mode", "FAILFAST")
-        .schema(text_schema)
-        .csv(path)
-    )
+    """Read a stage folder by each file's header names and type each column by the declared schema."""
+    raw = read_by_header(spark, path, {"nullValue": NULL_TOKEN, "mode": "FAILFAST"})
+    if raw is None:
+        return spark.createDataFrame([], schema)
+    if missing := [name for name in schema.fieldNames() if name not in raw.columns]:
+        raise ValueError(f"stage files lack columns: {', '.join(missing)}")
     typed = []
     for field in schema.fields:
         c = F.col(field.name)

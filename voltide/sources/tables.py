@@ -1,7 +1,7 @@
 """Typed readers for the stored Parquet tables.
 
 Each table lives at ``<folder>/<name>.parquet``.  The declared schema is always passed so a
-ticker such as ``0700`` never becomes a number and a missing column is caught early.
+ticker such as ``0700`` never becomes a number.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltide.schemas import TABLES
+from voltide.schemas import TABLES, require_vendor_columns
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,6 +32,8 @@ def fetch_attempts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_chain_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed vendor rows; files without a required column are refused."""
+    require_vendor_columns(spark.read.parquet(table_path(folder, "vendor_chain_rows")).columns)
     return read_table(spark, folder, "vendor_chain_rows")
 
 

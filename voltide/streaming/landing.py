@@ -1,86 +1,69 @@
 """Streaming ingest: landed vendor fetches conformed and merged into the raw chain history.
 
 Vendor chain rows arrive as a stream.  Each micro-batch is joined to the static table of
-usable fetch attempts (no error, symbol in the universe), conformed to the raw schema and
-numbered after everything stored before it, in (requested_at, fetch_id, row_pos) order.
+usable fetch attempts (no error, symbol in the universe) and conformed to the raw schema.
 The history is partitioned by snapshot date; the dates a batch touches are rebuilt by
 keep-last over their stored rows plus the batch's rows, and only those partitions are
 replaced.
 
-Replays are harmless: the first arrival number of batch ``k`` is derived from the numbers
-recorded for batches before ``k`` (a tiny per-batch table), so a re-run batch gets the same
-numbers, and keep-last collapses the copies it meets.  A fetch split over two batches simply
-continues its numbering in the second.
+Arrival numbers follow (requested_at, fetch_id, row_pos), not the order of delivery: a fetch's place
+among all attempts gives the upper bits and the row's position the lower ones.  So batches may be
+delivered twice, late or in any order, and a fetch may be split, with the same history at the end.
 """
 
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from voltide.functions.ordering import number_rows
-from voltide.operators.ingest import ARRIVAL_ORDER, conform_columns
-from voltide.plans.pipeline import merge_arrivals, store_history, usable_attempts
-from voltide.plans.store import ensure_table, read_chain_history
-from voltide.schemas import RAW_COLUMNS, VENDOR_CHAIN_ROWS
-from voltide.session import checkpoint_root
-
-BATCH_SEQS = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("first_seq", T.LongType()),
-    T.StructField("last_seq", T.LongType()),
-])
+from voltide.operators.ingest import conform_columns
+from voltide.plans.pipeline import merge_arrivals, next_stored_seq, store_history, usable_attempts
+from voltide.plans.store import read_chain_history
+from voltide.schemas import RAW_COLUMNS, VENDOR_CHAIN_ROWS, require_vendor_columns
+from voltide.session import checkpoint_root, path_exists
 
 
 class LandingUpsert:
     """Raw chain history under ``root`` kept current from a stream of vendor chain rows.
 
     ``history`` is the stored raw chain the stream starts from; it is cleaned (keep-last) and
-    written once, when ``root`` holds no history yet.
+    written once, when ``root`` holds no history yet.  ``attempts`` must list every fetch whose rows
+    the stream will bring.
     """
 
     def __init__(self, spark: SparkSession, root: str, attempts: DataFrame, universe_lines: DataFrame,
                  history: DataFrame):
         self.spark = spark
         self.history_path = os.path.join(root, "history")
-        self.seqs_path = os.path.join(root, "batch_seqs")
         self.attempts = usable_attempts(universe_lines, attempts)
+        start_path = os.path.join(root, "start_seq")
         checkpoint_root(spark)
-        if not self._exists(self.history_path):
+        if not path_exists(spark, self.history_path):
             store_history(history, self.history_path)
-        ensure_table(spark, self.seqs_path, BATCH_SEQS, "batch_id")
-        # First number after the starting history: one scalar aggregate, recorded as batch -1.
-        if not self._exists(os.path.join(self.seqs_path, "batch_id=-1")):
-            top = self.history().agg(F.max("ingest_seq")).first()[0]
-            self.spark.createDataFrame([(-1, None, int(top or 0))], BATCH_SEQS) \
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("batch_id").parquet(self.seqs_path)
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        if not path_exists(spark, f"{start_path}/_SUCCESS"):
+            spark.createDataFrame([(next_stored_seq(spark, self.history_path),)], "seq long").write.mode("overwrite").parquet(start_path)
+        self.start_seq = spark.read.parquet(start_path).first()[0]
+        fetches = attempts.groupBy("fetch_id").agg(F.min("requested_at").alias("at"))
+        self.places = number_rows(fetches, ["at", "fetch_id"], "_place", start=0).select("fetch_id", "_place")
 
     def history(self) -> DataFrame:
         return read_chain_history(self.spark, self.history_path)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Conform one batch of vendor rows and merge it into the stored history."""
-        seqs = self.spark.read.schema(BATCH_SEQS).parquet(self.seqs_path)
-        base = seqs.filter(F.col("batch_id") < batch_id).agg(F.max("last_seq")).first()[0] or 0
-        conformed = conform_columns(batch, self.attempts)
-        numbered = number_rows(conformed, ARRIVAL_ORDER, "ingest_seq", start=int(base) + 1) \
-            .select(*RAW_COLUMNS).checkpoint(eager=True)
-        count = numbered.count()
-        self.spark.createDataFrame([(batch_id, int(base) + 1, int(base) + count)], BATCH_SEQS) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("batch_id").parquet(self.seqs_path)
-        merge_arrivals(numbered, self.history_path)
+        if "landed_file" in batch.columns:  # the declared schema would fill a missing column with NULL
+            for row in batch.select("landed_file").distinct().toLocalIterator():
+                require_vendor_columns(self.spark.read.parquet(unquote(row.landed_file)).columns)
+            batch = batch.drop("landed_file")
+        place = F.shiftleft(F.col("_place"), 32) + F.coalesce("row_pos", F.lit(0))
+        numbered = conform_columns(batch, self.attempts).join(self.places, "fetch_id") \
+            .withColumn("ingest_seq", F.lit(self.start_seq) + place)
+        merge_arrivals(numbered.select(*RAW_COLUMNS), self.history_path)
 
     def start(self, vendor_stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = vendor_stream.writeStream.foreachBatch(self.process_batch) \
@@ -91,8 +74,8 @@ class LandingUpsert:
 
 
 def read_vendor_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed vendor chain row files as a stream with the declared schema."""
+    """Landed vendor chain row files as a stream with the declared schema, and each row's file."""
     reader = spark.readStream.schema(VENDOR_CHAIN_ROWS)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+    return reader.parquet(landing_dir).select("*", F.col("_metadata.file_path").alias("landed_file"))

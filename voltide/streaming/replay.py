@@ -1,11 +1,8 @@
-"""Streaming queries over the stored tables.
-
-The stored tables are not streams, so each query first lands them as arrival files in a
-fresh landing folder, in slices that follow their arrival order (late rows for old days
-included), and then runs the library's streaming job over that folder.  Half the slices are
-landed before the first run and the rest before a second run that resumes from the first
-run's checkpoint, so every query also goes through a stop and a restart.  One slice is landed
-a second time, as a replayed landing file.
+"""Build the stored tables by replaying stored arrivals through the streaming jobs.
+
+A replay lands a table's rows in a fresh landing folder, in slices, and lets the streaming job catch
+up after each one from its checkpoint.  So the job runs as it does day by day, with stops and restarts
+between deliveries.  One slice is delivered twice, as happens when a landing file is sent again.
 """
 
 from __future__ import annotations
@@ -26,8 +23,8 @@ SLICES = 4
 
 
 def _land(df: DataFrame, landing: str) -> None:
-    """Append one arrival file to a landing folder."""
-    df.coalesce(1).write.mode("append").parquet(landing)
+    """Append arrival files to a landing folder, written in parallel."""
+    df.write.mode("append").parquet(landing)
 
 
 def _slices_by_rank(df: DataFrame, order: list[str], n: int = SLICES) -> list[DataFrame]:
@@ -56,13 +53,9 @@ def _chain_upkeep(spark: SparkSession, folder: str, export: bool) -> tuple[Facto
     upkeep = FactorUpkeep(spark, os.path.join(work, "tables"), tables.exchange_closures(spark, folder),
                           export_root=export_root,
                           existing_manifests=tables.manifest_lines(spark, folder) if export else None)
-    half = len(slices) // 2
-    for part in slices[:half]:
-        _land(part, landing)
-    _drain(upkeep.start, read_chain_arrivals(spark, landing, files_per_batch=1), checkpoint)
-    for part in slices[half:] + [slices[1]]:
+    for part in slices + [slices[1]]:
         _land(part, landing)
-    _drain(upkeep.start, read_chain_arrivals(spark, landing, files_per_batch=1), checkpoint)
+        _drain(upkeep.start, read_chain_arrivals(spark, landing), checkpoint)
     return upkeep, export_root
 
 
@@ -92,13 +85,10 @@ def landing_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
               _slices_by_rank(timed, ["requested_at", "fetch_id", "row_pos"])]
     upsert = LandingUpsert(spark, os.path.join(work, "tables"), attempts,
                            tables.universe_lines(spark, folder), tables.chain_snapshots(spark, folder))
-    half = len(slices) // 2
-    for part in slices[:half]:
-        _land(part, landing)
-    _drain(upsert.start, read_vendor_arrivals(spark, landing, files_per_batch=1), checkpoint)
-    for part in slices[half:] + [slices[-1]]:
-        _land(part, landing)
-    _drain(upsert.start, read_vendor_arrivals(spark, landing, files_per_batch=1), checkpoint)
+    # Late and repeated deliveries included.
+    for i in (1, 0, 3, 2, 0):
+        _land(slices[i], landing)
+        _drain(upsert.start, read_vendor_arrivals(spark, landing), checkpoint)
     return upsert.history()
 
 
@@ -120,18 +110,8 @@ def streaming_collect_status(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("_slot", F.coalesce("_slot", F.lit(SLICES - 1)))
     row_slices = [row_slot.filter(F.col("_slot") == i).drop("_slot") for i in range(SLICES)]
     counts = StatusCounts(spark, os.path.join(work, "tables"))
-    half = SLICES // 2
-
-    def run() -> None:
-        _drain(counts.start, read_attempt_arrivals(spark, attempt_landing, files_per_batch=1),
-               read_vendor_row_arrivals(spark, row_landing, files_per_batch=1), checkpoint)
-
-    for i in range(half):
-        _land(attempt_slices[i], attempt_landing)
-        _land(row_slices[i], row_landing)
-    run()
-    for i in range(half, SLICES):
-        _land(attempt_slices[i], attempt_landing)
-        _land(row_slices[i], row_landing)
-    run()
+    for attempt_slice, row_slice in zip(attempt_slices, row_slices):
+        _land(attempt_slice, attempt_landing)
+        _land(row_slice, row_landing)
+        _drain(counts.start, read_attempt_arrivals(spark, attempt_landing), read_vendor_row_arrivals(spark, row_landing), checkpoint)
     return counts.counts()
