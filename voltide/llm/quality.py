@@ -1,7 +1,8 @@
 """Quality classifier: a linear support vector machine over naive Bayes features.
 
 A text's features are the distinct runs of three bytes in it, hashed to 2^18 places, so the model
-needs no vocabulary and reads any language.  Each indicator is scaled by the log of the ratio
+needs no vocabulary and reads any language.  A few places more say how many word bigrams are one word
+twice, to the nearest lower power of two.  Each indicator is scaled by the log of the ratio
 between the classes' smoothed counts, and dual coordinate descent fits a hinge-loss separator to
 the scaled indicators.  (S. Wang and C. Manning, Baselines and Bigrams, 2012; C.-J. Hsieh et
 al., A Dual Coordinate Descent Method for Large-scale Linear SVM, 2008.)
@@ -10,6 +11,7 @@ al., A Dual Coordinate Descent Method for Large-scale Linear SVM, 2008.)
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -18,16 +20,21 @@ from pyspark.sql import functions as F
 
 from voltide.llm.text import text_bytes
 
-PLACES = 1 << 18
+HASHED = 1 << 18
+PLACES = HASHED + 64
+#: Added to the number of a text's indicators before it is scaled: short texts, which say little, stay near the bias.
+CAUTION = 100
 
 
 def indicators(text: bytes) -> np.ndarray:
-    """The distinct places of the text's runs of three bytes, ascending."""
+    """The distinct places of the text's features, ascending."""
     b = np.frombuffer(text, np.uint8).astype(np.uint32)
     if len(b) < 3:
         return np.zeros(0, np.int32)
     code = ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)) >> np.uint32(14)
     present = np.zeros(PLACES, bool)
+    found = text.split()
+    present[HASHED + sum(map(eq, found, found[1:])).bit_length()] = True
     present[code] = True
     return np.flatnonzero(present).astype(np.int32)
 
@@ -42,7 +49,7 @@ class Classifier:
     shift: float = 0.0
 
     def margin(self, places: np.ndarray) -> float:
-        return float(self.weights[places].sum() / np.sqrt(len(places) + 1)) + self.bias
+        return float(self.weights[places].sum() / np.sqrt(len(places) + CAUTION)) + self.bias
 
     def score(self, places: np.ndarray) -> float:
         """The estimated chance of label 1, from 0 to 1."""
@@ -81,7 +88,7 @@ def _separator(features, labels, rows, cost, passes, seed) -> Classifier:
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     w, bias = np.zeros(PLACES), 0.0
     # Rows are scaled by the root of their number of indicators, so long texts don't dominate.
-    scale = {i: 1 / np.sqrt(len(features[i]) + 1) for i in rows}
+    scale = {i: 1 / np.sqrt(len(features[i]) + CAUTION) for i in rows}
     norm = {i: 1 + float((ratio[features[i]] ** 2).sum()) * scale[i] ** 2 for i in rows}
     share = labels[rows].mean()
     limit = (cost / (2 * (1 - share)), cost / (2 * share))  # both classes weigh the same
