@@ -90,3 +90,21 @@ def factor_percentiles(aligned: DataFrame, column: str = "atm_iv_30d",
         .select("date", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"),
                 F.col("_q")[2].alias("p90"))
     )
+
+
+def volatility_premium(aligned: DataFrame, spots: DataFrame, returns: int = 20, sessions_per_year: int = 252) -> DataFrame:
+    """30-day implied volatility less the realised one, per symbol and session.
+
+    Realised volatility is the annualised sample deviation of the log returns on this row and the
+    ``returns`` - 1 before it.  A return needs a spot on its session and on the one before, so gaps are
+    never bridged.  ``spots`` has one row (symbol, date, spot) per day.
+    """
+    in_order = Window.partitionBy("symbol").orderBy("date")
+    last = in_order.rowsBetween(1 - returns, 0)
+    before = F.lag("spot").over(in_order)
+    rows = aligned.select("symbol", "date", "atm_iv_30d").join(spots.select("symbol", "date", "spot"), ["symbol", "date"], "left") \
+        .withColumn("_return", F.when((F.col("spot") > 0) & (before > 0), F.log(F.col("spot") / before)))
+    realized = F.when(F.count("_return").over(last) > 1, F.stddev_samp("_return").over(last) * F.sqrt(F.lit(float(sessions_per_year))))
+    return rows.withColumn("_realized", realized).select(
+        "symbol", "date", F.count("_return").over(last).cast("int").alias("n_returns"),
+        F.round("_realized", 9).alias("realized_20"), F.round(F.col("atm_iv_30d") - F.col("_realized"), 9).alias("premium"))

@@ -141,3 +141,26 @@ def file_key_collisions(raw: DataFrame) -> DataFrame:
     sharing = F.count(F.lit(1)).over(Window.partitionBy("file_key"))
     return symbols.withColumn("n_symbols", sharing).filter(F.col("n_symbols") > 1) \
         .select("symbol", "file_key", "n_symbols")
+
+
+def stale_quotes(clean: DataFrame) -> DataFrame:
+    """Per symbol-day, how many contracts repeat the bid and ask of the symbol's previous snapshot day.
+
+    Only contracts quoted on both days are compared; a symbol's first day has no row.
+    """
+    quotes = (
+        clean.filter("contract_symbol <> '' and bid is not null and ask is not null")
+        .groupBy("symbol", F.col("snapshot_date").alias("date"), "contract_symbol")
+        .agg(F.max_by(F.struct("bid", "ask"), "ingest_seq").alias("quote"))
+    )
+    days = quotes.select("symbol", "date").distinct() \
+        .withColumn("prev_date", F.lag("date").over(Window.partitionBy("symbol").orderBy("date")))
+    by_contract = Window.partitionBy("symbol", "contract_symbol").orderBy("date")
+    compared = F.col("last_date") == F.col("prev_date")
+    return (
+        quotes.withColumn("last_date", F.lag("date").over(by_contract)).withColumn("last_quote", F.lag("quote").over(by_contract))
+        .join(days.filter(F.col("prev_date").isNotNull()), ["symbol", "date"])
+        .groupBy("symbol", "date", "prev_date")
+        .agg(F.count_if(compared).alias("compared"), F.count_if(compared & (F.col("quote") == F.col("last_quote"))).alias("unchanged"))
+        .withColumn("stale_share", F.when(F.col("compared") > 0, F.col("unchanged") / F.col("compared")))
+    )

@@ -380,3 +380,14 @@ def cross_sectional_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def factor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.factor_percentiles(aligned_from_chain(spark, folder))
+
+
+def volatility_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """What options charge above the underlying's recent movement."""
+    spots = daily_spot(spark, folder).withColumnRenamed("spot_price", "spot")
+    return analytics.volatility_premium(aligned_from_chain(spark, folder), spots)
+
+
+def stale_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor chains that repeat the previous snapshot day's quotes."""
+    return reports.stale_quotes(clean_chain(spark, folder))
