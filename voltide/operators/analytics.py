@@ -65,6 +65,13 @@ def factor_ratio(aligned: DataFrame) -> DataFrame:
     return aligned.select("symbol", "date", F.try_divide("pcr_volume", "pcr_oi").alias("ratio"))
 
 
+def model_features(rows: DataFrame, window: int = WINDOW_ROWS) -> DataFrame:
+    """A model's factor requests: three stored factors, the moving average of one, the ratio of two."""
+    return rows.select("symbol", "date", "atm_iv_30d", "pcr_volume", "pcr_oi",
+                       F.avg("atm_iv_30d").over(_trailing(window)).alias(f"atm_iv_mean_{window}"),
+                       F.try_divide("pcr_volume", "pcr_oi").alias("pcr_ratio"))
+
+
 def cross_sectional_rank(aligned: DataFrame, column: str = "atm_iv_30d") -> DataFrame:
     """Per date, rank of each symbol's value, highest first; ties share a rank."""
     valued = aligned.filter(F.col(column).isNotNull()).select("symbol", "date", column)

@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.operators import analytics, chain, factors, features, impliedvol, ingest, reports, sessions
-from voltide.plans import export, pipeline
+from voltide.operators import analytics, chain, factors, features, impliedvol, ingest, reports, returns, sessions, surface
+from voltide.plans import dataset, export, pipeline
 from voltide.session import stored, work_dir
 from voltide.sources import stage, tables
 from voltide.sources.featurefiles import write_files
@@ -382,12 +382,69 @@ def factor_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.factor_percentiles(aligned_from_chain(spark, folder))
 
 
+def _spots(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_spot(spark, folder).withColumnRenamed("spot_price", "spot")
+
+
 def volatility_premium(spark: SparkSession, folder: str) -> DataFrame:
     """What options charge above the underlying's recent movement."""
-    spots = daily_spot(spark, folder).withColumnRenamed("spot_price", "spot")
-    return analytics.volatility_premium(aligned_from_chain(spark, folder), spots)
+    return analytics.volatility_premium(aligned_from_chain(spark, folder), _spots(spark, folder))
 
 
 def stale_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor chains that repeat the previous snapshot day's quotes."""
     return reports.stale_quotes(clean_chain(spark, folder))
+
+
+def quantile_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-session return of each factor's highest fifth of symbols against its lowest."""
+    return returns.quantile_backtest(aligned_from_chain(spark, folder), _spots(spark, folder))
+
+
+def factor_ic(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank correlation of each factor with coming returns; its mean and deviation are written beside it."""
+    correlations = stored(returns.factor_ic(aligned_from_chain(spark, folder), _spots(spark, folder)), "factor-ic")
+    returns.ic_summary(correlations).write.parquet(work_dir(spark, "factor-ic-summary"))
+    return correlations
+
+
+def factor_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded daily factors against those recomputed from the raw chain."""
+    return returns.factor_reconcile(factor_dedup(spark, folder), factors.derive_factors(tables.chain_snapshots(spark, folder)))
+
+
+# --- one day's chain ----------------------------------------------------------------------
+
+
+def vol_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Implied volatility by tenor and moneyness."""
+    return surface.vol_surface(clean_chain(spark, folder, ["spot_price", "expiry", "strike", "implied_volatility"]))
+
+
+def implied_carry(spark: SparkSession, folder: str) -> DataFrame:
+    """Forward, discount factor and carry that quotes imply."""
+    return surface.implied_carry(clean_chain(spark, folder, ["spot_price", "expiry", "strike", "option_type", "bid", "ask"]))
+
+
+def gamma_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How much option hedging changes when the underlying moves one percent."""
+    cols = ["spot_price", "expiry", "strike", "option_type", "implied_volatility", "open_interest"]
+    return surface.gamma_exposure(clean_chain(spark, folder, cols))
+
+
+# --- exported datasets --------------------------------------------------------------------
+
+
+def dataset_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the aligned factors, then answer a model's factor requests from the files alone."""
+    root = work_dir(spark, "dataset")
+    export.export_dataset(aligned_from_chain(spark, folder), root, "create")
+    universe = ingest.symbol_universe(tables.universe_lines(spark, folder))
+    return analytics.model_features(dataset.read_dataset(spark, root, universe, ["atm_iv_30d", "pcr_volume", "pcr_oi"]))
+
+
+def dataset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlay the loaded factors on the existing manifests and check the files against them."""
+    root = work_dir(spark, "dataset")
+    export.export_dataset(normalized(spark, folder), root, "overlay", tables.manifest_lines(spark, folder))
+    return dataset.dataset_audit(spark, root)
