@@ -71,6 +71,21 @@ def duplicate_report(raw: DataFrame) -> DataFrame:
     )
 
 
+def _first_later_arrivals(days: DataFrame) -> DataFrame:
+    """The smallest arrival number on the symbol's later days, from days (symbol, date, _day_min)."""
+    later = Window.partitionBy("symbol").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn("_later_min", F.min("_day_min").over(later)) \
+        .filter(F.col("_later_min").isNotNull()).select("symbol", "date", "_later_min")
+
+
+def with_lateness(raw: DataFrame) -> DataFrame:
+    """``raw`` with a column ``late``: whether a row of a later day of its symbol arrived before it."""
+    days = _day(raw).groupBy(*DAY).agg(F.min("ingest_seq").alias("_day_min"))
+    first = _first_later_arrivals(days).withColumnRenamed("date", "snapshot_date")
+    return raw.join(first, ["symbol", "snapshot_date"], "left") \
+        .select(*raw.columns, F.coalesce(F.col("ingest_seq") > F.col("_later_min"), F.lit(False)).alias("late"))
+
+
 def late_arrival_days(raw: DataFrame) -> DataFrame:
     """Symbol-days that received rows after a later day of the same symbol had arrived.
 
@@ -82,10 +97,7 @@ def late_arrival_days(raw: DataFrame) -> DataFrame:
     """
     arrivals = _day(raw).groupBy(*DAY, "ingest_seq").agg(F.count(F.lit(1)).alias("_copies"))
     days = arrivals.groupBy(*DAY).agg(F.min("ingest_seq").alias("_day_min"))
-    later = Window.partitionBy("symbol").orderBy(F.col("date").desc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    thresholds = days.withColumn("_later_min", F.min("_day_min").over(later)) \
-        .filter(F.col("_later_min").isNotNull()).select("symbol", "date", "_later_min")
+    thresholds = _first_later_arrivals(days)
     return (
         arrivals.join(thresholds, DAY)
         .filter(F.col("ingest_seq") > F.col("_later_min"))

@@ -151,24 +151,25 @@ def align_to_sessions(factors: DataFrame, closures: DataFrame) -> DataFrame:
     return calendar_align(checked_dates(factors, closures), trading_sessions(closures))
 
 
-def factor_backfill(history: DataFrame, factors_path: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Recompute the factors of [start, end] from every stored row of those dates.
+def backfill_days(history: DataFrame, factors_path: str, days: list[dt.date]) -> DataFrame:
+    """Recompute the factors of some snapshot days from every row that ``history`` has of them.
 
-    Exactly the rows of those dates in the stored factor table are replaced; a date in range
-    that now yields no row loses its rows, and rows outside the range stay as stored.
-    Re-running gives the same table.  Returns the recomputed rows.
+    Exactly the rows of those days in the stored factor table are replaced; a symbol-day that now
+    yields no row loses its stored one.  Re-running gives the same table.  Returns the recomputed rows.
     """
     spark = history.sparkSession
-    in_range = (F.col("snapshot_date") >= F.lit(start)) & (F.col("snapshot_date") <= F.lit(end))
-    fresh = derive_factors(history.filter(in_range)).checkpoint(eager=True)
-    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    fresh = derive_factors(history.filter(F.col("snapshot_date").isin(days))).checkpoint(eager=True)
     stored = read_factor_months(spark, factors_path, months_of(days))
-    in_days = (F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))
-    replaced = stored.filter(in_days).select("symbol", "date").unionByName(fresh.select("symbol", "date"))
+    replaced = stored.filter(F.col("date").isin(days)).select("symbol", "date").unionByName(fresh.select("symbol", "date"))
     replace_factor_days(spark, factors_path, fresh, replaced, days)
     return fresh
 
 
+def factor_backfill(history: DataFrame, factors_path: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Recompute and replace the factors of all days from ``start`` to ``end``."""
+    return backfill_days(history, factors_path, [start + dt.timedelta(days=i) for i in range((end - start).days + 1)])
+
+
 @dataclass
 class DailyRunResult:
     aligned: DataFrame

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.functions.ordering import number_rows
-from voltide.session import work_dir
+from voltide.operators.reports import with_lateness
+from voltide.session import stored, work_dir
 from voltide.sources import tables
+from voltide.streaming.backfill import FactorBackfill
 from voltide.streaming.landing import LandingUpsert, read_vendor_arrivals
 from voltide.streaming.status import StatusCounts, read_attempt_arrivals, read_vendor_row_arrivals
 from voltide.streaming.upkeep import FactorUpkeep, exported_files, read_chain_arrivals
@@ -74,6 +76,20 @@ def streaming_export_overlay(spark: SparkSession, folder: str) -> DataFrame:
     return exported_files(spark, export_root, upkeep.aligned())
 
 
+def factor_backfill_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily factors first without the late rows, then backfilled as those are delivered, out of order."""
+    work = work_dir(spark, "backfill-stream")
+    landing, checkpoint = os.path.join(work, "arrivals"), os.path.join(work, "checkpoint")
+    chain = stored(with_lateness(tables.chain_snapshots(spark, folder)), "lateness")
+    backfill = FactorBackfill(spark, os.path.join(work, "tables"))
+    backfill.begin(chain.filter("not late"))
+    slices = _slices_by_rank(chain.filter("late").drop("late"), ["ingest_seq"])
+    for i in (1, 0, 3, 2, 0):
+        _land(slices[i], landing)
+        _drain(backfill.start, read_chain_arrivals(spark, landing), checkpoint)
+    return backfill.factors()
+
+
 def landing_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     work = work_dir(spark, "landing-stream")
     landing = os.path.join(work, "arrivals")
