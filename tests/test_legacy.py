@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from voltide.operators.factors import derive_factors
 from voltide.operators.sessions import factor_dedup
+from voltide.plans.pipeline import import_folder
 from voltide.sources.legacy import read_factor_files, read_raw_files
 
 RAW_HEADER = ("snapshot_date,snapshot_ts,symbol,spot_price,expiry,strike,option_type,bid,ask,last,"
@@ -32,7 +34,7 @@ def test_raw_files_number_rows_in_file_order_and_type_by_name(spark, tmp_path):
     rows = sorted(raw.collect(), key=lambda r: r.ingest_seq)
     assert [r.ingest_seq for r in rows] == [1, 2, 3]
     assert rows[0].snapshot_ts == dt.datetime(2025, 6, 10, 19, 30) and rows[2].spot_price is None
-    assert rows[2].open_interest is None and rows[2].in_the_money is False and rows[1].in_the_money is True
+    assert rows[2].open_interest is None and rows[2].in_the_money is None and rows[1].in_the_money is True
     # The third row is a later version of Q1, so its 1280 counts: 320 / 1280.
     factor = derive_factors(raw).collect()[0]
     assert factor.total_volume == 1600.0 and factor.pcr_volume == 0.25
@@ -89,3 +91,27 @@ def test_stage_files_round_trip_odd_symbols_and_skip_empty_files(spark, tmp_path
     def key(r):
         return r.ingest_seq
     assert sorted(back.collect(), key=key) == sorted(chain.collect(), key=key)
+
+
+def test_import_reads_every_readable_file_and_numbers_all_rows(spark, tmp_path):
+    folder = tmp_path / "chains"
+    folder.mkdir()
+    # Made-up files: an index ticker, two shares in one file, a broken file and one with too many fields.
+    (folder / "_VX.csv").write_text("strike,symbol,snapshot_date,option_type,contract_symbol\n15,_VX,2025-06-10 00:00:00,C,v1\n17.5,_VX,2025-06-11,C,v1\n")
+    (folder / "K_A b^.csv").write_text("symbol,snapshot_date,strike,option_type,contract_symbol,volume\n"
+                                       "K.A,2025-06-10,5,P,k1,NaN\nK/A,2025-06-10,6,P,k1,3\nK.A,2025-06-10,7,P,k1,4\n")
+    (folder / "BAD.csv").write_bytes(b"symbol,strike\nBAD,1\n\xff\xfe,2\n")
+    (folder / "WIDE.csv").write_text("symbol,strike\nWIDE,1\nWIDE,1,2\n")
+    (folder / "HEAD.csv").write_text("symbol,strike\n")
+    with pytest.warns(UserWarning) as warned:
+        history = import_folder(spark, str(folder), str(tmp_path / "raw"))
+    assert sorted(str(w.message).split(".csv")[0][-4:] for w in warned if "skipped" in str(w.message)) == ["/BAD", "WIDE"]
+    rows = sorted((r.symbol, r.snapshot_date.day, r.strike, r.volume, r.ingest_seq) for r in history.collect())
+    assert rows == [("K.A", 10, 7.0, 4.0, 3), ("K/A", 10, 6.0, 3.0, 2), ("_VX", 10, 15.0, None, 4), ("_VX", 11, 17.5, None, 5)]
+
+
+def test_import_of_an_empty_folder_warns_and_writes_nothing(spark, tmp_path):
+    (tmp_path / "none").mkdir()
+    with pytest.warns(UserWarning, match="no CSV files"):
+        assert import_folder(spark, str(tmp_path / "none"), str(tmp_path / "raw")).count() == 0
+    assert not (tmp_path / "raw").exists()

@@ -8,6 +8,7 @@ than recomputing the lineage.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from voltide.operators.chain import chain_upsert
 from voltide.operators.factors import derive_factors
 from voltide.operators.ingest import chain_conform, collect_status, status_counts, symbol_universe
 from voltide.operators.sessions import calendar_align, checked_dates, normalize_factors, trading_sessions
+from voltide.operators.features import EXPORT_MODES
 from voltide.plans.export import ExportResult, export_dataset
 from voltide.plans.store import (
     ALIGNED_STORED,
@@ -35,7 +37,9 @@ from voltide.plans.store import (
     write_factor_table,
 )
 from voltide.schemas import RAW_CHAIN, RAW_COLUMNS
-from voltide.session import path_exists
+from voltide.session import files_under, path_exists
+from voltide.sources.collect import Fetch, collect_snapshot
+from voltide.sources.legacy import read_raw_files
 
 
 @dataclass
@@ -92,6 +96,17 @@ def store_history(history: DataFrame, path: str) -> DataFrame:
     return read_chain_history(spark, path)
 
 
+def import_folder(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Take over a folder of per-symbol chain CSV files as a stored history at ``path``.
+
+    A folder without CSV files gives a warning and no rows, and nothing is written.
+    """
+    if not files_under(spark, folder, ".csv"):
+        warnings.warn(f"no CSV files in {folder}", stacklevel=2)
+        return spark.createDataFrame([], RAW_CHAIN)
+    return store_history(read_raw_files(spark, folder), path)
+
+
 def merge_arrivals(arrivals: DataFrame, history_path: str) -> tuple[list, DataFrame]:
     """Merge numbered raw chain rows into a stored history.
 
@@ -202,7 +217,8 @@ def realign_symbols(spark: SparkSession, touched_symbols: DataFrame, factors_pat
 
 def daily_run(spark: SparkSession, universe_lines: DataFrame, attempts: DataFrame,
               vendor_rows: DataFrame, closures: DataFrame, work: str,
-              export_root: str | None = None, existing_manifests: DataFrame | None = None) -> DailyRunResult:
+              export_root: str | None = None, existing_manifests: DataFrame | None = None,
+              mode: str = "overlay") -> DailyRunResult:
     """Collect, bring the factors of all history up to date, align to sessions, optionally export.
 
     Stored tables live under ``work``: ``raw`` (the history, which must exist; see
@@ -236,5 +252,24 @@ def daily_run(spark: SparkSession, universe_lines: DataFrame, attempts: DataFram
     aligned = read_aligned_table(spark, normalized)
     exported = None
     if export_root is not None:
-        exported = export_dataset(aligned, export_root, "overlay", existing_manifests)
+        exported = export_dataset(aligned, export_root, mode, existing_manifests)
     return DailyRunResult(aligned=aligned, collect=collected, export=exported)
+
+
+def symbols_to_dataset(symbols: DataFrame, fetch: Fetch, run_id: int, closures: DataFrame, work: str,
+                       export_root: str | None = None, mode: str = "overlay", existing_manifests: DataFrame | None = None,
+                       partitions: int = 1, pause_seconds: float = 1.0) -> DailyRunResult:
+    """From a list of symbols to an exported dataset: fetch each one once, then do a daily run.
+
+    ``work`` holds the stored tables as in ``daily_run``; the answers are landed there too, and the
+    counts of successful, failed and skipped symbols are written to ``status_counts``.
+    ``fetch``, ``partitions`` and ``pause_seconds`` are those of ``collect_snapshot``.
+    Without ``export_root`` nothing is exported.
+    """
+    if mode not in EXPORT_MODES:
+        raise ValueError(f"export mode must be one of {EXPORT_MODES}, not {mode!r}")
+    attempts, rows = collect_snapshot(symbols, fetch, run_id, f"{work}/landed/run-{run_id}", partitions, pause_seconds)
+    result = daily_run(symbols.sparkSession, symbols.select(F.col("symbol").alias("line")), attempts, rows, closures, work,
+                       export_root, existing_manifests, mode)
+    result.collect.counts.write.mode("overwrite").parquet(f"{work}/status_counts")
+    return result

@@ -77,6 +77,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop)
 
 
+def files_under(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """URIs of all files under ``folder`` with this suffix, sorted; names that Spark's readers skip are listed too."""
+    filesystem, hadoop = _hadoop_path(spark, folder)
+    listed, found = filesystem.listFiles(hadoop, True), []
+    while listed.hasNext():
+        path = listed.next().getPath()
+        if path.getName().endswith(suffix):
+            found.append(path.toUri().toString())
+    return sorted(found)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared folder and read back: its lineage ends there."""
     path = work_dir(df.sparkSession, label)
