@@ -9,6 +9,7 @@ insertion finds no room the filter is rebuilt at twice the size from the stored
 from __future__ import annotations
 
 import hashlib
+import math
 from array import array
 from collections.abc import Iterator
 
@@ -22,6 +23,8 @@ from voltide.session import stored
 
 ENTRIES = 4
 MOST_MOVES = 200
+#: Rows per index, about: an index is held in a task's memory.
+INDEX_ROWS = 500_000
 
 
 class CuckooIndex:
@@ -157,7 +160,8 @@ def duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
                               text_digest(text_bytes(text)).alias("digest")), "digests")
     combined = rows.select("digest", "key", "row", F.lit(1).cast("long").alias("size")) \
         .mapInArrow(lambda batches: _index(batches, False), schema)
-    index = combined.repartition("digest").mapInArrow(lambda batches: _index(batches, True), schema) \
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / INDEX_ROWS))
+    index = combined.repartition(tasks, "digest").mapInArrow(lambda batches: _index(batches, True), schema) \
         .select("digest", F.col("key").alias("keep_id"), F.col("row").alias("keep_row"), F.col("size").alias("group_size"))
     return rows.join(index, "digest").select(
         F.col("key").alias(key), "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),

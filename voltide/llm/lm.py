@@ -176,18 +176,19 @@ def mixture_weights(cells: np.ndarray, n: np.ndarray, tokens: int, vocabulary: i
     return weights
 
 
-def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, held_out: str, key: str = "doc_id", text: str = "text", block_mb: int = BLOCK_MB) -> DataFrame:
     """Score every text with a model of the rows where the boolean column ``held_out`` is false.
 
     Returns (key, held_out, n_tokens, n_known, train_tokens, base_score, score).  Tokens are a text's words
     and one end.  ``base_score`` is the log10 chance under single words with one added to each count, ``score``
     that under the bigram model.  NULL counts as an empty text, which has the end as its only token.
-    Equal rows share a block.
+    Equal rows share a block.  A task holds one block of about ``block_mb`` MB of text, and the exchange has a
+    row for each pair of blocks, so let blocks grow with the root of the input's size.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_bytes(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    blocks = max(8, math.ceil(size / (BLOCK_MB << 20)))
+    blocks = max(8, math.ceil(size / (block_mb << 20)))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("int"))
     answers = (rows.groupBy("block").applyInArrow(_requests(blocks), "slot int, block int, keys binary, counts binary")
                .groupBy("slot").applyInArrow(_answers, "slot int, block int, totals binary"))
