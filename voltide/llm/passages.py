@@ -165,16 +165,17 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
             found = [seeds(t.as_py()) for t in batch.column(1)]
             owner = np.repeat(np.arange(len(found)), [len(s) for s, _ in found])
             if len(owner):
+                first = [np.isin(np.arange(len(s)), np.unique(s, return_index=True)[1]) for s, _ in found]
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([s for s, _ in found])), batch.column(0).take(pa.array(owner)),
-                                                  pa.array(np.concatenate([p for _, p in found]))], ["seed", "key", "place"])
-
-    cuts = docs.mapInArrow(cut, f"seed long, key {kind}, place int")
-    shared = cuts.groupBy("seed").agg(F.min("key").alias("other"), F.max("key").alias("last")).filter("other < last").select("seed", "other")
-    hits = cuts.join(shared, "seed")
-    # Grouping by another form of the seed deals these few rows anew, so that Spark may split the join's hot seeds.
-    first = (hits.filter("key = other").groupBy(F.bitwise_not("seed").alias("turned")).agg(F.min("place").alias("y"))
-             .select(F.bitwise_not("turned").alias("seed"), "y"))
-    matches = hits.filter("key <> other").join(first, "seed").select("key", "other", F.col("place").alias("x"), "y")
+                                                  pa.array(np.concatenate([p for _, p in found])), pa.array(np.concatenate(first))],
+                                                 ["seed", "key", "place", "first"])
+
+    cuts = stored(docs.mapInArrow(cut, f"seed long, key {kind}, place int, first boolean"), "seeds")
+    # Stored, so that the join reads both sides from plain exchanges, whose hot seeds Spark can split.
+    shared = stored(cuts.groupBy("seed").agg(F.min("key").alias("other"), F.max("key").alias("last"),
+                                             F.expr("min_by(place, key) filter (where first)").alias("y"))
+                    .filter("other < last").select("seed", "other", "y"), "shared-seeds")
+    matches = cuts.select("seed", "key", F.col("place").alias("x")).join(shared, "seed").filter("key <> other").select("key", "other", "x", "y")
     found = stored(matches.repartition("key", "other").sortWithinPartitions("key", "other", "x", "y")
                    .mapInArrow(_chained(shortest, key_type), f"key {kind}, other {kind}, xs array<int>, ys array<int>")
                    .withColumn("chain", F.monotonically_increasing_id()), "chains")
