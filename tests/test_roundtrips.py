@@ -74,10 +74,10 @@ def test_approx_distinct_contracts_within_five_percent(spark, folder_name):
         assert abs(approx[sym] - n) <= np.ceil(0.05 * n), sym
 
 
-def test_create_export_files_on_disk_equal_the_encoded_rows(spark):
+def test_create_export_files_on_disk_equal_the_encoded_rows(spark, tmp_path):
     f = folder("odd")
     aligned = jobs.normalized(spark, f)
-    root = work_dir(spark, "export-test")
+    root = str(tmp_path / "dataset")
     result = export.export_dataset(aligned, root, "create")
     listed = result.files.toPandas()
     for row in listed.itertuples():
@@ -91,9 +91,9 @@ def test_create_export_files_on_disk_equal_the_encoded_rows(spark):
     assert calendar.endswith("\n") and calendar.split("\n")[:-1] == sorted(set(calendar.split("\n")[:-1]))
 
 
-def test_export_refuses_an_unknown_mode_and_writes_nothing(spark):
+def test_export_refuses_an_unknown_mode_and_writes_nothing(spark, tmp_path):
     f = folder("odd")
-    root = work_dir(spark, "export-bad-mode")
+    root = str(tmp_path)
     with pytest.raises(ValueError):
         export.export_dataset(jobs.normalized(spark, f), root, "append")
     assert os.listdir(root) == []
