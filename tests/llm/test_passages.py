@@ -35,6 +35,16 @@ def test_planted_passages(spark):
     assert {(found[k].other_doc_id, found[k].start, found[k].equal) for k in (300, 301)} == {(159, 0, 1.0)}
 
 
+def test_passages_with_other_text_between(spark):
+    rng = random.Random(3)
+    top, end, copy = prose(rng, 100, 5000), prose(rng, 100, 5000), prose(rng, 400, 5000).split()
+    rows = [(k, f"{top} {prose(rng, 200, 5000)} {end}") for k in (10, 11)]
+    rows += [(20, " ".join(copy)), (21, " ".join(copy[:200] + prose(rng, 200, 5000).split() + copy[200:]))]
+    found = {(r.doc_id, r.other_doc_id, r.start, r.end, r.other_start, r.other_end, r.equal)
+             for r in passages.repeated_passages(documents(spark, rows)).collect()}
+    assert found == {(11, 10, 0, 100, 0, 100, 1.0), (11, 10, 300, 400, 300, 400, 1.0), (21, 20, 0, 200, 0, 200, 1.0), (21, 20, 400, 600, 200, 400, 1.0)}
+
+
 def test_best_chain_is_best_of_all():
     rng = random.Random(1)
     for _ in range(60):

@@ -4,7 +4,8 @@ Seeds are runs of ``SEED`` words; of each ``WINDOW`` neighbouring ones the one w
 is kept, so two texts that share enough words in a row share a seed.  Each seed is matched with the
 document of the smallest id that has it, not with all, so a passage with many copies gives as many
 matches as copies.  Matches of two documents are chained in order: a chain gains by each seed and pays
-for gaps, and a Fenwick tree finds the best chain to extend.  Chains are then aligned word by word.
+for gaps, and a Fenwick tree finds the best chain to extend.  Chains are then aligned word by word and
+divided where too few words agree, so each passage between two documents is found by itself.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SEED, WINDOW = 6, 14
 #: Price of each word between two seeds, in words gained, for either text.
 GAP_COST = 0.05
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Words left out of either text between two runs of equal words, the fewest first.
+_EDITS = sorted(((d, e) for d in range(9) for e in range(9) if d or e), key=lambda v: (max(v), abs(v[0] - v[1])))
 
 
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -78,44 +81,71 @@ def chains(xs: list[int], ys: list[int]) -> list[list[int]]:
     return out
 
 
-def _common(a: list[bytes], b: list[bytes]) -> int:
-    """The most words that stay when both gaps are aligned."""
-    if a == b:
-        return len(a)
-    row = [0] * (len(b) + 1)
-    for word in a:
-        left = corner = 0
-        for j, other in enumerate(b, 1):
-            left, corner = max(corner + 1 if word == other else 0, row[j], left), row[j]
-            row[j] = left
-    return row[-1]
+def _follow(a: list[bytes], b: list[bytes]) -> list[tuple[int, int, int]]:
+    """Runs of equal words from the start of two texts on: places in both, and length.
 
-
-def _extend(a: list[bytes], b: list[bytes]) -> tuple[int, int]:
-    """How far two texts go on alike, and the equal words up to there.
-
-    An equal word gains 1 and another one costs 2; it ends where the sum is highest, and the search
-    stops 8 below that.
+    After each run the smallest edit is taken that makes two words agree again; without one, it ends.
     """
-    total = top = end = equal = same = 0
-    for i, (x, y) in enumerate(zip(a, b), 1):
-        same += x == y
-        total += 1 if x == y else -2
-        if total > top:
-            top, end, equal = total, i, same
-        elif total < top - 8:
-            break
-    return end, equal
-
-
-def align(a: list[bytes], b: list[bytes], xs: list[int], ys: list[int]) -> tuple[int, int, int, int, float]:
-    """Align two texts along a chain: the passage's bounds in both, and the share of equal words."""
-    left, same = _extend(a[:xs[0]][::-1], b[:ys[0]][::-1])
-    for x, y, to_x, to_y in zip(xs, ys, xs[1:], ys[1:]):
-        same += _common(a[x:to_x], b[y:to_y])
-    right, more = _extend(a[xs[-1]:], b[ys[-1]:])
-    start, end, other_start, other_end = xs[0] - left, xs[-1] + right, ys[0] - left, ys[-1] + right
-    return start, end, other_start, other_end, (same + more) / max(end - start, other_end - other_start)
+    i = j = 0
+    runs = []
+    while True:
+        start = i
+        while i < len(a) and j < len(b) and a[i] == b[j]:
+            i += 1
+            j += 1
+        if i > start:
+            runs.append((start, j - i + start, i - start))
+        for d, e in _EDITS:
+            if a[i + d:i + d + 1] == b[j + e:j + e + 1] and len(again := a[i + d:i + d + 2]) == 2 and again == b[j + e:j + e + 2]:
+                if d == e:
+                    runs += [(i + k, j + k, 1) for k in range(d) if a[i + k] == b[j + k]]
+                i += d
+                j += e
+                break
+        else:
+            return runs
+
+
+def align(a: list[bytes], b: list[bytes], xs: list[int], ys: list[int]) -> list[tuple[int, int, int]]:
+    """Runs of equal words in two texts along a chain, from before its first match to behind its last."""
+    i = j = 0
+    runs = []
+    for x, y in zip(xs, ys):
+        if x >= i and y >= j and (on := _follow(a[x:], b[y:])):
+            back = _follow(a[i:x][::-1], b[j:y][::-1])
+            runs += [(x - p - n, y - q - n, n) for p, q, n in reversed(back)]
+            runs += [(x + p, y + q, n) for p, q, n in on]
+            i, j = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
+    return runs
+
+
+def parts(runs: list[tuple[int, int, int]], shortest: int, least_equal: float) -> list[tuple[int, int, int, int, float]]:
+    """Passages among aligned runs: bounds in both texts, and the share of equal words.
+
+    Each begins at the first run from which one is long and equal enough, and goes as far as it stays so.
+    """
+    if sum(n for *_, n in runs) < least_equal * shortest:
+        return []
+    x, y, n = np.array(runs).T
+    equal, i, out = np.append(0, np.cumsum(n)), 0, []
+    while i < len(n):
+        length = x[i:] + n[i:] - x[i]
+        share = (equal[i + 1:] - equal[i]) / np.maximum(length, y[i:] + n[i:] - y[i])
+        fit = np.flatnonzero((length >= shortest) & (share >= least_equal))
+        if not len(fit):
+            i += 1
+            continue
+        last = after = i + int(fit[-1])
+        # Runs at the edges that are shorter than the other words next to them don't belong to it.
+        while x[last] + n[last] - x[i + 1] >= shortest and 2 * n[i] < max(x[i + 1] - x[i], y[i + 1] - y[i]):
+            i += 1
+        while x[last - 1] + n[last - 1] - x[i] >= shortest and \
+                2 * n[last] < max(x[last] + n[last] - x[last - 1] - n[last - 1], y[last] + n[last] - y[last - 1] - n[last - 1]):
+            last -= 1
+        start, end, other_start, other_end = (int(v) for v in (x[i], x[last] + n[last], y[i], y[last] + n[last]))
+        out.append((start, end, other_start, other_end, float(equal[last + 1] - equal[i]) / max(end - start, other_end - other_start)))
+        i = after + 1
+    return out
 
 
 def _chained(shortest: int, key_type: pa.DataType):
@@ -177,31 +207,32 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     .filter("other < last").select("seed", "other", "y"), "shared-seeds")
     matches = cuts.select("seed", "key", F.col("place").alias("x")).join(shared, "seed").filter("key <> other").select("key", "other", "x", "y")
     found = stored(matches.repartition("key", "other").sortWithinPartitions("key", "other", "x", "y")
-                   .mapInArrow(_chained(shortest, key_type), f"key {kind}, other {kind}, xs array<int>, ys array<int>")
-                   .withColumn("chain", F.monotonically_increasing_id()), "chains")
+                   .mapInArrow(_chained(shortest, key_type), f"key {kind}, other {kind}, xs array<int>, ys array<int>"), "chains")
+    margin = 2 * shortest
 
-    @F.pandas_udf("struct<from:int,words:binary>")
-    def passage(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        margin, rows = 2 * (WINDOW + SEED), []
+    def around(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
+        """The words around each chain and the place of the first; rows of one text follow each other."""
+        last, split = None, []
         for t, a, b in zip(texts, starts, ends):
-            a = max(a - margin, 0)
-            rows.append((a, b" ".join(words(t)[a:b + SEED + margin])))
-        return pd.DataFrame(rows, columns=["from", "words"])
+            if t != last:
+                last, split = t, words(t)
+            yield max(a - margin, 0), split[max(a - margin, 0):b + SEED + margin]
 
-    def side(owner: str, places: str, name: str) -> DataFrame:
-        """The words around each chain in one of its two documents."""
-        asked = found.select("chain", F.col(owner).alias("key"), F.element_at(places, 1).alias("a"), F.element_at(places, -1).alias("b"))
-        return docs.join(asked, "key").select("chain", passage("text", "a", "b").alias(name))
+    @F.pandas_udf("struct<from:int,words:binary>")
+    def passage(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(at, b" ".join(found)) for at, found in around(texts, starts, ends)], columns=["from", "words"])
 
-    @F.pandas_udf("start int, end int, other_start int, other_end int, equal double")
-    def aligned(a: pd.DataFrame, b: pd.DataFrame, xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<struct<start:int,end:int,other_start:int,other_end:int,equal:double>>")
+    def aligned(a: pd.DataFrame, texts: pd.Series, xs: pd.Series, ys: pd.Series) -> pd.Series:
         rows = []
-        for at, left, to, right, x, y in zip(a["from"], a["words"], b["from"], b["words"], xs, ys):
-            s, e, t, f, equal = align(left.split(), right.split(), [i - at for i in x], [i - to for i in y])
-            rows.append((s + at, e + at, t + to, f + to, equal))
-        return pd.DataFrame(rows, columns=["start", "end", "other_start", "other_end", "equal"])
-
-    return (found.join(side("key", "xs", "a"), "chain").join(side("other", "ys", "b"), "chain")
-            .select("key", "other", aligned("a", "b", "xs", "ys").alias("p")).select("key", "other", "p.*")
-            .filter((F.col("end") - F.col("start") >= shortest) & (F.col("equal") >= least_equal))
-            .select(F.col("key").alias(key), "start", "end", F.col("other").alias(f"other_{key}"), "other_start", "other_end", "equal"))
+        for at, left, (to, right), x, y in zip(a["from"], a["words"], around(texts, ys.str[0], ys.str[-1]), xs, ys):
+            runs = align(left.split(), right, [i - at for i in x], [i - to for i in y])
+            rows.append([dict(zip(("start", "end", "other_start", "other_end", "equal"), (s + at, e + at, t + to, f + to, equal)))
+                         for s, e, t, f, equal in parts(runs, shortest, least_equal)])
+        return pd.Series(rows, dtype=object)
+
+    left = docs.join(found, "key").select("key", "other", "xs", "ys", passage("text", F.element_at("xs", 1), F.element_at("xs", -1)).alias("a"))
+    both = docs.withColumnRenamed("key", "other").join(left, "other").select("key", "other", F.explode(aligned("a", "text", "xs", "ys")).alias("p"))
+    # Two chains of the same documents may lead to the same passage.
+    return (both.groupBy("key", "other", "p.start").agg(F.max(F.struct("p.end", "p.other_start", "p.other_end", "p.equal")).alias("p"))
+            .select(F.col("key").alias(key), "start", "p.end", F.col("other").alias(f"other_{key}"), "p.other_start", "p.other_end", "p.equal"))
