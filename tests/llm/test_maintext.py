@@ -32,3 +32,13 @@ def test_site_tree_cuts_what_pages_repeat(spark):
     assert all(found[k] == ["\n\n".join([f"Story {k} begins."] + ["And goes on."] * (k % 4))] for k in range(12))
     assert found[50] == ["Only page"] and found[51] == [""] and found[52] == ["", ""] and found[None] == ["x"]
     assert maintext.extract(pages.limit(0)).count() == 0
+
+
+def test_copies_of_pages_keep_their_text(spark):
+    def story(k: int) -> str:
+        return page(f'<div class="top">Welcome</div><div class="x"><p>Story {k} begins.</p></div>')
+
+    rows = [(k, "http://two.example/", page("<div><p>The same page</p></div>")) for k in range(2)]
+    rows += [(k, "http://many.example/", story(max(k, 210))) for k in range(10, 220)]
+    found = {r.page_id: r.text for r in maintext.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: "The same page" if k < 2 else f"Story {max(k, 210)} begins." for k in found} and len(found) == 212

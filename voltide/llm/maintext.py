@@ -1,6 +1,6 @@
 """Main text of web pages by a site style tree.
 
-Pages of a host are merged into one tree.  A node is a path of elements, each with its tag and class.
+The distinct pages of a host are merged into one tree.  A node is a path of elements, each with its tag and class.
 An inner node matters if its children vary between pages (presentation), and a node with text if
 pages don't repeat the text (content); both are entropies to the base of the node's number of pages.
 A branch's importance is the mean over its nodes, lower nodes counting less.  Branches in which
@@ -142,7 +142,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def unimportant_nodes(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Each host's branches below the importance threshold: (host, cut), from pages (host, html)."""
-    features = (pages.select("host", text_bytes("html").alias("html"))
+    # Copies of a page say nothing about what a site repeats.
+    distinct = pages.select("host", text_bytes("html").alias("html")).withColumn("page", F.xxhash64("html")).dropDuplicates(["host", "page"])
+    features = (distinct.select("host", "html")
                 .mapInArrow(_features, "host string, node long, content boolean, feature long, n long, path array<long>")
                 .groupBy("host", "node", "content", "feature", "path").agg(F.sum("n").alias("n")))
     # With n of m occurrences, a text adds n/m times 1 - log n / log m, and a row of children n/m times log(m/n) / log m.
