@@ -20,6 +20,17 @@ def test_parts_that_are_never_main_text():
     assert maintext.Page("plain &lt; text").main_text(set()) == "plain < text"
 
 
+def test_wrappers_that_hold_the_page():
+    article, rest = "<article><p>A story of some length</p></article>", '<nav>Menu</nav><div class="ad">Buy</div>'
+    for wrapper in ('form method="post"', 'div class="layout no-sidebar"', 'div class="has-sidebar"'):
+        end = wrapper.split()[0]
+        for body in (article, f"<main>{article}</main>", "<div><p>A story of some length</p></div>"):
+            assert maintext.Page(page(f"<{wrapper}>{body}{rest}</{end}>")).main_text(set()) == "A story of some length"
+        assert maintext.Page(page(f"<{wrapper}>{article}</{end}><p>{'Other text ' * 9}</p>")).main_text(set()).startswith("A story")
+    comments = f'<div id="comments"><article>{"Long comment " * 9}</article></div>'
+    assert maintext.Page(page(article + comments)).main_text(set()) == "A story of some length"
+
+
 def test_site_tree_cuts_what_pages_repeat(spark):
     rows = [(k, f"http://Site.example/{k}", page(f'<div class="top">Welcome to the site</div><div class="x"><p>Story {k} begins.</p>'
                                                  f'{"<p>And goes on.</p>" * (k % 4)}</div><div class="y"><span>All rights</span></div>')) for k in range(12)]

@@ -40,8 +40,8 @@ _CLOSES = {**dict.fromkeys(_BLOCKS - {"li", "td", "th", "tr", "dt", "dd"}, {"p"}
 #: Elements that such an implied end never passes.
 _SCOPES = set("article aside body div dl form main nav ol section table ul".split())
 #: Elements that are never main text; header only outside an article.
-_NEVER = set("aside button dialog footer form head header menu nav select".split()) | _RAW
-#: Words in a class, id or role that name such a part.
+_NEVER = set("aside button dialog footer head header menu nav select".split()) | _RAW
+#: Words in a class, id or role that name such a part.  They and forms only mark one: whole pages stand in wrappers with such names.
 _NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|"
                     r"navbar|navigation|newsletter|notice|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 #: Depth by depth, how much less a lower node counts.
@@ -54,9 +54,11 @@ class Page:
     def __init__(self, source: str):
         #: Each node's path hash, its ancestors' with itself last, and its children's tags.
         self.nodes: dict[int, tuple[list[int], list[str]]] = {}
-        #: Text, path hashes from the root, whether in an article, whether under an element that is never main text.
-        self.blocks: list[tuple[str, list[int], bool, bool]] = []
-        self._stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        #: Text, path hashes from the root, whether in an article, whether under an element that is never main text,
+        #: and the numbers of the marked elements around it: those outside its article, and the others.
+        self.blocks: list[tuple[str, list[int], bool, bool, tuple[int, ...], tuple[int, ...]]] = []
+        self._stack: list[tuple[str, int, bool, bool, tuple[int, ...], tuple[int, ...]]] = [("", 0, False, False, (), ())]
+        self._marks = 0
         self._text: list[str] = []
         at = 0
         while match := _TOKEN.search(source, at):
@@ -79,7 +81,7 @@ class Page:
     def _flush(self) -> None:
         if self._text:
             if text := " ".join(html.unescape("".join(self._text)).split()):
-                self.blocks.append((text, [s[1] for s in self._stack[1:]], self._stack[-1][2], self._stack[-1][3]))
+                self.blocks.append((text, [s[1] for s in self._stack[1:]], *self._stack[-1][2:]))
             self._text = []
 
     def _open(self, tag: str, attributes: str) -> None:
@@ -97,12 +99,19 @@ class Page:
         if tag in _EMPTY:
             return
         names = " ".join(a or b or c for a, b, c in _CLASS.findall(attributes)) if attributes else ""
-        _, above, article, never = self._stack[-1]
-        article = article or tag in ("article", "main")
-        never = never or tag in _NEVER and not (tag == "header" and article) or bool(names and tag not in ("html", "body", "article", "main") and _NOISE.search(names))
+        _, above, article, never, outside, marks = self._stack[-1]
+        noise = bool(names and _NOISE.search(names))
+        if tag in ("article", "main"):
+            article = True
+            if tag == "main" or not noise:
+                outside, marks = outside + marks, ()
+        elif tag == "form" or noise and tag not in ("html", "body"):
+            self._marks += 1
+            marks += (self._marks,)
+        never = never or tag in _NEVER and not (tag == "header" and article)
         node = xxhash.xxh64_intdigest(f"{above}/{tag}.{names}") >> 1
         self.nodes.setdefault(above, ([s[1] for s in self._stack], []))[1].append(tag)
-        self._stack.append((tag, node, article, never))
+        self._stack.append((tag, node, article, never, outside, marks))
         self.nodes.setdefault(node, ([s[1] for s in self._stack], []))
 
     def _close(self, tag: str) -> None:
@@ -113,10 +122,24 @@ class Page:
                 del self._stack[i:]
                 return
 
+    def _unmarked(self) -> list[tuple[str, list[int], bool]]:
+        """Text, path and whether in an article, of the blocks that no tag or name takes out.
+
+        An article or main element clears the marks around it, unless another one has none: then it is a
+        comment or a teaser.  Without such another one, a mark on most of the page's text doesn't count either.
+        """
+        blocks = [(text, path, article, outside, marks) for text, path, article, never, outside, marks in self.blocks if not never]
+        if any(article and not outside and not marks for _, _, article, outside, marks in blocks):
+            return [b[:3] for b in blocks if not b[3] and not b[4]]
+        sizes = Counter()
+        for text, _, _, outside, marks in blocks:
+            sizes.update(dict.fromkeys(outside + marks, len(text)))
+        half = sum(len(b[0]) for b in blocks) / 2
+        return [b[:3] for b in blocks if all(sizes[m] > half for m in b[4])]
+
     def main_text(self, cut: set[int]) -> str:
         """The blocks that stand under no cut node; in an article, importance cuts nothing."""
-        return "\n\n".join(text for text, path, article, never in self.blocks
-                           if not never and (article or cut.isdisjoint(path)))
+        return "\n\n".join(text for text, path, article in self._unmarked() if article or cut.isdisjoint(path))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
