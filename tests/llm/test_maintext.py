@@ -53,3 +53,11 @@ def test_copies_of_pages_keep_their_text(spark):
     rows += [(k, "http://many.example/", story(max(k, 210))) for k in range(10, 220)]
     found = {r.page_id: r.text for r in maintext.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {k: "The same page" if k < 2 else f"Story {max(k, 210)} begins." for k in found} and len(found) == 212
+
+
+def test_site_tree_cuts_inside_articles(spark):
+    rows = [(k, f"http://site.example/{k}", page(f'<main><div class="x"><p>All stories are free to read</p></div><article><p>Story {k} begins.</p></article>'
+                                                 '<div class="y"><ul><li>First link<li>Second link</ul></div></main>')) for k in range(12)]
+    rows += [(k, "http://same.example/", page(f"<article><p>One story</p></article><!-- {k} -->")) for k in range(20, 32)]
+    found = {r.page_id: r.text for r in maintext.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Story {k} begins." for k in range(12)} | dict.fromkeys(range(20, 32), "One story")

@@ -138,8 +138,10 @@ class Page:
         return [b[:3] for b in blocks if all(sizes[m] > half for m in b[4])]
 
     def main_text(self, cut: set[int]) -> str:
-        """The blocks that stand under no cut node; in an article, importance cuts nothing."""
-        return "\n\n".join(text for text, path, article in self._unmarked() if article or cut.isdisjoint(path))
+        """The blocks that stand under no cut node.  An article of which nothing would be left stays whole."""
+        blocks = self._unmarked()
+        whole = not any(article and cut.isdisjoint(path) for _, path, article in blocks)
+        return "\n\n".join(text for text, path, article in blocks if article and whole or cut.isdisjoint(path))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
