@@ -45,6 +45,15 @@ def test_passages_with_other_text_between(spark):
     assert found == {(11, 10, 0, 100, 0, 100, 1.0), (11, 10, 300, 400, 300, 400, 1.0), (21, 20, 0, 200, 0, 200, 1.0), (21, 20, 400, 600, 200, 400, 1.0)}
 
 
+def test_passage_whose_halves_stand_in_earlier_documents(spark):
+    rng = random.Random(4)
+    part = prose(rng, 90, 5000).split()
+    held = {1: part[:45], 2: part[45:], 3: part, 4: part}
+    rows = [(k, " ".join([prose(rng, 70, 5000), *p, prose(rng, 70, 5000)])) for k, p in held.items()]
+    found = [(r.doc_id, r.other_doc_id, r.start, r.end) for r in passages.repeated_passages(documents(spark, rows)).collect()]
+    assert found == [(4, 3, 70, 160)]
+
+
 def test_best_chain_is_best_of_all():
     rng = random.Random(1)
     for _ in range(60):

@@ -3,7 +3,8 @@
 Seeds are runs of ``SEED`` words; of each ``WINDOW`` neighbouring ones the one with the smallest hash
 is kept, so two texts that share enough words in a row share a seed.  Each seed is matched with the
 document of the smallest id that has it, not with all, so a passage with many copies gives as many
-matches as copies.  Matches of two documents are chained in order: a chain gains by each seed and pays
+matches as copies.  Long runs are seeds too: the first document of a short run may hold no more than that,
+while the first one of a long run holds most of a passage.  Matches of two documents are chained in order: a chain gains by each seed and pays
 for gaps, and a Fenwick tree finds the best chain to extend.  Chains are then aligned word by word and
 divided where too few words agree, so each passage between two documents is found by itself.
 """
@@ -30,7 +31,13 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _EDITS = sorted(((d, e) for d in range(9) for e in range(9) if d or e), key=lambda v: (max(v), abs(v[0] - v[1])))
 
 
-def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _smallest(runs: np.ndarray, width: int) -> np.ndarray:
+    """The places of the smallest hash in each window."""
+    width = min(width, len(runs))
+    return np.unique(np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1))
+
+
+def seeds(text: bytes, shortest: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the text's seeds and the places of their first words."""
     found = words(text)
     n = len(found) - SEED + 1
@@ -41,13 +48,23 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     for j in range(SEED):
         runs = (runs ^ (runs >> np.uint64(31))) * _FACTOR + single[j:j + n]
     runs = (runs ^ (runs >> np.uint64(29))) * _FACTOR
-    width = min(WINDOW, n)
-    at = np.unique(np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(n - width + 1))
-    return runs[at].view(np.int64), at.astype(np.int32)
+    at = _smallest(runs, WINDOW)
+    kept, places = [runs[at]], [at]
+    # Any passage of the shortest length has one of the long runs that are kept.
+    long, length = 1 << ((3 * shortest // 4).bit_length() - 1), 1
+    while length < long and len(single) > length:
+        single = (single ^ (single >> np.uint64(31))) * _FACTOR
+        single = (single[:-length] ^ (single[:-length] >> np.uint64(29))) * _FACTOR + single[length:]
+        length *= 2
+    if length == long > SEED:
+        at = _smallest(single, shortest - long + 1)
+        kept.append(single[at])
+        places.append(at)
+    return np.concatenate(kept).view(np.int64), np.concatenate(places).astype(np.int32)
 
 
 def chains(xs: list[int], ys: list[int]) -> list[list[int]]:
-    """The best chains of matches (x, y), each a list of their indexes; ``xs`` must ascend.
+    """The best chains of matches (x, y), each a list of their indexes; ``xs`` must ascend, and ``ys`` descend where it stays.
 
     Both places ascend along a chain.  Every match is in one chain, the best first.
     """
@@ -148,14 +165,13 @@ def parts(runs: list[tuple[int, int, int]], shortest: int, least_equal: float) -
     return out
 
 
-def _chained(shortest: int, key_type: pa.DataType):
+def _chained(key_type: pa.DataType):
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Chains of each pair of documents; rows arrive sorted, and a pair may continue in the next batch."""
         def close() -> None:
             for found in chains(xs, ys):
                 x, y = [xs[i] for i in found], [ys[i] for i in found]
-                if x[-1] - x[0] + SEED + 2 * (WINDOW + SEED) > shortest:
-                    out.append((*pair, x, y))
+                out.append((*pair, x, y))
 
         pair, xs, ys, out = None, [], [], []
         names, kinds = ["key", "other", "xs", "ys"], [key_type, key_type, pa.list_(pa.int32()), pa.list_(pa.int32())]
@@ -165,7 +181,7 @@ def _chained(shortest: int, key_type: pa.DataType):
                     if xs:
                         close()
                     pair, xs, ys = (key, other), [], []
-                if not xs or x > xs[-1]:  # rows with the same id may repeat a place
+                if not xs or (x, y) != (xs[-1], ys[-1]):  # long and short seeds may begin at the same place
                     xs.append(x)
                     ys.append(y)
             if out:
@@ -192,7 +208,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [seeds(t.as_py()) for t in batch.column(1)]
+            found = [seeds(t.as_py(), shortest) for t in batch.column(1)]
             owner = np.repeat(np.arange(len(found)), [len(s) for s, _ in found])
             if len(owner):
                 first = [np.isin(np.arange(len(s)), np.unique(s, return_index=True)[1]) for s, _ in found]
@@ -206,8 +222,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                              F.expr("min_by(place, key) filter (where first)").alias("y"))
                     .filter("other < last").select("seed", "other", "y"), "shared-seeds")
     matches = cuts.select("seed", "key", F.col("place").alias("x")).join(shared, "seed").filter("key <> other").select("key", "other", "x", "y")
-    found = stored(matches.repartition("key", "other").sortWithinPartitions("key", "other", "x", "y")
-                   .mapInArrow(_chained(shortest, key_type), f"key {kind}, other {kind}, xs array<int>, ys array<int>"), "chains")
+    found = stored(matches.repartition("key", "other").sortWithinPartitions("key", "other", "x", F.desc("y"))
+                   .mapInArrow(_chained(key_type), f"key {kind}, other {kind}, xs array<int>, ys array<int>"), "chains")
     margin = 2 * shortest
 
     def around(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
@@ -233,6 +249,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     left = docs.join(found, "key").select("key", "other", "xs", "ys", passage("text", F.element_at("xs", 1), F.element_at("xs", -1)).alias("a"))
     both = docs.withColumnRenamed("key", "other").join(left, "other").select("key", "other", F.explode(aligned("a", "text", "xs", "ys")).alias("p"))
-    # Two chains of the same documents may lead to the same passage.
-    return (both.groupBy("key", "other", "p.start").agg(F.max(F.struct("p.end", "p.other_start", "p.other_end", "p.equal")).alias("p"))
-            .select(F.col("key").alias(key), "start", "p.end", F.col("other").alias(f"other_{key}"), "p.other_start", "p.other_end", "p.equal"))
+    # Later documents, or other chains of the same two, may lead to the same passage or a part of it.
+    known = """filter(found, p -> not exists(found, q -> q.start <= p.start and q.end >= p.end and
+        struct(q.other, q.start, -q.end, q.other_start) < struct(p.other, p.start, -p.end, p.other_start)))"""
+    return (both.groupBy("key").agg(F.collect_set(F.struct("p.start", "p.end", "other", "p.other_start", "p.other_end", "p.equal")).alias("found"))
+            .select("key", F.inline(F.expr(known))).select(F.col("key").alias(key), "start", "end", F.col("other").alias(f"other_{key}"), "other_start", "other_end", "equal"))
