@@ -54,6 +54,18 @@ def test_passage_whose_halves_stand_in_earlier_documents(spark):
     assert found == [(4, 3, 70, 160)]
 
 
+def test_passages_with_many_changed_words(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(0, 40, 2):
+        part = prose(rng, 60, 5000).split()
+        changed = [f"changed{k}-{j}" if j % 6 == 5 else w for j, w in enumerate(part)]
+        rows += [(10 + k + i, " ".join([prose(rng, 40, 5000), *p, prose(rng, 40, 5000)])) for i, p in enumerate((part, changed))]
+    found = {(r.doc_id, r.other_doc_id): r for r in passages.repeated_passages(documents(spark, rows)).collect()}
+    assert set(found) == {(11 + k, 10 + k) for k in range(0, 40, 2)}
+    assert all(r.equal > 0.8 and (r.start, r.end) == (40, 99) for r in found.values())
+
+
 def test_best_chain_is_best_of_all():
     rng = random.Random(1)
     for _ in range(60):

@@ -1,7 +1,8 @@
 """Passages that documents share, also with small changes, by collinear chaining of seeds.
 
-Seeds are runs of ``SEED`` words; of each ``WINDOW`` neighbouring ones the one with the smallest hash
-is kept, so two texts that share enough words in a row share a seed.  Each seed is matched with the
+Seeds are runs of ``SEED`` and twice as many words, of which those with small hashes are kept, whatever
+stands around them: so texts with many changed words still share some.  Of long runs, the one with the
+smallest hash in each stretch is kept, so every passage without changes has one.  Each seed is matched with the
 document of the smallest id that has it, not with all, so a passage with many copies gives as many
 matches as copies.  Long runs are seeds too: the first document of a short run may hold no more than that,
 while the first one of a long run holds most of a passage.  Matches of two documents are chained in order: a chain gains by each seed and pays
@@ -12,18 +13,20 @@ divided where too few words agree, so each passage between two documents is foun
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.llm.text import text_bytes, words
 from voltide.session import stored
 
-SEED, WINDOW = 6, 14
+#: Words of the shortest seeds; a power of two.
+SEED = 4
 #: Price of each word between two seeds, in words gained, for either text.
 GAP_COST = 0.05
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -40,26 +43,18 @@ def _smallest(runs: np.ndarray, width: int) -> np.ndarray:
 def seeds(text: bytes, shortest: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the text's seeds and the places of their first words."""
     found = words(text)
-    n = len(found) - SEED + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
-    single = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
-    runs = np.zeros(n, np.uint64)
-    for j in range(SEED):
-        runs = (runs ^ (runs >> np.uint64(31))) * _FACTOR + single[j:j + n]
-    runs = (runs ^ (runs >> np.uint64(29))) * _FACTOR
-    at = _smallest(runs, WINDOW)
-    kept, places = [runs[at]], [at]
-    # Any passage of the shortest length has one of the long runs that are kept.
-    long, length = 1 << ((3 * shortest // 4).bit_length() - 1), 1
-    while length < long and len(single) > length:
-        single = (single ^ (single >> np.uint64(31))) * _FACTOR
-        single = (single[:-length] ^ (single[:-length] >> np.uint64(29))) * _FACTOR + single[length:]
+    runs = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
+    long, length, kept, places = 1 << ((3 * shortest // 4).bit_length() - 1), 1, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    while length < max(long, 2 * SEED) and len(runs) > length:
+        runs = (runs ^ (runs >> np.uint64(31))) * _FACTOR
+        runs = (runs[:-length] ^ (runs[:-length] >> np.uint64(29))) * _FACTOR + runs[length:]
         length *= 2
-    if length == long > SEED:
-        at = _smallest(single, shortest - long + 1)
-        kept.append(single[at])
-        places.append(at)
+        if length in (SEED, 2 * SEED):
+            places.append(np.flatnonzero(runs < np.uint64(2 ** 64 // length)))
+            kept.append(runs[places[-1]])
+        if length == long:
+            places.append(_smallest(runs, shortest - long + 1))
+            kept.append(runs[places[-1]])
     return np.concatenate(kept).view(np.int64), np.concatenate(places).astype(np.int32)
 
 
@@ -154,9 +149,9 @@ def parts(runs: list[tuple[int, int, int]], shortest: int, least_equal: float) -
             continue
         last = after = i + int(fit[-1])
         # Runs at the edges that are shorter than the other words next to them don't belong to it.
-        while x[last] + n[last] - x[i + 1] >= shortest and 2 * n[i] < max(x[i + 1] - x[i], y[i + 1] - y[i]):
+        while i < last and x[last] + n[last] - x[i + 1] >= shortest and 2 * n[i] < max(x[i + 1] - x[i], y[i + 1] - y[i]):
             i += 1
-        while x[last - 1] + n[last - 1] - x[i] >= shortest and \
+        while i < last and x[last - 1] + n[last - 1] - x[i] >= shortest and \
                 2 * n[last] < max(x[last] + n[last] - x[last - 1] - n[last - 1], y[last] + n[last] - y[last - 1] - n[last - 1]):
             last -= 1
         start, end, other_start, other_end = (int(v) for v in (x[i], x[last] + n[last], y[i], y[last] + n[last]))
@@ -194,6 +189,18 @@ def _chained(key_type: pa.DataType):
     return chain
 
 
+@contextmanager
+def _batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """What runs meanwhile hands so many rows at a time to Python."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", shortest: int = 50,
                       least_equal: float = 0.8) -> DataFrame:
     """Passages of at least ``shortest`` words that a document shares with one of smaller id.
@@ -249,6 +256,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     left = docs.join(found, "key").select("key", "other", "xs", "ys", passage("text", F.element_at("xs", 1), F.element_at("xs", -1)).alias("a"))
     both = docs.withColumnRenamed("key", "other").join(left, "other").select("key", "other", F.explode(aligned("a", "text", "xs", "ys")).alias("p"))
+    with _batches_of(docs.sparkSession, 500):  # each row holds a whole text
+        both = stored(both, "passages")
     # Later documents, or other chains of the same two, may lead to the same passage or a part of it.
     known = """filter(found, p -> not exists(found, q -> q.start <= p.start and q.end >= p.end and
         struct(q.other, q.start, -q.end, q.other_start) < struct(p.other, p.start, -p.end, p.other_start)))"""
