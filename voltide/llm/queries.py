@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.llm import decontaminate, exactdedup, lm, maintext, mixing, passages, quality, sequences, sharding, simhash
+from voltide.llm import (decontaminate, exactdedup, fillmiddle, lm, maintext, mixing, passages, quality, qualityrules,
+                         resampling, sequences, sharding, simhash)
 from voltide.llm.text import fold, read_table
+from voltide.session import stored
 
 #: The id after each document in token files.
 END_ID = 2
@@ -83,3 +85,27 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measured in every document, which it fails, and whether the strict policy keeps it."""
+    entries = stored(qualityrules.ledger(read_table(spark, folder, "documents")), "rule-ledger")
+    return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          (~qualityrules.passes(qualityrules.BASE)).alias("base_failed"),
+                          qualityrules.passes(qualityrules.STRICT).alias("kept"), "failed")
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for training to fill gaps: its cuts, and digests of the output and of the text rebuilt from it."""
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    made = read_table(spark, folder, "documents").select("doc_id", fillmiddle.transformed().alias("made")).select("doc_id", "made.*")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(fillmiddle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents drawn for their likeness to the benchmark's texts, with every document's score."""
+    found = resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
