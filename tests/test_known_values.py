@@ -143,3 +143,15 @@ def test_side_ivs_and_their_spread(spark):
             (20, 99.5, "C", 0.0, 1.0, 1.0)]      # nearer, but no usable IV
     r = side_atm_iv(chain(spark, legs)).collect()[0]
     assert close(r["call_iv_30d"], .21) and close(r["put_iv_30d"], .26) and close(r["iv_spread"], .05)
+
+
+def test_quotes_that_are_no_json_object_or_no_number(spark):
+    from voltide.functions.clean import quoted_spot
+
+    # Made-up payloads.
+    cases = {'{"A":{"regularMarketPrice":5}}': 5.0, ' {"A":{"regularMarketPrice":5e-1},"B":{"x":NaN}} ': 0.5, '{"A":{"regularMarketPrice":5}} trailing': None,
+             '{"A":{"regularMarketPrice":5}}]': None, '{"A":{"regularMarketPrice":5}},{"A":{}}': None, '{"A":{"regularMarketPrice":1e400}}': None,
+             '{"A":{"regularMarketPrice":-1e400}}': None, '{"A":{"regularMarketPrice":NaN}}': None, '{"A":{"regularMarketPrice":"5"}}': None,
+             '{"A":"not found"}': None, '{"B":{"regularMarketPrice":5}}': None, "[]": None, "": None}
+    rows = spark.createDataFrame([(q,) for q in cases], "q string")
+    assert {r.q: r.spot for r in rows.select("q", quoted_spot("q", F.lit("A")).alias("spot")).collect()} == cases

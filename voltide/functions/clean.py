@@ -57,10 +57,13 @@ def legacy_file_key(c: str | Column) -> Column:
 def quoted_spot(quote_json: str | Column, symbol: str | Column) -> Column:
     """regularMarketPrice under the symbol's own key of a quote payload, NULL when unusable.
 
-    The payload is read as a map from key to a typed JSON value.  Non-JSON text, absent keys or
-    fields, entries that are no object and prices that are no JSON number all give NULL.
+    The payload is read as a map from key to a typed JSON value.  Text that is not JSON or goes on after it,
+    absent keys or fields, entries that are no object and prices that are no finite JSON number all give NULL.
     """
-    entry = F.try_element_at(F.from_json(col_of(quote_json), "map<string,variant>"), col_of(symbol))
+    # Read as an array with one more object, so that whatever follows the payload changes the array or breaks it.
+    items = F.from_json(F.concat(F.lit("["), col_of(quote_json), F.lit(",{}]")), "array<map<string,variant>>")
+    entry = F.try_element_at(F.when(F.size(items) == 2, items[0]), col_of(symbol))
     price = F.try_variant_get(entry, "$.regularMarketPrice", "variant")
     number = F.schema_of_variant(price).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-    return nan_to_null(F.when(number, price.try_cast("double")))
+    value = price.try_cast("double")
+    return F.when(number & (F.abs(value) < float("inf")), value)  # NaN is above infinity

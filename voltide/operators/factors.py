@@ -19,7 +19,9 @@ size per day is bounded by the chain width, so no raw-row join or per-day task i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.operators.chain import chain_upsert, clean_nan
@@ -35,27 +37,70 @@ FACTOR_INPUT_COLUMNS = ["symbol", "snapshot_date", "ingest_seq", "spot_price", "
                         "option_type", "implied_volatility", "volume", "open_interest"]
 
 
+@dataclass(frozen=True)
+class Factor:
+    """A daily factor of the caller's own, worked out at the levels of the built-in ones.
+
+    Every level maps names to SQL aggregates over the level before, ``value`` is SQL over the day's:
+
+    * ``strike``, over the rows of a (day, dte, strike): dte, strike, option_type, iv, volume, open_interest,
+      seq (arrival), and all other columns of the chain by their names;
+    * ``chain``, over those strikes of all expiries together: each row of the level keeps the result;
+    * ``expiry``, over the strikes of a (day, dte), with the day's ``spot``;
+    * ``day``, over the expiries.
+
+    The built-in aggregates of each level, such as ``oi``, ``atm_iv`` or ``live_oi``, may be used as well.  A row
+    is live when its dte is above 0.  No level needs an exchange of its own.
+    """
+
+    name: str
+    value: str
+    strike: dict[str, str] = field(default_factory=dict)
+    chain: dict[str, str] = field(default_factory=dict)
+    expiry: dict[str, str] = field(default_factory=dict)
+    day: dict[str, str] = field(default_factory=dict)
+
+
+def _own(factors: tuple[Factor, ...], level: str) -> dict[str, Column]:
+    """The callers' aggregates of a level; two factors may share one, but not give one name to two."""
+    found: dict[str, str] = {}
+    for factor in factors:
+        for name, sql in getattr(factor, level).items():
+            if found.setdefault(name, sql) != sql:
+                raise ValueError(f"two factors give the name {name!r} to different aggregates")
+    return {name: F.expr(sql) for name, sql in found.items()}
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _distinct(level: DataFrame) -> DataFrame:
+    """Refuse a caller's aggregate that has the name of a built-in one."""
+    if repeated := sorted({c for c in level.columns if level.columns.count(c) > 1}):
+        raise ValueError(f"names of built-in aggregates: {repeated}")
+    return level
+
+
 def _rows(chain: DataFrame) -> DataFrame:
     """Project the columns the factors read; Catalyst prunes the scan to these."""
+    read = {*FACTOR_INPUT_COLUMNS} - {"strike", "option_type", "volume", "open_interest"}
     return chain.select(
         "symbol",
         F.col("snapshot_date").alias("date"),
         F.col("ingest_seq").alias("seq"),
         F.col("spot_price").alias("spot"),
         F.datediff("expiry", "snapshot_date").cast("int").alias("dte"),
-        "strike",
-        "option_type",
         F.col("implied_volatility").alias("iv"),
-        "volume",
-        "open_interest",
+        *[c for c in chain.columns if c not in read],
     )
 
 
-def strike_level(chain: DataFrame) -> DataFrame:
+def strike_level(chain: DataFrame, own: tuple[Factor, ...] = (), keep_unpriced: bool = False) -> DataFrame:
     """Per (symbol, date, dte, strike): arrival order, usable IV and size sums.
 
     ``chain`` must already have NaN as NULL.  The day's first spot is attached as ``spot``
-    from the per-strike minima; days whose first spot is missing are dropped.
+    from the per-strike minima; days whose first spot is missing are dropped unless ``keep_unpriced``.
     """
     usable = (F.col("iv") > 0) & F.col("strike").isNotNull()
     is_call = F.col("option_type") == "C"
@@ -73,16 +118,19 @@ def strike_level(chain: DataFrame) -> DataFrame:
         F.sum(F.when(is_put, F.col("volume"))).alias("put_vol"),
         F.sum(F.when(is_call, F.col("open_interest"))).alias("call_oi"),
         F.sum(F.when(is_put, F.col("open_interest"))).alias("put_oi"),
+        *_named(_own(own, "strike")),
     )
     day = Window.partitionBy(*DAY)
-    return (
-        level.withColumn("spot", F.min_by("first_spot", "first_seq").over(day))
-        .filter(F.col("spot").isNotNull())
-        .drop("first_spot")
-    )
+    priced = _distinct(level).withColumn("spot", F.min_by("first_spot", "first_seq").over(day)).drop("first_spot")
+    if not keep_unpriced:
+        priced = priced.filter(F.col("spot").isNotNull())
+    # The window before has gathered each day, so these need no exchange.
+    across = Window.partitionBy(*DAY, "strike")
+    totals = _named({name: column.over(across) for name, column in _own(own, "chain").items()})
+    return _distinct(priced.select("*", *totals)) if totals else priced
 
 
-def expiry_level(strikes: DataFrame) -> DataFrame:
+def expiry_level(strikes: DataFrame, own: tuple[Factor, ...] = ()) -> DataFrame:
     """Per (symbol, date, dte): the at-the-money strike and IV, and the size sums."""
     has_iv = F.col("iv_n") > 0
     nearest = F.min_by(
@@ -90,7 +138,8 @@ def expiry_level(strikes: DataFrame) -> DataFrame:
                                 (F.col("iv_sum") / F.col("iv_n")).alias("atm_iv"))),
         F.when(has_iv, F.struct(F.abs(F.col("strike") - F.col("spot")), F.col("iv_seq"))),
     )
-    return (
+    extra = _own(own, "expiry")
+    return _distinct(
         strikes.groupBy("symbol", "date", "dte", "spot")
         .agg(
             nearest.alias("_atm"),
@@ -101,20 +150,22 @@ def expiry_level(strikes: DataFrame) -> DataFrame:
             F.sum("put_vol").alias("put_vol"),
             F.sum("call_oi").alias("call_oi"),
             F.sum("put_oi").alias("put_oi"),
+            *_named(extra),
         )
-        .select("symbol", "date", "dte", "spot",
-                F.col("_atm.atm_strike").alias("atm_strike"), F.col("_atm.atm_iv").alias("atm_iv"),
-                "n", "vol", "oi", "call_vol", "put_vol", "call_oi", "put_oi")
+        .withColumns({"atm_strike": F.col("_atm.atm_strike"), "atm_iv": F.col("_atm.atm_iv")})
+        .select("symbol", "date", "dte", "spot", "atm_strike", "atm_iv",
+                "n", "vol", "oi", "call_vol", "put_vol", "call_oi", "put_oi", *extra)
     )
 
 
-def day_level(expiries: DataFrame, horizon: int = HORIZON_DAYS, near_days: int = NEAR_DAYS) -> DataFrame:
+def day_level(expiries: DataFrame, horizon: int = HORIZON_DAYS, near_days: int = NEAR_DAYS,
+              own: tuple[Factor, ...] = ()) -> DataFrame:
     """Per (symbol, date): tenor bracket, bracket IVs, ratio sums and live totals."""
     live = F.col("dte") > 0
     lo_side = live & (F.col("dte") <= horizon)
     hi_side = F.col("dte") > horizon
     near = live & (F.col("dte") <= near_days)
-    return expiries.groupBy("symbol", "date", "spot").agg(
+    return _distinct(expiries.groupBy("symbol", "date", "spot").agg(
         F.sum(F.when(live, F.col("n"))).alias("live_n"),
         F.max(F.when(lo_side, F.col("dte"))).alias("lo"),
         F.min(F.when(hi_side, F.col("dte"))).alias("hi"),
@@ -126,7 +177,8 @@ def day_level(expiries: DataFrame, horizon: int = HORIZON_DAYS, near_days: int =
         F.sum(F.when(near, F.col("put_oi"))).alias("near_put_oi"),
         F.sum(F.when(live, F.col("vol"))).alias("live_vol"),
         F.sum(F.when(live, F.col("oi"))).alias("live_oi"),
-    )
+        *_named(_own(own, "day")),
+    ))
 
 
 def _ratio(put_sum: str, call_sum: str):
@@ -134,9 +186,9 @@ def _ratio(put_sum: str, call_sum: str):
     return F.try_divide(F.coalesce(F.col(put_sum), F.lit(0.0)), F.col(call_sum))
 
 
-def factor_columns(days: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """The five factors from the per-day aggregates; all NULL when no row is live."""
-    any_live = F.coalesce(F.col("live_n"), F.lit(0)) > 0
+def factor_columns(days: DataFrame, horizon: int = HORIZON_DAYS, own: tuple[Factor, ...] = ()) -> DataFrame:
+    """The five factors from the per-day aggregates, all NULL when no row is live or no spot known; then the callers'."""
+    any_live = (F.coalesce(F.col("live_n"), F.lit(0)) > 0) & F.col("spot").isNotNull()
     weight = (F.lit(float(horizon)) - F.col("lo")) / (F.col("hi") - F.col("lo"))
     interpolated = F.col("atm_lo") + weight * (F.col("atm_hi") - F.col("atm_lo"))
     atm_iv_30d = F.coalesce(interpolated, F.col("atm_lo"), F.col("atm_hi"))
@@ -148,20 +200,25 @@ def factor_columns(days: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
         F.when(any_live, _ratio("near_put_oi", "near_call_oi")).alias("pcr_oi"),
         F.when(any_live, F.coalesce(F.col("live_oi"), F.lit(0.0))).alias("total_oi"),
         F.when(any_live, F.coalesce(F.col("live_vol"), F.lit(0.0))).alias("total_volume"),
+        *[F.expr(f.value).alias(f.name) for f in own],
     )
 
 
-def factors_from_chain(chain: DataFrame, horizon: int = HORIZON_DAYS,
-                       near_days: int = NEAR_DAYS) -> DataFrame:
-    """Five factors per symbol-day of a chain whose NaN are already NULL (no de-duplication)."""
-    days = day_level(expiry_level(strike_level(chain)), horizon, near_days)
-    return factor_columns(days, horizon).select(*FACTOR_COLUMNS)
+def factors_from_chain(chain: DataFrame, horizon: int = HORIZON_DAYS, near_days: int = NEAR_DAYS,
+                       own: tuple[Factor, ...] = (), keep_unpriced: bool = False) -> DataFrame:
+    """Five factors per symbol-day of a chain whose NaN are already NULL (no de-duplication), and the callers' own.
+
+    With ``keep_unpriced``, a day whose first row has no spot gives a row with five missing factors.
+    """
+    days = day_level(expiry_level(strike_level(chain, own, keep_unpriced), own), horizon, near_days, own)
+    return _distinct(factor_columns(days, horizon, own)).select(*FACTOR_COLUMNS, *[f.name for f in own])
 
 
-def derive_factors(raw_chain: DataFrame, horizon: int = HORIZON_DAYS,
-                   near_days: int = NEAR_DAYS) -> DataFrame:
-    """Daily factors of the clean chain: keep-last per contract, then the five factors."""
-    return factors_from_chain(chain_upsert(raw_chain, FACTOR_INPUT_COLUMNS), horizon, near_days)
+def derive_factors(raw_chain: DataFrame, horizon: int = HORIZON_DAYS, near_days: int = NEAR_DAYS,
+                   own: tuple[Factor, ...] = ()) -> DataFrame:
+    """Daily factors of the clean chain: keep-last per contract, then the five factors and the callers' own."""
+    columns = None if own else FACTOR_INPUT_COLUMNS  # callers may read any column
+    return factors_from_chain(chain_upsert(raw_chain, columns), horizon, near_days, own)
 
 
 def daily_factors_as_stored(raw_chain: DataFrame, horizon: int = HORIZON_DAYS,

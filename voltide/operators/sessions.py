@@ -126,12 +126,13 @@ def factor_spans(factors: DataFrame) -> DataFrame:
     return factors.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
 
 
-def calendar_align(factors: DataFrame, sessions: DataFrame, flag_gaps: bool = False) -> DataFrame:
+def calendar_align(factors: DataFrame, sessions: DataFrame, flag_gaps: bool = False,
+                   names: list[str] = FACTOR_NAMES) -> DataFrame:
     """One row per symbol and session of its own span; missing sessions get NULL factors.
 
     Never forward-filled.  Factor rows on non-session dates are dropped, but still bound the
     span; ``symbol`` is always filled.  With ``flag_gaps`` a boolean ``is_gap`` marks the
-    inserted sessions.  ``factors`` holds at most one row per (symbol, date).
+    inserted sessions.  ``factors`` holds at most one row per (symbol, date), and ``names`` are its factors.
 
     One pass, no self-join: each factor row expands to the days from its own date up to the
     day before the symbol's next factor date (a ``lead`` over the symbol's rows, whose number
@@ -139,7 +140,7 @@ def calendar_align(factors: DataFrame, sessions: DataFrame, flag_gaps: bool = Fa
     the broadcast session table), and only the row's own date carries its values.
     """
     by_symbol = Window.partitionBy("symbol").orderBy("date")
-    rows = factors.select(*FACTOR_COLUMNS).filter(F.col("date").isNotNull()) \
+    rows = factors.select("symbol", "date", *names).filter(F.col("date").isNotNull()) \
         .withColumn("_next", F.lead("date").over(by_symbol))
     last_day = F.coalesce(F.date_sub("_next", 1), F.col("date"))
     days = rows.withColumn(
@@ -149,7 +150,7 @@ def calendar_align(factors: DataFrame, sessions: DataFrame, flag_gaps: bool = Fa
     own = F.col("_day") == F.col("date")
     aligned = on_sessions.select(
         "symbol", F.col("_day").alias("date"),
-        *[F.when(own, F.col(c)).alias(c) for c in FACTOR_NAMES],
+        *[F.when(own, F.col(c)).alias(c) for c in names],
         *([(~own).alias("is_gap")] if flag_gaps else []),
     )
     return aligned
@@ -161,6 +162,17 @@ def normalize_factors(factor_rows: DataFrame, closures: DataFrame, flag_gaps: bo
     return calendar_align(deduped, trading_sessions(closures), flag_gaps)
 
 
+def switched_factors(old: DataFrame, new: DataFrame, closures: DataFrame) -> DataFrame:
+    """One aligned history from two factor tables; where both have a symbol's date, the new row is taken whole.
+
+    ``source`` is new or old, by the row taken, or gap for a session that neither has.
+    """
+    both = old.select(*FACTOR_COLUMNS, F.lit("old").alias("source")).unionByName(new.select(*FACTOR_COLUMNS, F.lit("new").alias("source")))
+    taken = both.groupBy("symbol", "date").agg(F.min_by(F.struct(*FACTOR_NAMES, "source"), "source").alias("_row")).select("symbol", "date", "_row.*")
+    aligned = calendar_align(checked_dates(taken, closures), trading_sessions(closures), names=[*FACTOR_NAMES, "source"])
+    return aligned.fillna("gap", ["source"])
+
+
 def gap_report(factor_rows: DataFrame, closures: DataFrame) -> DataFrame:
     """Sessions that alignment inserts as gaps in each symbol's loaded history."""
     return (

@@ -14,8 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.operators import analytics, chain, factors, features, impliedvol, ingest, reports, returns, sessions, surface
+from voltide.operators import (analytics, chain, factors, features, impliedvol, ingest, positioning, reports, returns,
+                               sessions, summaries, surface)
+from voltide.operators import quotes as prices
 from voltide.plans import dataset, export, pipeline
+from voltide.schemas import FACTOR_NAMES
 from voltide.session import stored, work_dir
 from voltide.sources import stage, tables
 from voltide.sources.featurefiles import write_files
@@ -448,3 +451,58 @@ def dataset_audit(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "dataset")
     export.export_dataset(normalized(spark, folder), root, "overlay", tables.manifest_lines(spark, folder))
     return dataset.dataset_audit(spark, root)
+
+
+# --- factors with callers' prices and callers' own factors ---------------------------------
+
+
+def factors_from_quotes(spark: SparkSession, folder: str, quotes: DataFrame | None = None) -> DataFrame:
+    """Daily factors of the merged history at each symbol's latest known quote; the priced chain is written.
+
+    ``quotes`` (symbol, quote_ts, price) may come from anywhere; by default they are those of the chain and the fetches.
+    """
+    if quotes is None:
+        quotes = prices.spot_quotes(tables.chain_snapshots(spark, folder), tables.fetch_attempts(spark, folder))
+    priced = prices.priced_chain(chain.chain_upsert(snapshot_collect(spark, folder)), quotes)
+    return prices.factors_at_quotes(stored(priced, "priced-chain"))
+
+
+def custom_factors(spark: SparkSession, folder: str,
+                   own: tuple[factors.Factor, ...] = positioning.POSITION_FACTORS) -> DataFrame:
+    """The five built-in factors and the caller's own, aligned to exchange sessions."""
+    derived = factors.derive_factors(tables.chain_snapshots(spark, folder), own=own)
+    return pipeline.align_to_sessions(derived, tables.exchange_closures(spark, folder), [*FACTOR_NAMES, *(f.name for f in own)])
+
+
+def factor_switch(spark: SparkSession, folder: str) -> DataFrame:
+    """One session-aligned history from loaded and recomputed factors, the recomputed ones first; written."""
+    joined = sessions.switched_factors(sessions.factor_dedup(tables.factor_rows(spark, folder)),
+                                       factors.derive_factors(tables.chain_snapshots(spark, folder)), tables.exchange_closures(spark, folder))
+    return stored(joined, "switched-factors")
+
+
+# --- positions and activity ------------------------------------------------------------------
+
+
+def pcr_volume_14d(spark: SparkSession, folder: str) -> DataFrame:
+    return positioning.put_call_ratio_over_days(clean_chain(spark, folder, factors.FACTOR_INPUT_COLUMNS))
+
+
+def unusual_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return positioning.unusual_volume(clean_chain(spark, folder, ["contract_symbol", "volume", "open_interest"]))
+
+
+def listed_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    return positioning.listed_contracts(clean_chain(spark, folder, ["contract_symbol"]),
+                                        sessions.trading_sessions(tables.exchange_closures(spark, folder)))
+
+
+def open_interest_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return positioning.open_interest_breakdown(
+        clean_chain(spark, folder, ["spot_price", "expiry", "strike", "option_type", "open_interest"]))
+
+
+def range_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts and volatility quantiles per month and over all dates, from one stored summary per symbol-day."""
+    daily = stored(summaries.daily_summaries(clean_chain(spark, folder, ["contract_symbol", "implied_volatility"])), "day-summaries")
+    return summaries.range_summaries(daily, summaries.monthly_ranges(daily))

@@ -36,7 +36,7 @@ from voltide.plans.store import (
     write_chain_history,
     write_factor_table,
 )
-from voltide.schemas import RAW_CHAIN, RAW_COLUMNS
+from voltide.schemas import FACTOR_NAMES, RAW_CHAIN, RAW_COLUMNS
 from voltide.session import files_under, path_exists
 from voltide.sources.collect import Fetch, collect_snapshot
 from voltide.sources.legacy import read_raw_files
@@ -161,9 +161,9 @@ def normalize_and_store(factor_rows: DataFrame, closures: DataFrame, aligned_pat
     return read_aligned_table(factor_rows.sparkSession, aligned_path)
 
 
-def align_to_sessions(factors: DataFrame, closures: DataFrame) -> DataFrame:
+def align_to_sessions(factors: DataFrame, closures: DataFrame, names: list[str] = FACTOR_NAMES) -> DataFrame:
     """Daily factors aligned to exchange sessions over each symbol's span."""
-    return calendar_align(checked_dates(factors, closures), trading_sessions(closures))
+    return calendar_align(checked_dates(factors, closures), trading_sessions(closures), names=names)
 
 
 def backfill_days(history: DataFrame, factors_path: str, days: list[dt.date]) -> DataFrame:
