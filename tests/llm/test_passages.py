@@ -76,10 +76,35 @@ def test_best_chain_is_best_of_all():
             return len(c) * passages.SEED - passages.GAP_COST * (xs[c[-1]] - xs[c[0]] + ys[c[-1]] - ys[c[0]])
 
         rising = [c for n in range(1, 9) for c in combinations(range(8), n) if all(ys[a] < ys[b] for a, b in zip(c, c[1:]))]
-        found = passages.chains(xs, ys)
+        found = passages.chains(xs, ys, [passages.SEED] * 8)
         assert sorted(i for c in found for i in c) == list(range(8))
         assert abs(score(found[0]) - max(map(score, rising))) < 1e-9
 
 
 def test_no_documents(spark):
     assert passages.repeated_passages(documents(spark, ODD).limit(0)).count() == 0
+
+
+def test_repetitive_texts_give_one_passage(spark):
+    rows = [(10, "same " * 16_000), (11, "same " * 16_000), (12, "0 0 1 " * 3_000), (13, "x y z " + "0 0 1 " * 2_000)]
+    found = {(r.doc_id, r.other_doc_id, r.start, r.end, r.equal) for r in passages.repeated_passages(documents(spark, rows)).collect()}
+    assert found == {(11, 10, 0, 16_000, 1.0), (13, 12, 3, 6_003, 1.0)}
+
+
+def test_passages_whose_short_runs_all_stand_in_earlier_documents(spark):
+    rng = random.Random(11)
+    pairs, pieces = [], []
+    for i in range(160):
+        part = prose(rng, 60, 5000).split()
+        changed = [f"v{rng.randrange(5000)}" if rng.random() < (0.05, 0.1, 0.15, 0.2)[i % 4] else w for w in part]
+        if sum(map(str.__eq__, part, changed)) >= 49:  # above the bound even if a word at an edge is lost
+            pairs.append((part, changed))
+            pieces += [" ".join(p[j:j + 5]) for p in (part, changed) for j in range(56)]
+    rng.shuffle(pieces)
+    rows = [(1000 + i, " ".join(pieces[i::200])) for i in range(200)]
+    for i, both in enumerate(pairs):
+        rows += [(2000 + 2 * i + j, " ".join([prose(rng, 40, 5000), *p, prose(rng, 40, 5000)])) for j, p in enumerate(both)]
+    found = {(r.doc_id, r.other_doc_id) for r in passages.repeated_passages(documents(spark, rows)).collect()}
+    caught = [(2001 + 2 * i, 2000 + 2 * i) in found for i in range(len(pairs))]
+    print(len(pairs), sum(caught))
+    assert sum(caught) >= 0.9 * len(pairs)

@@ -1,17 +1,21 @@
 """Passages that documents share, also with small changes, by collinear chaining of seeds.
 
-Seeds are runs of ``SEED`` and twice as many words, of which those with small hashes are kept, whatever
-stands around them: so texts with many changed words still share some.  Of long runs, the one with the
-smallest hash in each stretch is kept, so every passage without changes has one.  Each seed is matched with the
-document of the smallest id that has it, not with all, so a passage with many copies gives as many
-matches as copies.  Long runs are seeds too: the first document of a short run may hold no more than that,
-while the first one of a long run holds most of a passage.  Matches of two documents are chained in order: a chain gains by each seed and pays
-for gaps, and a Fenwick tree finds the best chain to extend.  Chains are then aligned word by word and
+Seeds are runs of four words.  A fourth of all runs are seeds, whatever stands around them, so texts with many
+changed words still share some; where a stretch has none, its run with the smallest hash is one.  A seed is matched with
+one document, however many have it: among earlier ones, those that agree for most words after the seed, and the first of these.
+So a passage with many copies gives as many matches as copies, and documents that share only the short run don't hide the one
+with the whole passage.  Matches of two documents are merged along diagonals and chained in order: a chain gains by the words of
+each and pays for gaps, and a Fenwick tree finds the best chain to extend.  Chains are then aligned word by word and
 divided where too few words agree, so each passage between two documents is found by itself.
+
+Looking up seeds takes one exchange of packed arrays.  Documents are dealt into blocks.  Each block sends
+its distinct seeds with their first places, in one sorted array per range of hashes; the task of a range compares all
+blocks' seeds and answers each block in the order it asked.  So a seed that very many documents hold counts once per block.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -19,46 +23,54 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltide.llm.text import text_bytes, words
 from voltide.session import stored
 
-#: Words of the shortest seeds; a power of two.
-SEED = 4
+#: Words of a seed, and how many words from its first one on are compared when several documents have it.
+SEED, AROUND = 4, (6, 8, 12, 24)
 #: Price of each word between two seeds, in words gained, for either text.
 GAP_COST = 0.05
+#: Matches on one diagonal with at most so many words between their starts are one.
+_NEAR = 12
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Words left out of either text between two runs of equal words, the fewest first.
 _EDITS = sorted(((d, e) for d in range(9) for e in range(9) if d or e), key=lambda v: (max(v), abs(v[0] - v[1])))
 
 
-def _smallest(runs: np.ndarray, width: int) -> np.ndarray:
-    """The places of the smallest hash in each window."""
-    width = min(width, len(runs))
-    return np.unique(np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1))
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of runs, each made of two shorter ones."""
+    mixed = (left ^ (left >> np.uint64(31))) * _FACTOR
+    return (mixed ^ (mixed >> np.uint64(29))) * _FACTOR + right
 
 
-def seeds(text: bytes, shortest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the text's seeds and the places of their first words."""
+def seeds(text: bytes, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the text's seeds, 16 bits for each longer run from the same word on, and the places of the first words."""
     found = words(text)
-    runs = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
-    long, length, kept, places = 1 << ((3 * shortest // 4).bit_length() - 1), 1, [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    while length < max(long, 2 * SEED) and len(runs) > length:
-        runs = (runs ^ (runs >> np.uint64(31))) * _FACTOR
-        runs = (runs[:-length] ^ (runs[:-length] >> np.uint64(29))) * _FACTOR + runs[length:]
-        length *= 2
-        if length in (SEED, 2 * SEED):
-            places.append(np.flatnonzero(runs < np.uint64(2 ** 64 // length)))
-            kept.append(runs[places[-1]])
-        if length == long:
-            places.append(_smallest(runs, shortest - long + 1))
-            kept.append(runs[places[-1]])
-    return np.concatenate(kept).view(np.int64), np.concatenate(places).astype(np.int32)
-
-
-def chains(xs: list[int], ys: list[int]) -> list[list[int]]:
+    count = len(found) - SEED + 1
+    if count < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    runs = {1: np.zeros(len(found) + 2 * AROUND[-1], np.uint64)}
+    runs[1][:len(found)] = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
+    for n, m in ((1, 1), (2, 2), (4, 2), (4, 4), (8, 4), (12, 12)):
+        right = runs[m][n:]
+        runs[n + m] = _joined(runs[n][:len(right)], right)
+    short = runs[SEED][:count]
+    kept = short >> np.uint64(62) == 0
+    width = min(max(shortest - SEED, 2) // 2, count)
+    windows = np.lib.stride_tricks.sliding_window_view(short, width)
+    empty = np.flatnonzero(~np.lib.stride_tricks.sliding_window_view(kept, width).any(1))
+    kept[empty + windows[empty].argmin(1)] = True
+    places = np.flatnonzero(kept)
+    after = np.zeros(len(places), np.uint64)
+    for n in AROUND:
+        after = after << np.uint64(16) | runs[n][places] >> np.uint64(48)
+    return _joined(short[places], short[places]) & ~np.uint64(0xFFFF), after, places.astype(np.int32)
+
+
+def chains(xs: list[int], ys: list[int], gains: list[int]) -> list[list[int]]:
     """The best chains of matches (x, y), each a list of their indexes; ``xs`` must ascend, and ``ys`` descend where it stays.
 
     Both places ascend along a chain.  Every match is in one chain, the best first.
@@ -74,9 +86,9 @@ def chains(xs: list[int], ys: list[int]) -> list[list[int]]:
             if best[r] - paid > top:
                 top, last = best[r] - paid, owner[r]
             r &= r - 1
-        scores.append(SEED + top)
+        scores.append(gains[i] + top)
         before.append(last)
-        value, r = SEED + top + paid, ranks[y]
+        value, r = gains[i] + top + paid, ranks[y]
         while r < size:
             if value > best[r]:
                 best[r], owner[r] = value, i
@@ -160,33 +172,141 @@ def parts(runs: list[tuple[int, int, int]], shortest: int, least_equal: float) -
     return out
 
 
-def _chained(key_type: pa.DataType):
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Chains of each pair of documents; rows arrive sorted, and a pair may continue in the next batch."""
-        def close() -> None:
-            for found in chains(xs, ys):
-                x, y = [xs[i] for i in found], [ys[i] for i in found]
-                out.append((*pair, x, y))
-
-        pair, xs, ys, out = None, [], [], []
-        names, kinds = ["key", "other", "xs", "ys"], [key_type, key_type, pa.list_(pa.int32()), pa.list_(pa.int32())]
-        for batch in batches:
-            for key, other, x, y in zip(*(c.to_pylist() for c in batch.columns)):
-                if (key, other) != pair:
-                    if xs:
-                        close()
-                    pair, xs, ys = (key, other), [], []
-                if not xs or (x, y) != (xs[-1], ys[-1]):  # long and short seeds may begin at the same place
-                    xs.append(x)
-                    ys.append(y)
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
-                out = []
-        if xs:
-            close()
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
-    return chain
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte: all first bytes, then all second ones, so that small numbers compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+
+
+def _unpack(data: bytes, kind) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
+
+
+def _begins(*columns: np.ndarray) -> np.ndarray:
+    """Where a new group of equal rows begins in sorted columns."""
+    changed = np.zeros(max(len(columns[0]) - 1, 0), bool)
+    for c in columns:
+        changed |= c[1:] != c[:-1]
+    return np.append(True, changed)[:len(columns[0])]
+
+
+class Block:
+    """All seeds of a block of documents, sorted, and which of them is the first of its kind."""
+
+    def __init__(self, table: pa.Table, shortest: int):
+        keys = table.column("key").to_numpy()
+        found = [seeds(t.as_py(), shortest) for t in table.column("text")]
+        self.row = np.repeat(np.arange(len(found)), [len(s) for s, *_ in found])
+        seed, after, place = (np.concatenate(c) for c in zip(*found))
+        order = np.lexsort((place, keys[self.row], after, seed))
+        self.row, self.seed, self.after, self.place = self.row[order], seed[order], after[order], place[order]
+        self.key = keys[self.row]
+        self.first = np.flatnonzero(_begins(self.seed, self.after))
+
+
+def _requests(slots: int, shortest: int):
+    def ask(table: pa.Table) -> pa.Table:
+        block = Block(table, shortest)
+        columns = [c[block.first] for c in (block.seed, block.after, block.key, block.place)]
+        edges = np.array([i * 2 ** 64 // slots for i in range(1, slots)], np.uint64)
+        at = [0, *np.searchsorted(columns[0], edges), len(columns[0])]
+        rows = [(i, *(_pack(c) for c in (np.diff(columns[0][a:b], prepend=np.uint64(0)), *(c[a:b] for c in columns[1:]))))
+                for i, (a, b) in enumerate(zip(at, at[1:])) if b > a]
+        slot, *packed = zip(*rows) if rows else [()] * 5
+        return pa.table({"slot": pa.array(slot, pa.int32()), "block": pa.array([table.column("block")[0].as_py()] * len(rows), pa.int32()),
+                         **{n: pa.array(c, pa.binary()) for n, c in zip(("seeds", "after", "keys", "places"), packed)}})
+    return ask
+
+
+def _answers(table: pa.Table) -> pa.Table:
+    """For each seed asked for: the first document that has it with all words around it, and for that one itself an earlier one.
+
+    Keys and places are given as differences from those asked with, so that they are 0 for seeds that nobody else has.
+    """
+    lengths = [len(k.as_py()) // 8 for k in table.column("keys")]
+    seed = np.concatenate([np.cumsum(_unpack(k.as_py(), np.uint64), dtype=np.uint64) for k in table.column("seeds")])
+    after, key, place = (np.concatenate([_unpack(k.as_py(), kind) for k in table.column(name)])
+                         for name, kind in (("after", np.uint64), ("keys", np.int64), ("places", np.int32)))
+    by_key = np.lexsort((place, key))
+    rank = np.empty(len(key), np.int64)
+    rank[by_key] = np.arange(len(key))
+    order = np.lexsort((after, seed))
+    seed, after, rank = seed[order], after[order], rank[order]
+
+    def least(bits: int) -> np.ndarray:
+        """The place in ``by_key`` of the first entry that agrees in the seed and the first ``bits`` of what follows."""
+        starts = _begins(seed, after >> np.uint64(64 - bits)) if bits else _begins(seed)
+        return np.minimum.reduceat(rank, np.flatnonzero(starts))[np.cumsum(starts) - 1]
+
+    first = least(64)
+    earlier, agreeing = np.full(len(first), -1), np.zeros(len(first), np.uint8)
+    for level in range(len(AROUND) - 1, -1, -1):
+        found = least(16 * level)
+        better = (earlier < 0) & (key[by_key[found]] < key[by_key[first]])
+        earlier[better], agreeing[better] = found[better], level + 1
+    starts = _begins(seed)
+    holders = np.minimum(np.diff(np.append(np.flatnonzero(starts), len(seed))), 255).astype(np.uint8)[np.cumsum(starts) - 1]
+    back = np.empty(len(order), np.int64)
+    back[order] = np.arange(len(order))
+    first, earlier, agreeing, holders = by_key[first[back]], earlier[back], agreeing[back], holders[back]
+    second = np.where(earlier < 0, np.arange(len(back)), by_key[earlier])
+    columns = {"first_key": key[first] - key, "first_place": place[first] - place, "second_key": key[second] - key,
+               "second_place": place[second] - place, "agreeing": agreeing, "holders": holders}
+    ends = np.cumsum(lengths)
+    return pa.table({"slot": table.column("slot"), "block": table.column("block"),
+                     **{name: pa.array([_pack(c[e - n:e]) for n, e in zip(lengths, ends)], pa.binary()) for name, c in columns.items()}})
+
+
+_ANSWER = {"first_key": np.int64, "first_place": np.int32, "second_key": np.int64, "second_place": np.int32, "agreeing": np.uint8, "holders": np.uint8}
+
+
+def _linked(key_type: pa.DataType, shortest: int):
+    def link(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        """Chains of each document of the block with the others that its seeds lead to, and the words around them."""
+        schema = pa.schema([("key", key_type), ("other", key_type), ("from", pa.int32()), ("words", pa.binary()),
+                            ("xs", pa.list_(pa.list_(pa.int32()))), ("ys", pa.list_(pa.list_(pa.int32())))])
+        out = []
+        if docs.num_rows and answers.num_rows:
+            block, answers = Block(docs, shortest), answers.sort_by("slot")
+            entry = np.cumsum(_begins(block.seed, block.after)) - 1
+            found = {n: np.concatenate([_unpack(a.as_py(), kind) for a in answers.column(n)])[entry] for n, kind in _ANSWER.items()}
+            asked_key, asked_place = (c[block.first][entry] for c in (block.key, block.place))
+            others = [(asked_key + found[f"{n}_key"], asked_place + found[f"{n}_place"]) for n in ("first", "second")]
+            whole = others[0][0] < block.key
+            other, y = (np.where(whole, a, b) for a, b in zip(*others))
+            level = np.where(whole, len(AROUND), found["agreeing"])
+            use = np.flatnonzero(other < block.key)
+            use = use[np.lexsort((-y[use], block.place[use], other[use], block.row[use]))]
+            row, other, x, y = block.row[use], other[use], block.place[use], y[use]
+            pair = np.cumsum(_begins(row, other)) - 1
+            # One short run that many documents have is no sign of a passage.
+            sign = np.bincount(pair) > 1
+            sign[pair[(level[use] > 2) | (found["holders"][use] <= 2)]] = True
+            bounds = np.flatnonzero(_begins(row, other))
+            last, split = -1, []
+            for p in np.flatnonzero(sign):
+                a, b = bounds[p], bounds[p + 1] if p + 1 < len(bounds) else len(row)
+                if row[a] != last:
+                    last, split = row[a], words(docs.column("text")[int(row[a])].as_py())
+                xs, ys, gains = _merged(x[a:b], y[a:b])
+                start = max(int(x[a]) - 2 * shortest, 0)
+                around = b" ".join(split[start:int(x[b - 1]) + SEED + 2 * shortest])
+                linked = chains(xs, ys, gains)
+                out.append((block.key[use[a]], other[a], start, around, [[xs[i] for i in c] for c in linked], [[ys[i] for i in c] for c in linked]))
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 6, schema.types)], schema=schema)
+    return link
+
+
+def _merged(x: np.ndarray, y: np.ndarray) -> tuple[list[int], list[int], list[int]]:
+    """Matches with those that follow closely on the same diagonal: their first places and the words they span."""
+    order = np.lexsort((x, x - y))
+    x, y = x[order], y[order]
+    starts = _begins(x - y) | np.append(True, np.diff(x) > _NEAR)
+    at = np.flatnonzero(starts)
+    ends = np.append(at[1:], len(x)) - 1
+    gains = x[ends] - x[at] + SEED
+    order = np.lexsort((-y[at], x[at]))
+    return x[at][order].tolist(), y[at][order].tolist(), gains[order].tolist()
 
 
 @contextmanager
@@ -201,65 +321,59 @@ def _batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def passages_of(left: list[bytes], at: int, right: list[bytes], xs: list[list[int]], ys: list[list[int]], shortest: int,
+                least_equal: float) -> list[tuple[int, int, int, int, float]]:
+    """The passages that the chains of two documents lead to, the best chain first.
+
+    A chain that begins within a passage found before is left out, so repetitive texts take no longer than others.
+    """
+    found, covered = [], np.zeros(len(left) + 1, bool)
+    for x, y in zip(xs, ys):
+        if not covered[x[0] - at]:
+            for start, end, *rest in parts(align(left, right, [i - at for i in x], y), shortest, least_equal):
+                covered[start:end] = True
+                found.append((start + at, end + at, *rest))
+    return found
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", shortest: int = 50,
-                      least_equal: float = 0.8) -> DataFrame:
+                      least_equal: float = 0.8, block_mb: int | None = None) -> DataFrame:
     """Passages of at least ``shortest`` words that a document shares with one of smaller id.
 
     Returns (key, start, end, other_<key>, other_start, other_end, equal): places count words from 0, and
-    ``equal`` is the share of words that agree, at least ``least_equal``.  Of all documents with a passage the
-    one with the smallest id is the other one.  Rows with a NULL key are left out, and of rows that repeat
-    a key, one text counts.
+    ``equal`` is the share of words that agree, at least ``least_equal``.  Passages that lie within another one of the document are left
+    out; of equal ones, that with the smallest other id stays.  The key must be an integer.  Rows with a NULL key are left out, and
+    rows that repeat a key count as texts of their own, which aren't compared with each other.
+
+    A task holds one block of about ``block_mb`` MB of text, by default 16 or more: the exchange has a row for each pair of blocks, so blocks
+    grow with the root of the input's size.
     """
     kind, key_type = docs.schema[key].dataType.simpleString(), docs.select(key).limit(0).toArrow().schema.field(0).type
     docs = docs.select(F.col(key).alias("key"), text_bytes(text).alias("text")).filter("key is not null")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [seeds(t.as_py(), shortest) for t in batch.column(1)]
-            owner = np.repeat(np.arange(len(found)), [len(s) for s, _ in found])
-            if len(owner):
-                first = [np.isin(np.arange(len(s)), np.unique(s, return_index=True)[1]) for s, _ in found]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([s for s, _ in found])), batch.column(0).take(pa.array(owner)),
-                                                  pa.array(np.concatenate([p for _, p in found])), pa.array(np.concatenate(first))],
-                                                 ["seed", "key", "place", "first"])
-
-    cuts = stored(docs.mapInArrow(cut, f"seed long, key {kind}, place int, first boolean"), "seeds")
-    # Stored, so that the join reads both sides from plain exchanges, whose hot seeds Spark can split.
-    shared = stored(cuts.groupBy("seed").agg(F.min("key").alias("other"), F.max("key").alias("last"),
-                                             F.expr("min_by(place, key) filter (where first)").alias("y"))
-                    .filter("other < last").select("seed", "other", "y"), "shared-seeds")
-    matches = cuts.select("seed", "key", F.col("place").alias("x")).join(shared, "seed").filter("key <> other").select("key", "other", "x", "y")
-    found = stored(matches.repartition("key", "other").sortWithinPartitions("key", "other", "x", F.desc("y"))
-                   .mapInArrow(_chained(key_type), f"key {kind}, other {kind}, xs array<int>, ys array<int>"), "chains")
-    margin = 2 * shortest
-
-    def around(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
-        """The words around each chain and the place of the first; rows of one text follow each other."""
-        last, split = None, []
-        for t, a, b in zip(texts, starts, ends):
-            if t != last:
-                last, split = t, words(t)
-            yield max(a - margin, 0), split[max(a - margin, 0):b + SEED + margin]
-
-    @F.pandas_udf("struct<from:int,words:binary>")
-    def passage(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(at, b" ".join(found)) for at, found in around(texts, starts, ends)], columns=["from", "words"])
+    size = docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    blocks = max(8, math.ceil(size / ((block_mb or max(16, math.isqrt(size >> 20) // 16)) << 20)))
+    rows = docs.withColumn("key", F.col("key").cast("long")).withColumn("block", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("int"))
+    answers = (rows.groupBy("block").applyInArrow(_requests(blocks, shortest), "slot int, block int, seeds binary, after binary, keys binary, places binary")
+               .groupBy("slot").applyInArrow(_answers, "slot int, block int, " + ", ".join(f"{n} binary" for n in _ANSWER)))
+    linked = stored(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _linked(pa.int64(), shortest), "key long, other long, from int, words binary, xs array<array<int>>, ys array<array<int>>"), "linked")
 
     @F.pandas_udf("array<struct<start:int,end:int,other_start:int,other_end:int,equal:double>>")
-    def aligned(a: pd.DataFrame, texts: pd.Series, xs: pd.Series, ys: pd.Series) -> pd.Series:
-        rows = []
-        for at, left, (to, right), x, y in zip(a["from"], a["words"], around(texts, ys.str[0], ys.str[-1]), xs, ys):
-            runs = align(left.split(), right, [i - at for i in x], [i - to for i in y])
-            rows.append([dict(zip(("start", "end", "other_start", "other_end", "equal"), (s + at, e + at, t + to, f + to, equal)))
-                         for s, e, t, f, equal in parts(runs, shortest, least_equal)])
+    def aligned(left: pd.Series, at: pd.Series, texts: pd.Series, xs: pd.Series, ys: pd.Series) -> pd.Series:
+        rows, last, split = [], None, []
+        for a, start, t, x, y in zip(left, at, texts, xs, ys):
+            if t is not last and t != last:
+                last, split = t, words(t)
+            rows.append([dict(zip(("start", "end", "other_start", "other_end", "equal"), p))
+                         for p in passages_of(a.split(), start, split, x, y, shortest, least_equal)])
         return pd.Series(rows, dtype=object)
 
-    left = docs.join(found, "key").select("key", "other", "xs", "ys", passage("text", F.element_at("xs", 1), F.element_at("xs", -1)).alias("a"))
-    both = docs.withColumnRenamed("key", "other").join(left, "other").select("key", "other", F.explode(aligned("a", "text", "xs", "ys")).alias("p"))
+    both = rows.select(F.col("key").alias("other"), "text").join(linked, "other") \
+        .select("key", "other", F.explode(aligned("words", "from", "text", "xs", "ys")).alias("p"))
     with _batches_of(docs.sparkSession, 500):  # each row holds a whole text
         both = stored(both, "passages")
-    # Later documents, or other chains of the same two, may lead to the same passage or a part of it.
-    known = """filter(found, p -> not exists(found, q -> q.start <= p.start and q.end >= p.end and
-        struct(q.other, q.start, -q.end, q.other_start) < struct(p.other, p.start, -p.end, p.other_start)))"""
-    return (both.groupBy("key").agg(F.collect_set(F.struct("p.start", "p.end", "other", "p.other_start", "p.other_end", "p.equal")).alias("found"))
-            .select("key", F.inline(F.expr(known))).select(F.col("key").alias(key), "start", "end", F.col("other").alias(f"other_{key}"), "other_start", "other_end", "equal"))
+    # A passage lies within another one if one that begins no later ends no sooner.
+    before = Window.partitionBy("key").orderBy("start", F.desc("end"), "other", "other_start", "other_end").rowsBetween(Window.unboundedPreceding, -1)
+    return (both.select("key", "p.start", "p.end", "other", "p.other_start", "p.other_end", "p.equal")
+            .withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0))).filter("end > reached")
+            .select(F.col("key").cast(kind).alias(key), "start", "end", F.col("other").cast(kind).alias(f"other_{key}"), "other_start", "other_end", "equal"))
