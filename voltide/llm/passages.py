@@ -30,7 +30,9 @@ from voltide.llm.text import text_bytes, words
 from voltide.session import stored
 
 #: Words of a seed, and how many words from its first one on are compared when several documents have it.
-SEED, AROUND = 4, (6, 8, 12, 24)
+SEED, AROUND = 4, (6, 8, 16, 32)
+#: Words that the matches of a chain reach over at least, if it is to be aligned.
+LEAST_GAIN = 8
 #: Price of each word between two seeds, in words gained, for either text.
 GAP_COST = 0.05
 #: Matches on one diagonal with at most so many words between their starts are one.
@@ -54,12 +56,12 @@ def seeds(text: bytes, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int32)
     runs = {1: np.zeros(len(found) + 2 * AROUND[-1], np.uint64)}
     runs[1][:len(found)] = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
-    for n, m in ((1, 1), (2, 2), (4, 2), (4, 4), (8, 4), (12, 12)):
+    for n, m in ((1, 1), (2, 2), (4, 2), (4, 4), (8, 8), (16, 16)):
         right = runs[m][n:]
         runs[n + m] = _joined(runs[n][:len(right)], right)
     short = runs[SEED][:count]
     kept = short >> np.uint64(62) == 0
-    width = min(max(shortest - SEED, 2) // 2, count)
+    width = min(max(shortest - AROUND[-1], 0) + 1, count)  # so a passage without changes has one that sees its longest run
     windows = np.lib.stride_tricks.sliding_window_view(short, width)
     empty = np.flatnonzero(~np.lib.stride_tricks.sliding_window_view(kept, width).any(1))
     kept[empty + windows[empty].argmin(1)] = True
@@ -243,27 +245,25 @@ def _answers(table: pa.Table) -> pa.Table:
     for level in range(len(AROUND) - 1, -1, -1):
         found = least(16 * level)
         better = (earlier < 0) & (key[by_key[found]] < key[by_key[first]])
-        earlier[better], agreeing[better] = found[better], level + 1
-    starts = _begins(seed)
-    holders = np.minimum(np.diff(np.append(np.flatnonzero(starts), len(seed))), 255).astype(np.uint8)[np.cumsum(starts) - 1]
+        earlier[better], agreeing[better] = found[better], level
     back = np.empty(len(order), np.int64)
     back[order] = np.arange(len(order))
-    first, earlier, agreeing, holders = by_key[first[back]], earlier[back], agreeing[back], holders[back]
+    first, earlier, agreeing = by_key[first[back]], earlier[back], agreeing[back]
     second = np.where(earlier < 0, np.arange(len(back)), by_key[earlier])
     columns = {"first_key": key[first] - key, "first_place": place[first] - place, "second_key": key[second] - key,
-               "second_place": place[second] - place, "agreeing": agreeing, "holders": holders}
+               "second_place": place[second] - place, "agreeing": agreeing}
     ends = np.cumsum(lengths)
     return pa.table({"slot": table.column("slot"), "block": table.column("block"),
                      **{name: pa.array([_pack(c[e - n:e]) for n, e in zip(lengths, ends)], pa.binary()) for name, c in columns.items()}})
 
 
-_ANSWER = {"first_key": np.int64, "first_place": np.int32, "second_key": np.int64, "second_place": np.int32, "agreeing": np.uint8, "holders": np.uint8}
+_ANSWER = {"first_key": np.int64, "first_place": np.int32, "second_key": np.int64, "second_place": np.int32, "agreeing": np.uint8}
 
 
-def _linked(key_type: pa.DataType, shortest: int):
+def _linked(shortest: int):
     def link(docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Chains of each document of the block with the others that its seeds lead to, and the words around them."""
-        schema = pa.schema([("key", key_type), ("other", key_type), ("from", pa.int32()), ("words", pa.binary()),
+        schema = pa.schema([("key", pa.int64()), ("other", pa.int64()), ("from", pa.int32()), ("words", pa.binary()),
                             ("xs", pa.list_(pa.list_(pa.int32()))), ("ys", pa.list_(pa.list_(pa.int32())))])
         out = []
         if docs.num_rows and answers.num_rows:
@@ -279,34 +279,36 @@ def _linked(key_type: pa.DataType, shortest: int):
             use = use[np.lexsort((-y[use], block.place[use], other[use], block.row[use]))]
             row, other, x, y = block.row[use], other[use], block.place[use], y[use]
             pair = np.cumsum(_begins(row, other)) - 1
-            # One short run that many documents have is no sign of a passage.
+            reach = np.array((SEED, *AROUND))[level[use]]
+            # A short run is no sign of a passage; a long one, or several in a chain, may be.
             sign = np.bincount(pair) > 1
-            sign[pair[(level[use] > 2) | (found["holders"][use] <= 2)]] = True
-            bounds = np.flatnonzero(_begins(row, other))
+            sign[pair[reach >= LEAST_GAIN]] = True
+            bounds = np.append(np.flatnonzero(_begins(row, other)), len(row))
             last, split = -1, []
             for p in np.flatnonzero(sign):
-                a, b = bounds[p], bounds[p + 1] if p + 1 < len(bounds) else len(row)
+                a, b = bounds[p], bounds[p + 1]
+                xs, ys, gains = _merged(x[a:b], y[a:b], reach[a:b])
+                linked = [c for c in chains(xs, ys, gains) if sum(gains[i] for i in c) >= LEAST_GAIN]
+                if not linked:
+                    continue
                 if row[a] != last:
                     last, split = row[a], words(docs.column("text")[int(row[a])].as_py())
-                xs, ys, gains = _merged(x[a:b], y[a:b])
-                start = max(int(x[a]) - 2 * shortest, 0)
-                around = b" ".join(split[start:int(x[b - 1]) + SEED + 2 * shortest])
-                linked = chains(xs, ys, gains)
-                out.append((block.key[use[a]], other[a], start, around, [[xs[i] for i in c] for c in linked], [[ys[i] for i in c] for c in linked]))
+                start = max(min(xs[c[0]] for c in linked) - 2 * shortest, 0)
+                end = max(xs[c[-1]] + gains[c[-1]] for c in linked) + 2 * shortest
+                out.append((block.key[use[a]], other[a], start, b" ".join(split[start:end]),
+                            [[xs[i] for i in c] for c in linked], [[ys[i] for i in c] for c in linked]))
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 6, schema.types)], schema=schema)
     return link
 
 
-def _merged(x: np.ndarray, y: np.ndarray) -> tuple[list[int], list[int], list[int]]:
-    """Matches with those that follow closely on the same diagonal: their first places and the words they span."""
+def _merged(x: np.ndarray, y: np.ndarray, reach: np.ndarray) -> tuple[list[int], list[int], list[int]]:
+    """Matches with those that follow closely on the same diagonal: their first places and the words they reach over."""
     order = np.lexsort((x, x - y))
-    x, y = x[order], y[order]
-    starts = _begins(x - y) | np.append(True, np.diff(x) > _NEAR)
-    at = np.flatnonzero(starts)
-    ends = np.append(at[1:], len(x)) - 1
-    gains = x[ends] - x[at] + SEED
+    x, y, ends = x[order], y[order], (x + reach)[order]
+    at = np.flatnonzero(_begins(x - y) | np.append(True, np.diff(x) > _NEAR))
+    gains = np.maximum.reduceat(ends, at) - x[at]
     order = np.lexsort((-y[at], x[at]))
-    return x[at][order].tolist(), y[at][order].tolist(), gains[order].tolist()
+    return tuple(c[order].tolist() for c in (x[at], y[at], gains))
 
 
 @contextmanager
@@ -348,7 +350,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     A task holds one block of about ``block_mb`` MB of text, by default 16 or more: the exchange has a row for each pair of blocks, so blocks
     grow with the root of the input's size.
     """
-    kind, key_type = docs.schema[key].dataType.simpleString(), docs.select(key).limit(0).toArrow().schema.field(0).type
+    kind = docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("key"), text_bytes(text).alias("text")).filter("key is not null")
     size = docs.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = max(8, math.ceil(size / ((block_mb or max(16, math.isqrt(size >> 20) // 16)) << 20)))
@@ -356,7 +358,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     answers = (rows.groupBy("block").applyInArrow(_requests(blocks, shortest), "slot int, block int, seeds binary, after binary, keys binary, places binary")
                .groupBy("slot").applyInArrow(_answers, "slot int, block int, " + ", ".join(f"{n} binary" for n in _ANSWER)))
     linked = stored(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _linked(pa.int64(), shortest), "key long, other long, from int, words binary, xs array<array<int>>, ys array<array<int>>"), "linked")
+        _linked(shortest), "key long, other long, from int, words binary, xs array<array<int>>, ys array<array<int>>"), "linked")
 
     @F.pandas_udf("array<struct<start:int,end:int,other_start:int,other_end:int,equal:double>>")
     def aligned(left: pd.Series, at: pd.Series, texts: pd.Series, xs: pd.Series, ys: pd.Series) -> pd.Series:
@@ -368,7 +370,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          for p in passages_of(a.split(), start, split, x, y, shortest, least_equal)])
         return pd.Series(rows, dtype=object)
 
-    both = rows.select(F.col("key").alias("other"), "text").join(linked, "other") \
+    # Few documents are the first with a passage.  Their ids are stored, so Spark knows whether they are few enough to broadcast.
+    firsts = stored(linked.select(F.col("other").alias("key")).distinct(), "firsts")
+    both = rows.join(firsts, "key", "left_semi").select(F.col("key").alias("other"), "text").join(linked, "other") \
         .select("key", "other", F.explode(aligned("words", "from", "text", "xs", "ys")).alias("p"))
     with _batches_of(docs.sparkSession, 500):  # each row holds a whole text
         both = stored(both, "passages")
