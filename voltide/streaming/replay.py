@@ -18,6 +18,7 @@ from voltide.session import stored, work_dir
 from voltide.sources import tables
 from voltide.streaming.backfill import FactorBackfill
 from voltide.streaming.landing import LandingUpsert, read_vendor_arrivals
+from voltide.streaming.outages import OutageWatch
 from voltide.streaming.status import StatusCounts, read_attempt_arrivals, read_vendor_row_arrivals
 from voltide.streaming.upkeep import FactorUpkeep, exported_files, read_chain_arrivals
 
@@ -131,3 +132,14 @@ def streaming_collect_status(spark: SparkSession, folder: str) -> DataFrame:
         _land(row_slice, row_landing)
         _drain(counts.start, read_attempt_arrivals(spark, attempt_landing), read_vendor_row_arrivals(spark, row_landing), checkpoint)
     return counts.counts()
+
+
+def vendor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages of the vendor, watched while fetch attempts arrive in order of their time."""
+    work = work_dir(spark, "outage-stream")
+    landing, checkpoint = os.path.join(work, "attempts"), os.path.join(work, "checkpoint")
+    watch = OutageWatch(spark, os.path.join(work, "tables"))
+    for part in _slices_by_rank(tables.fetch_attempts(spark, folder), ["requested_at", "fetch_id"]):
+        _land(part, landing)
+        _drain(watch.start, read_attempt_arrivals(spark, landing), checkpoint)
+    return watch.outages()
