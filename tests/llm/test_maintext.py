@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from voltide.llm import maintext
 
 
@@ -61,3 +63,25 @@ def test_site_tree_cuts_inside_articles(spark):
     rows += [(k, "http://same.example/", page(f"<article><p>One story</p></article><!-- {k} -->")) for k in range(20, 32)]
     found = {r.page_id: r.text for r in maintext.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {k: f"Story {k} begins." for k in range(12)} | dict.fromkeys(range(20, 32), "One story")
+
+
+def test_names_say_what_is_no_main_text():
+    story, comments = "<div><p>A short story</p></div>", f'<div class="comment-list"><p>{"A long comment " * 20}</p></div>'
+    assert maintext.Page(page(story + comments)).main_text(set()) == "A short story"
+    assert maintext.Page(page(f'<form>{story}<div id="div-ads-12">{"Buy " * 50}</div></form>')).main_text(set()) == "A short story"
+    parts = '<p class="share-price">It rose</p><div class="job-search">Jobs</div><div class="share-buttons">Share</div><div class="Related_Posts">More</div>'
+    assert maintext.Page(page(f"<article>{parts}</article>")).main_text(set()) == "It rose\n\nJobs"
+
+
+def test_headings_that_articles_share_stay(spark):
+    rows = [(k, "http://site.example/", page(f'<article><h2>Summary</h2><p>Story {k} begins.</p><p>Read on.</p><div class="z">Free for all</div></article>'))
+            for k in range(12)]
+    found = {r.page_id: r.text for r in maintext.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Summary\n\nStory {k} begins.\n\nRead on." for k in range(12)}
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    start = time.perf_counter()
+    for broken in ("<a ", "<b>", "<div>", '<a title="', "<!", "</p ", "<p>x", "<div><b class=y>z", "<x '"):
+        maintext.Page(broken * (1_000_000 // len(broken))).main_text(set())
+    assert time.perf_counter() - start < 60

@@ -15,6 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from voltide.llm.text import text_bytes
 from voltide.session import stored
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements without an end tag.
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,9 +42,31 @@ _CLOSES = {**dict.fromkeys(_BLOCKS - {"li", "td", "th", "tr", "dt", "dd"}, {"p"}
 _SCOPES = set("article aside body div dl form main nav ol section table ul".split())
 #: Elements that are never main text; header only outside an article.
 _NEVER = set("aside button dialog footer head header menu nav select".split()) | _RAW
-#: Words in a class, id or role that name such a part.  They and forms only mark one: whole pages stand in wrappers with such names.
-_NOISE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|masthead|menu|modal|nav|"
-                    r"navbar|navigation|newsletter|notice|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Elements that hold one text: within an article, one that every page repeats, such as a heading, belongs to it.
+_SINGLE = set("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
+#: Elements deeper than this stand beside each other, as in browsers.
+_DEEPEST = 512
+#: Names in a class, id or role of what is never main text, however long it is.
+_OTHERS = set("ad ads advert adverts advertisement advertisements advertising comment comments cookie cookies disqus newsletter popup promo promoted "
+              "promotion promotions related share sharing social sponsor sponsored sponsors subscribe".split())
+#: Names of parts around the text.  They and forms only mark an element: whole pages stand in wrappers with such names.
+_AROUND = set("banner breadcrumb breadcrumbs contentinfo footer masthead menu modal nav navbar navigation notice search sidebar toolbar widget".split())
+#: What may stand beside these in a name such as comment-list; share-price or job-search name something else.
+_NEUTRAL = set("area articles bar block bottom box button buttons consent container count div feed form header icons inner item items left link links list "
+               "main module outer panel post posts primary right row secondary section site slot stories thread top unit wrap wrapper zone".split())
+
+
+@lru_cache(10_000)
+def _named(names: str) -> set[str]:
+    """The names of other parts than main text among an element's names."""
+    found = set()
+    for name in names.lower().split():
+        parts = {p for p in re.split(r"[_-]+", name) if not p.isdigit()}
+        if parts <= _OTHERS | _AROUND | _NEUTRAL:
+            found |= parts - _NEUTRAL
+    return found
+
+
 #: Depth by depth, how much less a lower node counts.
 _LESS = 0.9
 
@@ -59,6 +82,7 @@ class Page:
         self.blocks: list[tuple[str, list[int], bool, bool, tuple[int, ...], tuple[int, ...]]] = []
         self._stack: list[tuple[str, int, bool, bool, tuple[int, ...], tuple[int, ...]]] = [("", 0, False, False, (), ())]
         self._marks = 0
+        self._single: set[int] = set()
         self._text: list[str] = []
         at = 0
         while match := _TOKEN.search(source, at):
@@ -98,21 +122,29 @@ class Page:
                     break
         if tag in _EMPTY:
             return
+        if len(self._stack) > _DEEPEST:
+            self._stack.pop()
         names = " ".join(a or b or c for a, b, c in _CLASS.findall(attributes)) if attributes else ""
         _, above, article, never, outside, marks = self._stack[-1]
-        noise = bool(names and _NOISE.search(names))
+        parts = _named(names) if names and tag not in ("html", "body") else ()
+        noise = bool(parts)
         if tag in ("article", "main"):
             article = True
             if tag == "main" or not noise:
                 outside, marks = outside + marks, ()
-        elif tag == "form" or noise and tag not in ("html", "body"):
+        elif tag == "form" or noise:
             self._marks += 1
             marks += (self._marks,)
-        never = never or tag in _NEVER and not (tag == "header" and article)
+        never = never or not _OTHERS.isdisjoint(parts) or tag in _NEVER and not (tag == "header" and article)
         node = xxhash.xxh64_intdigest(f"{above}/{tag}.{names}") >> 1
-        self.nodes.setdefault(above, ([s[1] for s in self._stack], []))[1].append(tag)
+        if above not in self.nodes:
+            self.nodes[above] = [s[1] for s in self._stack], []
+        self.nodes[above][1].append(tag)
         self._stack.append((tag, node, article, never, outside, marks))
-        self.nodes.setdefault(node, ([s[1] for s in self._stack], []))
+        if node not in self.nodes:
+            self.nodes[node] = [s[1] for s in self._stack], []
+        if tag in _SINGLE:
+            self._single.add(node)
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -138,8 +170,11 @@ class Page:
         return [b[:3] for b in blocks if all(sizes[m] > half for m in b[4])]
 
     def main_text(self, cut: set[int]) -> str:
-        """The blocks that stand under no cut node.  An article of which nothing would be left stays whole."""
-        blocks = self._unmarked()
+        """The blocks that stand under no cut node.
+
+        Within an article, only branches that may hold several texts are cut.  One of which nothing would be left stays whole.
+        """
+        blocks = [(text, [n for n in path if n not in self._single] if article else path, article) for text, path, article in self._unmarked()]
         whole = not any(article and cut.isdisjoint(path) for _, path, article in blocks)
         return "\n\n".join(text for text, path, article in blocks if article and whole or cut.isdisjoint(path))
 
