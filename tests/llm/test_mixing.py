@@ -33,7 +33,7 @@ def test_mixture_meets_its_targets(spark):
         taken[r.source] += r.taken
         target[r.source] = r.target
         assert r.copies >= int(r.target // r.source_size)  # whole epochs come first
-    assert all(abs(taken[s] - target[s]) <= 30 for s in target)
+    assert all(0 <= target[s] - taken[s] <= (30 if s == "odd" else 2) for s in target)  # odd has few documents
     assert sum(target.values()) == pytest.approx(sum(r.size for r in found))
     assert sorted(map(str, found)) == sorted(map(str, mixing.mixture(docs.repartition(5)).collect()))
     mixed = mixing.mix(docs)
@@ -50,5 +50,15 @@ def test_better_documents_are_taken_more_often(spark):
     assert sum(r.doc_id % 2 for r in found) > 0.65 * len(found)
 
 
+def test_a_long_document_at_the_end_is_passed_over(spark):
+    rng = random.Random(9)
+    docs = documents(spark, [(k, prose(rng, 700 if k % 20 == 0 else rng.randrange(5, 40)), f"s{k % 3}") for k in range(600)])
+    taken, target = defaultdict(int), {}
+    for r in mixing.mixture(docs).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert all(0 <= target[s] - taken[s] <= 5 for s in target)
+
+
 def test_no_rows(spark):
     assert mixing.mixture(documents(spark, ODD).limit(0)).count() == 0

@@ -3,6 +3,7 @@
 Every source has a target number of words.  Whole epochs of the source come first; the rest is a
 weighted sample by A-Res (P. Efraimidis and P. Spirakis, 2006): a document's key is an exponential
 variate divided by its quality weight, and documents are taken in key order until the budget is met.
+The document that would exceed it is left out, and the rest is filled from those behind it that still fit.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from voltide.session import stored
 MOST_EPOCHS = 3
 #: Key ranges per source.  Only the range in which a budget ends is sorted.
 RANGES = 4096
+#: Times that what is left of a budget is filled; each time less is left than the smallest document passed over.
+FILLS = 6
 _MARKS = (string.digits + string.punctuation).encode()
 
 
@@ -72,28 +75,39 @@ def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: st
     sizes = {r.source: r.size for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     wanted = targets(sizes, weights)
     epochs = {s: int(t // sizes[s]) if sizes[s] else 1 for s, t in wanted.items()}
-    plan = docs.sparkSession.createDataFrame(
-        [(s, sizes[s], t, epochs[s], t - epochs[s] * sizes[s]) for s, t in wanted.items()],
-        f"of {docs.schema[source].dataType.simpleString()}, source_size long, target double, epochs int, budget double")
+    kind = docs.schema[source].dataType.simpleString()
+    budgets = {s: t - epochs[s] * sizes[s] for s, t in wanted.items()}
+    rows = rows.withColumn("sampled", F.lit(False))
+    for _ in range(FILLS):
+        rows = stored(_filled(rows, budgets, kind), "mix-sample")
+        added = {r.source: r.size for r in rows.filter("added").groupBy("source").agg(F.sum("size").alias("size")).collect()}
+        budgets = {s: b - added.get(s, 0) for s, b in budgets.items()}
+        rows = rows.drop("added")
+        if not added:
+            break
+    plan = docs.sparkSession.createDataFrame([(s, sizes[s], t, epochs[s]) for s, t in wanted.items()],
+                                             f"of {kind}, source_size long, target double, epochs int")
+    return (rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))  # one row per source
+            .withColumn("copies", F.col("epochs") + F.col("sampled").cast("int"))
+            .select(F.col("key").alias(key), F.col("source").alias(source), *carry, "size", "source_size", "target",
+                    "copies", (F.col("copies") * F.col("size")).cast("long").alias("taken")))
+
+
+def _filled(rows: DataFrame, budgets: dict[str | None, float], kind: str) -> DataFrame:
+    """Sample more rows, in key order, of those that fit into what is left of their source's budget; ``added`` marks them."""
+    plan = rows.sparkSession.createDataFrame(list(budgets.items()), f"of {kind}, budget double")
     same = F.col("source").eqNullSafe(F.col("of"))
-    ranges = rows.groupBy("source", "range").agg(F.sum("size").alias("words"))
+    open_rows = rows.join(F.broadcast(plan), same).withColumn("fits", F.expr("not sampled and size > 0 and size <= budget")).drop("of")
+    ranges = open_rows.filter("fits").groupBy("source", "range", "budget").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("range")) - F.col("words")
-    ends = (ranges.withColumn("before", before).join(F.broadcast(plan), same)
-            .filter("before <= budget and budget < before + words")
+    ends = (ranges.withColumn("before", before).filter("before <= budget and budget < before + words")
             .select(F.col("source").alias("of"), F.col("range").alias("last"), "before"))
-    plan = plan.join(ends, plan["of"].eqNullSafe(ends["of"]), "left").drop(ends["of"])
-    rows = rows.join(F.broadcast(plan), same).drop("of")  # one row per source
+    open_rows = open_rows.join(F.broadcast(ends), same, "left").drop("of")  # one row per source at most
     # The sum within a range is only read in the last one; the other ranges are whole or out.
-    at_end = rows.filter("range = last")
-    within = F.sum("size").over(Window.partitionBy("source", "range").orderBy("turn", "key", "size")
-                                .rowsBetween(Window.unboundedPreceding, -1))
-    at_end = at_end.withColumn("within", F.coalesce(within, F.lit(0))) \
-        .withColumn("sampled", F.expr("size > 0 and before + within + size / 2 <= budget")).drop("within")
-    others = rows.filter("range <> last or last is null").withColumn("sampled", F.expr("size > 0 and coalesce(range < last, false)"))
-    return (at_end.unionByName(others)
-            .withColumn("copies", F.col("epochs") + F.col("sampled").cast("int"))
-            .select(F.col("key").alias(key), F.col("source").alias(source), *carry, "size", "source_size", "target",
-                    "copies", (F.col("copies") * F.col("size")).cast("long").alias("taken")))
+    within = F.sum("size").over(Window.partitionBy("source", "range").orderBy("turn", "key", "size").rowsBetween(Window.unboundedPreceding, 0))
+    at_end = open_rows.filter("fits and range = last").withColumn("within", within).withColumn("added", F.expr("before + within <= budget")).drop("within")
+    others = open_rows.filter("not fits or range <> last or last is null").withColumn("added", F.expr("fits and (last is null or range < last)"))
+    return at_end.unionByName(others).withColumn("sampled", F.expr("sampled or added")).drop("fits", "budget", "last", "before")
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
