@@ -33,7 +33,7 @@ def test_mixture_meets_its_targets(spark):
         taken[r.source] += r.taken
         target[r.source] = r.target
         assert r.copies >= int(r.target // r.source_size)  # whole epochs come first
-    assert all(0 <= target[s] - taken[s] <= (30 if s == "odd" else 2) for s in target)  # odd has few documents
+    assert all(0 <= target[s] - taken[s] <= 3 for s in target)
     assert sum(target.values()) == pytest.approx(sum(r.size for r in found))
     assert sorted(map(str, found)) == sorted(map(str, mixing.mixture(docs.repartition(5)).collect()))
     mixed = mixing.mix(docs)
