@@ -154,3 +154,19 @@ def test_file_writer_accepts_a_filesystem_uri(spark, tmp_path):
     with pytest.raises(Exception):
         write_files(unsafe, str(tmp_path / "ds"))
     assert not (tmp_path / "escape.bin").exists()
+
+
+def test_exports_from_several_threads_and_of_nothing(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from voltide.session import work_dir
+    from voltide.sources.featurefiles import write_files
+
+    files = spark.createDataFrame([(f"features/a/{i}.bin", bytes([i])) for i in range(5)], "path string, content binary")
+    roots = [work_dir(spark, "threads") for _ in range(3)]
+    with ThreadPoolExecutor(3) as pool:
+        assert list(pool.map(lambda root: write_files(files, root), roots)) == [5, 5, 5]
+    empty = work_dir(spark, "nothing")
+    assert write_files(files.limit(0), empty) == 0
+    for root, n in [*((r, 5) for r in roots), (empty, 0)]:
+        assert spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).count() == n

@@ -71,6 +71,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """The URI of a folder that is made if it isn't there."""
+    filesystem, hadoop = _hadoop_path(spark, path)
+    filesystem.mkdirs(hadoop)
+    return filesystem.makeQualified(hadoop).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on whatever filesystem the path names."""
     filesystem, hadoop = _hadoop_path(spark, path)

@@ -1,9 +1,8 @@
-"""A Spark data source that writes (path, content) rows as individual files under a root.
+"""Write (path, content) rows as individual files under a root.
 
-Spark's ``binaryFile`` source can only read, so the feature files and manifests are written
-through this Python data source: every task writes its rows on the executor, each under a
-temporary name that is then renamed into place, so a retried task rewrites the same bytes
-and a reader never sees a half-written file.  The root is qualified once through Spark's
+Spark's ``binaryFile`` source can only read, so tasks write the feature files and manifests themselves: each
+file under a temporary name that is then renamed into place, so a retried task rewrites the same
+bytes and a reader never sees a half-written file.  The root is qualified once through Spark's
 filesystem, so feature files go where Spark's own tables go, and must be one that Arrow opens too.
 Relative paths that would leave the root are refused.
 """
@@ -13,19 +12,18 @@ from __future__ import annotations
 import os
 import sys
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from voltide.session import qualified
+from voltide.session import make_folder
 
 # Tasks receive this module's functions by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FORMAT = "voltide_files"
-
 
 def safe_target(root: str, rel_path: str) -> str:
     """Absolute target of a relative path, refusing anything that leaves the root."""
@@ -59,46 +57,19 @@ def write_file_atomically(root: str, rel_path: str, content: bytes) -> None:
     filesystem.move(tmp, target)
 
 
-@dataclass
-class _Written(WriterCommitMessage):
-    count: int
-
-
-class _FileWriter(DataSourceWriter):
-    def __init__(self, root: str):
-        self.root = root
+def _written(root: str):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(*(c.to_pylist() for c in batch.columns)):
+                write_file_atomically(root, path, bytes(content))
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], ["files"])
+    return write
 
-    def write(self, iterator):
-        n = 0
-        for row in iterator:
-            write_file_atomically(self.root, row["path"], bytes(row["content"]))
-            n += 1
-        return _Written(n)
 
+def write_files(files: DataFrame, root: str) -> int:
+    """Write every (path, content) row as a file under ``root``, from the executors; returns their number.
 
-class FeatureFilesDataSource(DataSource):
-    """``df.write.format('voltide_files').option('root', dir).mode('append').save()``.
-
-    The DataFrame must have ``path STRING`` (relative to the root) and ``content BINARY``.
+    The root is there afterwards, also when there is nothing to write.
     """
-
-    @classmethod
-    def name(cls):
-        return FORMAT
-
-    def schema(self):
-        return "path string, content binary"
-
-    def writer(self, schema, overwrite):
-        return _FileWriter(self.options["root"])
-
-
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(FeatureFilesDataSource)
-
-
-def write_files(files: DataFrame, root: str) -> None:
-    """Write every (path, content) row as a file under ``root``, from the executors."""
-    register(files.sparkSession)
-    root = qualified(files.sparkSession, root)
-    files.select("path", "content").write.format(FORMAT).option("root", root).mode("append").save()
+    root = make_folder(files.sparkSession, root)
+    return files.select("path", "content").mapInArrow(_written(root), "files long").agg(F.sum("files")).first()[0] or 0
