@@ -53,11 +53,14 @@ def test_better_documents_are_taken_more_often(spark):
 def test_a_long_document_at_the_end_is_passed_over(spark):
     rng = random.Random(9)
     docs = documents(spark, [(k, prose(rng, 700 if k % 20 == 0 else rng.randrange(5, 40)), f"s{k % 3}") for k in range(600)])
-    taken, target = defaultdict(int), {}
+    taken, target, left_out = defaultdict(int), {}, defaultdict(list)
     for r in mixing.mixture(docs).collect():
         taken[r.source] += r.taken
         target[r.source] = r.target
-    assert all(0 <= target[s] - taken[s] <= 5 for s in target)
+        if r.copies == int(r.target // r.source_size):  # whole epochs only
+            left_out[r.source].append(r.size)
+    # Nothing that was left out would still fit.
+    assert all(0 <= target[s] - taken[s] < min(left_out[s]) for s in target)
 
 
 def test_no_rows(spark):
