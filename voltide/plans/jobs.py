@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.operators import (analytics, chain, factors, features, impliedvol, ingest, positioning, reports, returns,
-                               sessions, summaries, surface)
+from voltide.operators import (analytics, chain, factors, features, forecast, impliedvol, ingest, positioning, reports,
+                               returns, sessions, straddles, summaries, surface)
 from voltide.operators import quotes as prices
 from voltide.plans import dataset, export, pipeline
 from voltide.schemas import FACTOR_NAMES
@@ -416,6 +416,23 @@ def factor_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return returns.factor_reconcile(factor_dedup(spark, folder), factors.derive_factors(tables.chain_snapshots(spark, folder)))
 
 
+def straddle_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Selling an at-the-money straddle every month and holding it to expiry; a summary is written beside the sales."""
+    columns = [*factors.FACTOR_INPUT_COLUMNS, "bid"]
+    days = stored(straddles.straddle_days(clean_chain(spark, folder, columns)), "straddle-days")
+    sales = stored(straddles.straddle_backtest(days), "straddle-sales")
+    straddles.straddle_summary(sales).write.parquet(work_dir(spark, "straddle-summary"))
+    return sales
+
+
+def iv_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """At-the-money volatility five sessions ahead, tested on months not learned from; errors are written beside it."""
+    examples = stored(forecast.forecast_examples(aligned_from_chain(spark, folder)), "forecast-examples")
+    forecasts = stored(forecast.iv_forecast(examples), "forecasts")
+    forecast.forecast_errors(forecasts).write.parquet(work_dir(spark, "forecast-errors"))
+    return forecasts
+
+
 # --- one day's chain ----------------------------------------------------------------------
 
 
