@@ -19,6 +19,7 @@ from voltide.sources import tables
 from voltide.streaming.backfill import FactorBackfill
 from voltide.streaming.landing import LandingUpsert, read_vendor_arrivals
 from voltide.streaming.outages import OutageWatch
+from voltide.streaming.silences import SilenceWatch
 from voltide.streaming.status import StatusCounts, read_attempt_arrivals, read_vendor_row_arrivals
 from voltide.streaming.upkeep import FactorUpkeep, exported_files, read_chain_arrivals
 
@@ -143,3 +144,14 @@ def vendor_outages(spark: SparkSession, folder: str) -> DataFrame:
         _land(part, landing)
         _drain(watch.start, read_attempt_arrivals(spark, landing), checkpoint)
     return watch.outages()
+
+
+def silent_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts that vanished while still live, watched while chain rows arrive, late ones included."""
+    work = work_dir(spark, "silence-stream")
+    landing, checkpoint = os.path.join(work, "arrivals"), os.path.join(work, "checkpoint")
+    watch = SilenceWatch(spark, os.path.join(work, "tables"))
+    for part in _slices_by_rank(tables.chain_snapshots(spark, folder), ["ingest_seq"]):
+        _land(part, landing)
+        _drain(watch.start, read_chain_arrivals(spark, landing), checkpoint)
+    return watch.silences()
