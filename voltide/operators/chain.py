@@ -50,18 +50,17 @@ def chain_upsert(chain: DataFrame, columns: list[str] | None = None) -> DataFram
     """
     keep = [c for c in RAW_COLUMNS if columns is None or c in columns or c in DAY_KEY
             or c == "ingest_seq"]
-    cleaned = clean_nan(chain.select(*{*keep, "contract_symbol", "expiry", "strike", "option_type"}))
-    keyed = cleaned.select(*keep, *contract_key_columns())
+    return latest_versions(chain.select(*{*keep, "contract_symbol", "expiry", "strike", "option_type"}), keep)
+
+
+def latest_versions(chain: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep``, which may be others than those of the raw schema, of each contract key's latest row."""
+    keyed = clean_nan(chain).select(*keep, *contract_key_columns())
     latest = Window.partitionBy(*DAY_KEY, "_k_id", "_k_expiry", "_k_strike", "_k_type") \
         .orderBy(F.col("ingest_seq").desc())
     return keyed.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).select(*keep)
 
 
-def merge_into_history(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Append arrivals (raw schema) to history and keep the latest row per contract key."""
-    return chain_upsert(history.select(*RAW_COLUMNS).unionByName(arrivals.select(*RAW_COLUMNS)))
-
-
 # Order of the validation checks; the first failing one is reported.
 VALIDATION_REASONS = ["no_expiry", "no_strike", "bad_type", "bad_iv", "bad_size"]
 

@@ -62,7 +62,8 @@ def next_ingest_seq(history: DataFrame) -> int:
 LAST_SEQ = "_last_ingest_seq"
 
 
-def _record_last_seq(spark: SparkSession, history_path: str, last_seq: int) -> None:
+def record_last_seq(spark: SparkSession, history_path: str, last_seq: int) -> None:
+    """Note the largest arrival number that a stored history holds."""
     spark.createDataFrame([(int(last_seq),)], "last_seq long").coalesce(1) \
         .write.mode("overwrite").parquet(f"{history_path}/{LAST_SEQ}")
 
@@ -92,7 +93,7 @@ def store_history(history: DataFrame, path: str) -> DataFrame:
     """Write a raw chain, cleaned by keep-last, as a stored history partitioned by day."""
     spark = history.sparkSession
     write_chain_history(chain_upsert(history), path)
-    _record_last_seq(spark, path, next_ingest_seq(read_chain_history(spark, path)) - 1)
+    record_last_seq(spark, path, next_ingest_seq(read_chain_history(spark, path)) - 1)
     return read_chain_history(spark, path)
 
 
@@ -127,7 +128,7 @@ def merge_arrivals(arrivals: DataFrame, history_path: str) -> tuple[list, DataFr
                            [d.isoformat() for d in dates], ["symbol", "ingest_seq"])
         top = fresh.agg(F.max("ingest_seq")).first()[0]
         if top is not None:
-            _record_last_seq(spark, history_path, max(int(top), next_stored_seq(spark, history_path) - 1))
+            record_last_seq(spark, history_path, max(int(top), next_stored_seq(spark, history_path) - 1))
     return dates, touched_days
 
 
