@@ -99,14 +99,15 @@ class SilenceWatch:
         return before.withColumn("place", newest_first).filter(F.col("place") <= self.after + 1).groupBy("symbol").agg(F.min("date").alias("start"))
 
     def _refresh(self, starts: DataFrame, earliest) -> None:
-        recent = self._read("seen", _SEEN).filter(F.col("month") >= F.trunc(F.lit(earliest), "month")) \
-            .join(starts, "symbol").filter(F.col("date") >= F.col("start"))
+        # Joined by day, so that a symbol with a wide chain is spread over many tasks.
+        days = self._read("days", _DAYS).select("symbol", "date").distinct().join(starts, "symbol").checkpoint()
+        changing = days.filter(F.col("date") >= F.col("start")).select("symbol", "date")
+        recent = self._read("seen", _SEEN).filter(F.col("month") >= F.trunc(F.lit(earliest), "month")).join(changing, ["symbol", "date"], "left_semi")
         seen = _latest(recent).checkpoint()
-        days = self._read("days", _DAYS).select("symbol", "date").distinct().join(starts, "symbol").filter(F.col("date") >= F.col("start"))
-        found = find_silences(seen, days, self.after)
+        found = find_silences(seen, changing, self.after)
         # Silences that began earlier stay; if nothing ended them before ``start``, the first day from there on does.
         first = seen.groupBy(*CONTRACT).agg(F.min("date").alias("first"))
-        stored = self._read("silences", _SILENCES).join(starts, "symbol", "left")
+        stored = self._read("silences", _SILENCES).join(days.withColumnRenamed("date", "last_date"), ["symbol", "last_date"], "left")
         older = stored.filter(F.col("start").isNull() | (F.col("last_date") < F.col("start"))).join(first, CONTRACT, "left") \
             .withColumn("again", F.when(F.col("start").isNull() | (F.col("returned_date") < F.col("start")), F.col("returned_date")).otherwise(F.col("first")))
         changed = older.filter(~F.col("again").eqNullSafe(F.col("returned_date"))).select("month") \
