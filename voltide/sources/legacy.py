@@ -19,7 +19,7 @@ import io
 import sys
 import warnings
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import accumulate, islice, zip_longest
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -38,19 +38,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_ROWS = 10_000
 
 
-def _csv_rows(uri: str) -> Iterator[dict[str, str]]:
-    """The rows of a CSV file by column name.  A row with more fields than the header is an error."""
+def _csv_rows(uri: str) -> Iterator[list[str]]:
+    """The header of a CSV file and its rows.  A row with more fields than the header is an error."""
     from pyarrow import fs
 
     filesystem, path = fs.FileSystem.from_uri(uri)
     with filesystem.open_input_stream(path, compression=None) as source, io.TextIOWrapper(source, "utf-8-sig", newline="") as text:
         reader = csv.reader(text, strict=True)
         names = next(reader, [])
+        yield names
         for row in reader:
             if len(row) > len(names):
                 raise ValueError(f"line {reader.line_num} has {len(row)} fields, the header {len(names)}")
             if row:
-                yield dict(zip(names, row))
+                yield row
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +61,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in batch.column("uri").to_pylist():
             count, problem = 0, None
             try:
-                count = sum(1 for _ in _csv_rows(uri))
+                count = sum(1 for _ in _csv_rows(uri)) - 1
             except (OSError, ValueError, csv.Error) as error:
                 problem = f"{type(error).__name__}: {error}"
             rows.append(count)
@@ -89,11 +90,12 @@ def _numbered_text(spark: SparkSession, folder: str, columns: list[str]) -> Data
         for batch in batches:
             for uri, start in zip(batch.column("uri").to_pylist(), batch.column("before").to_pylist()):
                 rows, done, name = _csv_rows(uri), 0, unquote(uri.rsplit("/", 1)[-1])
+                places = {column: i for i, column in enumerate(next(rows))}
                 while part := list(islice(rows, BATCH_ROWS)):
-                    n = len(part)
+                    n, values = len(part), dict(enumerate(zip_longest(*part)))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([name] * n), pa.array([start] * n, pa.int64()), pa.array(range(done + 1, done + n + 1), pa.int64()),
-                         *[pa.array([row.get(c) or None for row in part], pa.string()) for c in columns]],
+                         *[pa.array([v or None for v in values.get(places.get(c), [None] * n)], pa.string()) for c in columns]],
                         ["file_name", "before", "row_num", *columns])
                     done += n
 
