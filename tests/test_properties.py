@@ -40,6 +40,13 @@ def test_keep_last_is_idempotent(spark):
     assert_same_rows(twice, once, list(once.columns))
 
 
+def test_keep_last_deals_rows_out_once_before_it_sorts(spark):
+    raw = tables.chain_snapshots(spark, folder("sf0.01"))
+    plan = chain.chain_upsert(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_interpolated_iv_lies_between_its_bracket_ends(spark):
     f = folder("sf0.01")
     clean = jobs.clean_chain(spark, f, factors.FACTOR_INPUT_COLUMNS)

@@ -2,7 +2,8 @@
 
 The clean chain is the input of every factor.  Keep-last ranks the versions of each fine
 contract key (symbol, day, contract) by arrival, so a symbol-day with very many rows is spread
-over many tasks, and Spark's group-limit pushdown drops older versions before the shuffle.
+over many tasks.  Rows are dealt out before they are sorted, so a task's memory follows the number of
+shuffle partitions and not the size of input files.
 """
 
 from __future__ import annotations
@@ -44,9 +45,7 @@ def chain_upsert(chain: DataFrame, columns: list[str] | None = None) -> DataFram
     The whole row is kept; contracts absent from later arrivals of a day stay.  Rows equal in
     ingest_seq are identical copies, so any of them may be kept.  Applying it twice changes
     nothing.  ``columns`` limits the carried columns to what a consumer reads, so the scan is
-    pruned.  A window group is one contract's versions on one day, a handful of rows; the
-    ``row_number() = 1`` filter also lets Spark keep only the latest row per key before the
-    shuffle.
+    pruned.  A window group is one contract's versions on one day, a handful of rows.
     """
     keep = [c for c in RAW_COLUMNS if columns is None or c in columns or c in DAY_KEY
             or c == "ingest_seq"]
@@ -55,7 +54,10 @@ def chain_upsert(chain: DataFrame, columns: list[str] | None = None) -> DataFram
 
 def latest_versions(chain: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep``, which may be others than those of the raw schema, of each contract key's latest row."""
-    keyed = clean_nan(chain).select(*keep, *contract_key_columns())
+    key = contract_key_columns()
+    # Dealt out first: else each task would sort its whole share of the input, to drop older versions before the exchange.
+    # The strike is left out, as Spark deals floating-point keys out once more.
+    keyed = clean_nan(chain).repartition(*DAY_KEY, *key[:2]).select(*keep, *key)
     latest = Window.partitionBy(*DAY_KEY, "_k_id", "_k_expiry", "_k_strike", "_k_type") \
         .orderBy(F.col("ingest_seq").desc())
     return keyed.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).select(*keep)
