@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, data_root
-from voltide.operators import chain, factors
+from voltide.operators import chain, factors, reports
 from voltide.operators.sessions import calendar_align, trading_sessions
 from voltide.plans import export, jobs
+from voltide.schemas import RAW_CHAIN
 from voltide.session import work_dir
 from voltide.sources import tables
 
@@ -47,6 +48,24 @@ def test_keep_last_deals_rows_out_once_before_it_sorts(spark):
     assert "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_duplicate_report_deals_rows_out_before_it_counts(spark):
+    raw = tables.chain_snapshots(spark, folder("sf0.01"))
+    plan = reports.duplicate_report(raw)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.rindex("Exchange"):]
+    assert plan.count("Exchange") == 2
+    assert "Sort" not in below and "Aggregate" not in below
+
+
+def test_duplicate_report_counts_copies_and_versions(spark):
+    day, expiry = dt.date(2024, 3, 4), dt.date(2024, 4, 19)
+    # Made up: contract A with a copy and two older versions, an id-less contract with one, and a lone one.
+    made = [("A", 100.0, 1), ("A", 100.0, 2), ("A", 100.0, 2), ("A", 100.0, 7), ("", 90.0, 3), ("", 90.0, 4), (None, 95.0, 5)]
+    raw = spark.createDataFrame([(day, "XYZ", expiry, strike, "C", contract, seq) for contract, strike, seq in made],
+                                "snapshot_date date, symbol string, expiry date, strike double, option_type string, contract_symbol string, ingest_seq long")
+    raw = raw.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_CHAIN.fields if f.name not in raw.columns])
+    assert [tuple(r) for r in reports.duplicate_report(raw).collect()] == [("XYZ", day, 7, 3, 1, 3)]
+
+
 def test_interpolated_iv_lies_between_its_bracket_ends(spark):
     f = folder("sf0.01")
     clean = jobs.clean_chain(spark, f, factors.FACTOR_INPUT_COLUMNS)

@@ -15,6 +15,8 @@ from voltide.functions.clean import nan_to_null
 from voltide.schemas import RAW_COLUMNS, RAW_DOUBLE_COLUMNS
 
 DAY_KEY = ["symbol", "snapshot_date"]
+#: What keep-last tells rows apart by; see ``contract_key_columns``.
+CONTRACT_KEY = ["snapshot_date", "symbol", "_k_id", "_k_expiry", "_k_strike", "_k_type"]
 
 
 def clean_nan(chain: DataFrame) -> DataFrame:
@@ -52,14 +54,22 @@ def chain_upsert(chain: DataFrame, columns: list[str] | None = None) -> DataFram
     return latest_versions(chain.select(*{*keep, "contract_symbol", "expiry", "strike", "option_type"}), keep)
 
 
-def latest_versions(chain: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep``, which may be others than those of the raw schema, of each contract key's latest row."""
+def dealt_by_contract(chain: DataFrame, keep: list[str], in_order: bool = False) -> DataFrame:
+    """The columns ``keep`` and the contract key, with all rows of a (day, contract key) in one task.
+
+    Work on whole keys then sorts or groups after the exchange, where a task holds one partition, and not its whole share of
+    the input before it.  ``in_order`` deals out ranges of days and symbols, so the rows can be written by day as they are.
+    """
     key = contract_key_columns()
-    # Dealt out first: else each task would sort its whole share of the input, to drop older versions before the exchange.
+    deal = chain.repartitionByRange if in_order else chain.repartition
     # The strike is left out, as Spark deals floating-point keys out once more.
-    keyed = clean_nan(chain).repartition(*DAY_KEY, *key[:2]).select(*keep, *key)
-    latest = Window.partitionBy(*DAY_KEY, "_k_id", "_k_expiry", "_k_strike", "_k_type") \
-        .orderBy(F.col("ingest_seq").desc())
+    return deal("snapshot_date", "symbol", *key[:2]).select(*keep, *key)
+
+
+def latest_versions(chain: DataFrame, keep: list[str], in_order: bool = False) -> DataFrame:
+    """The columns ``keep``, which may be others than those of the raw schema, of each contract key's latest row."""
+    keyed = dealt_by_contract(clean_nan(chain), keep, in_order)
+    latest = Window.partitionBy(*CONTRACT_KEY).orderBy(F.col("ingest_seq").desc())
     return keyed.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).select(*keep)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.functions.clean import legacy_file_key
-from voltide.operators.chain import clean_nan, contract_key_columns, has_contract_id
+from voltide.operators.chain import CONTRACT_KEY, clean_nan, dealt_by_contract, has_contract_id
 
 DAY = ["symbol", "date"]
 
@@ -50,19 +50,22 @@ def missing_spot_days(clean: DataFrame) -> DataFrame:
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """Per symbol-day: stored rows, kept rows, exact copies and superseded versions.
 
-    One pass over the stored rows: per (day, contract key) the row count and the number of
-    distinct arrivals (copies share their ingest_seq, so they never span two keys), then per
-    day the sums and the number of keys, which is the number of rows keep-last keeps.
+    Rows are dealt out by contract and sorted once.  The first row of a (day, contract key) stands for the one
+    that keep-last keeps, and a row whose ingest_seq differs from the one before it is an arrival of its own
+    (copies share their ingest_seq, so they never span two keys).
     """
     keys = clean_nan(raw.select("symbol", "snapshot_date", "ingest_seq", "contract_symbol", "expiry",
                                 "strike", "option_type"))
-    keyed = _day(keys).select("symbol", "date", "ingest_seq", *contract_key_columns())
-    per_key = keyed.groupBy(*DAY, "_k_id", "_k_expiry", "_k_strike", "_k_type").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_distinct("ingest_seq").alias("_arrivals"))
-    per_day = per_key.groupBy(*DAY).agg(
-        F.sum("_rows").alias("raw_rows"),
-        F.sum("_arrivals").alias("_distinct_seq"),
-        F.count(F.lit(1)).alias("kept_rows"),
+    keyed = dealt_by_contract(keys, ["symbol", "snapshot_date", "ingest_seq"])
+    versions = Window.partitionBy(*CONTRACT_KEY).orderBy("ingest_seq")
+    tagged = _day(keyed.withColumns({
+        "_first": F.row_number().over(versions) == 1,
+        "_arrival": F.col("ingest_seq").isNotNull() & ~F.col("ingest_seq").eqNullSafe(F.lag("ingest_seq").over(versions)),
+    }))
+    per_day = tagged.groupBy(*DAY).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if("_arrival").alias("_distinct_seq"),
+        F.count_if("_first").alias("kept_rows"),
     )
     return per_day.select(
         "symbol", "date", "raw_rows", "kept_rows",
