@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows, data_root
 from voltide.operators import chain, factors, reports
 from voltide.operators.sessions import calendar_align, trading_sessions
-from voltide.plans import export, jobs
-from voltide.schemas import RAW_CHAIN
+from voltide.plans import export, jobs, store
+from voltide.schemas import RAW_CHAIN, RAW_COLUMNS
 from voltide.session import work_dir
 from voltide.sources import tables
 
@@ -66,6 +66,16 @@ def test_duplicate_report_counts_copies_and_versions(spark):
     assert [tuple(r) for r in reports.duplicate_report(raw).collect()] == [("XYZ", day, 7, 3, 1, 3)]
 
 
+def test_stored_history_takes_one_exchange(spark):
+    raw = tables.chain_snapshots(spark, folder("odd"))
+    path = work_dir(spark, "history")
+    plan = chain.latest_versions(raw, RAW_COLUMNS, in_order=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1
+    store.write_chain_history(raw, path)
+    found = store.read_chain_history(spark, path).toPandas()
+    assert_same_rows(found, chain.chain_upsert(raw).toPandas(), RAW_COLUMNS)
+
+
 def test_interpolated_iv_lies_between_its_bracket_ends(spark):
     f = folder("sf0.01")
     clean = jobs.clean_chain(spark, f, factors.FACTOR_INPUT_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltide.operators.chain import latest_versions
 from voltide.schemas import FACTOR_COLUMNS, FACTORS, RAW_CHAIN, RAW_COLUMNS
 
 SYMBOL_BUCKETS = 64
@@ -62,9 +63,13 @@ def _write(df: DataFrame, path: str, partition_col: str, dynamic: bool, sort_col
 # --- raw chain history -------------------------------------------------------------------
 
 
-def write_chain_history(chain: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Write raw chain rows partitioned by snapshot_date, symbol-sorted within each file."""
-    _write(chain.select(*RAW_COLUMNS), path, "snapshot_date", dynamic, ["symbol", "ingest_seq"])
+def write_chain_history(chain: DataFrame, path: str) -> None:
+    """Write a raw chain, cleaned by keep-last, partitioned by snapshot_date, symbol-sorted within each file.
+
+    Rows are dealt out in ranges of days, symbols and contracts, so keep-last and the files need one exchange together,
+    and a heavy day is split across tasks.
+    """
+    latest_versions(chain, RAW_COLUMNS, in_order=True).write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
 
 
 def read_chain_history(spark: SparkSession, path: str) -> DataFrame:
