@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, data_root
+from voltide.functions import ordering
 from voltide.operators import chain, factors, reports
 from voltide.operators.sessions import calendar_align, trading_sessions
 from voltide.plans import export, jobs, store
@@ -48,6 +49,16 @@ def test_keep_last_deals_rows_out_once_before_it_sorts(spark):
     assert "Sort" not in plan[plan.index("Exchange"):]
 
 
+def test_keep_last_deals_a_long_history_to_more_tasks(spark, monkeypatch):
+    raw = tables.chain_snapshots(spark, folder("odd"))
+    usual = chain.chain_upsert(raw).toPandas()
+    monkeypatch.setattr(ordering, "TASK_ROWS", raw.count() // 40)
+    for in_order in (False, True):
+        many = chain.latest_versions(raw, RAW_COLUMNS, in_order)
+        assert many.rdd.getNumPartitions() >= 40
+        assert_same_rows(many.toPandas(), usual, RAW_COLUMNS)
+
+
 def test_duplicate_report_deals_rows_out_before_it_counts(spark):
     raw = tables.chain_snapshots(spark, folder("sf0.01"))
     plan = reports.duplicate_report(raw)._jdf.queryExecution().executedPlan().toString()

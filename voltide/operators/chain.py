@@ -2,8 +2,8 @@
 
 The clean chain is the input of every factor.  Keep-last ranks the versions of each fine
 contract key (symbol, day, contract) by arrival, so a symbol-day with very many rows is spread
-over many tasks.  Rows are dealt out before they are sorted, so a task's memory follows the number of
-shuffle partitions and not the size of input files.
+over many tasks.  Rows are dealt out before they are sorted, to more tasks the more rows there are, so a
+task's memory stays the same when the history grows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.functions.clean import nan_to_null
+from voltide.functions.ordering import dealt
 from voltide.schemas import RAW_COLUMNS, RAW_DOUBLE_COLUMNS
 
 DAY_KEY = ["symbol", "snapshot_date"]
@@ -41,34 +42,37 @@ def contract_key_columns() -> list[Column]:
     ]
 
 
-def chain_upsert(chain: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def chain_upsert(chain: DataFrame, columns: list[str] | None = None, whole_days: bool = False) -> DataFrame:
     """One row per (symbol, snapshot_date, contract key): the row with the largest ingest_seq.
 
     The whole row is kept; contracts absent from later arrivals of a day stay.  Rows equal in
     ingest_seq are identical copies, so any of them may be kept.  Applying it twice changes
     nothing.  ``columns`` limits the carried columns to what a consumer reads, so the scan is
     pruned.  A window group is one contract's versions on one day, a handful of rows.
+    With ``whole_days``, work on symbol-days that follows needs no exchange of its own.
     """
     keep = [c for c in RAW_COLUMNS if columns is None or c in columns or c in DAY_KEY
             or c == "ingest_seq"]
-    return latest_versions(chain.select(*{*keep, "contract_symbol", "expiry", "strike", "option_type"}), keep)
+    return latest_versions(chain.select(*{*keep, "contract_symbol", "expiry", "strike", "option_type"}), keep, whole_days=whole_days)
 
 
-def dealt_by_contract(chain: DataFrame, keep: list[str], in_order: bool = False) -> DataFrame:
+def dealt_by_contract(chain: DataFrame, keep: list[str], in_order: bool = False, whole_days: bool = False) -> DataFrame:
     """The columns ``keep`` and the contract key, with all rows of a (day, contract key) in one task.
 
     Work on whole keys then sorts or groups after the exchange, where a task holds one partition, and not its whole share of
     the input before it.  ``in_order`` deals out ranges of days and symbols, so the rows can be written by day as they are.
+    ``whole_days`` keeps all rows of a symbol's day in one task.
+
+    They are counted first, which for stored tables reads no column.
     """
     key = contract_key_columns()
-    deal = chain.repartitionByRange if in_order else chain.repartition
     # The strike is left out, as Spark deals floating-point keys out once more.
-    return deal("snapshot_date", "symbol", *key[:2]).select(*keep, *key)
+    return dealt(chain, chain.count(), "snapshot_date", "symbol", *([] if whole_days else key[:2]), in_order=in_order).select(*keep, *key)
 
 
-def latest_versions(chain: DataFrame, keep: list[str], in_order: bool = False) -> DataFrame:
+def latest_versions(chain: DataFrame, keep: list[str], in_order: bool = False, whole_days: bool = False) -> DataFrame:
     """The columns ``keep``, which may be others than those of the raw schema, of each contract key's latest row."""
-    keyed = dealt_by_contract(clean_nan(chain), keep, in_order)
+    keyed = dealt_by_contract(clean_nan(chain), keep, in_order, whole_days)
     latest = Window.partitionBy(*CONTRACT_KEY).orderBy(F.col("ingest_seq").desc())
     return keyed.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).select(*keep)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltide.functions.ordering import dealt
 from voltide.operators.chain import latest_versions
 from voltide.schemas import FACTOR_COLUMNS, FACTORS, RAW_CHAIN, RAW_COLUMNS
 
@@ -45,15 +46,15 @@ def read_partitions(spark: SparkSession, path: str, schema: T.StructType, partit
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
-def _write(df: DataFrame, path: str, partition_col: str, dynamic: bool, sort_cols: list[str]) -> None:
+def _write(df: DataFrame, path: str, partition_col: str, dynamic: bool, sort_cols: list[str], rows: int = 0) -> None:
     """Partitioned Parquet write, range-partitioned on (partition column, sort columns) first.
 
     The range exchange gives each task a contiguous slice of partitions, so a task writes one
     or two partition folders instead of a file in every one, and a partition too big for one
-    task (a heavy day) is split on the sort columns.  Its task count follows the data size,
-    as adaptive execution coalesces the range partitions.
+    task (a heavy day) is split on the sort columns.  Its task count follows the data size:
+    adaptive execution coalesces the range partitions, and many ``rows``, if known, get more.
     """
-    ordered = df.repartitionByRange(partition_col, *sort_cols).sortWithinPartitions(partition_col, *sort_cols)
+    ordered = dealt(df, rows, partition_col, *sort_cols, in_order=True).sortWithinPartitions(partition_col, *sort_cols)
     writer = ordered.write.mode("overwrite").partitionBy(partition_col)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -151,9 +152,9 @@ def replace_partitions(content: DataFrame, path: str, schema: T.StructType, part
     spark = content.sparkSession
     stable = content.select(*schema.fieldNames()).checkpoint(eager=True)
     # One value per touched partition (a calendar day or a bucket): a small, bounded list.
-    filled = {str(r[0]) for r in stable.select(partition_col).distinct().collect()}
-    _write(stable, path, partition_col, True, sort_cols)
-    clear_partitions(spark, path, schema, partition_col, sorted(set(touched) - filled))
+    filled = {str(r[0]): r[1] for r in stable.groupBy(partition_col).count().collect()}
+    _write(stable, path, partition_col, True, sort_cols, sum(filled.values()))
+    clear_partitions(spark, path, schema, partition_col, sorted(set(touched) - filled.keys()))
 
 
 # --- aligned factors ----------------------------------------------------------------------
