@@ -113,6 +113,12 @@ def test_derivation_plan_stays_in_the_jvm_and_prunes_the_scan(spark):
     for unused in ("bid:", "ask:", "last:", "in_the_money", "snapshot_ts"):
         assert unused not in read_schema.split("\n")[0]
     assert "Join" not in plan
+    assert plan.count("Exchange") == 1
+
+
+def test_implied_volatility_deals_rows_out_once(spark):
+    plan = jobs.implied_vol_solve(spark, folder("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
 
 
 def test_overlay_export_twice_writes_the_same_files(spark):

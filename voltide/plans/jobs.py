@@ -185,7 +185,7 @@ def factor_backfill(spark: SparkSession, folder: str, start: dt.date = dt.date(2
 
 
 def implied_vol_solve(spark: SparkSession, folder: str) -> DataFrame:
-    return impliedvol.implied_vol_solve(clean_chain(spark, folder))
+    return impliedvol.implied_vol_solve(chain.chain_upsert(tables.chain_snapshots(spark, folder), whole_days=True))
 
 
 # --- calendar ----------------------------------------------------------------------------
