@@ -216,9 +216,12 @@ def factors_from_chain(chain: DataFrame, horizon: int = HORIZON_DAYS, near_days:
 
 def derive_factors(raw_chain: DataFrame, horizon: int = HORIZON_DAYS, near_days: int = NEAR_DAYS,
                    own: tuple[Factor, ...] = ()) -> DataFrame:
-    """Daily factors of the clean chain: keep-last per contract, then the five factors and the callers' own."""
+    """Daily factors of the clean chain: keep-last per contract, then the five factors and the callers' own.
+
+    Rows are dealt out once, by symbol and day, for all of it.
+    """
     columns = None if own else FACTOR_INPUT_COLUMNS  # callers may read any column
-    return factors_from_chain(chain_upsert(raw_chain, columns), horizon, near_days, own)
+    return factors_from_chain(chain_upsert(raw_chain, columns, whole_days=True), horizon, near_days, own)
 
 
 def daily_factors_as_stored(raw_chain: DataFrame, horizon: int = HORIZON_DAYS,

@@ -152,8 +152,11 @@ def snapshot_collect(universe_lines: DataFrame, attempts: DataFrame, vendor_rows
 
 
 def derive_and_store(history: DataFrame, factors_path: str) -> DataFrame:
-    """Derive daily factors over all stored history and write the daily factor table."""
-    write_factor_table(derive_factors(history), factors_path)
+    """Derive daily factors over all stored history and write the daily factor table.
+
+    Dealing them out in ranges reads them twice, so they are stored once before.
+    """
+    write_factor_table(written(derive_factors(history), "derived-factors"), factors_path)
     return read_factor_table(history.sparkSession, factors_path)
 
 
