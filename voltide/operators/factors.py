@@ -14,7 +14,7 @@ For one symbol-day with spot S (the spot of its earliest-arrived row):
 
 The work is three partial aggregations, coarsest last: per (day, dte, strike), per (day, dte)
 and per day.  The earliest-arrival spot is taken by a window over the per-strike level, whose
-size per day is bounded by the chain width, so no raw-row join or per-day task is needed.
+size per day is bounded by the chain width, so no raw-row join is needed.
 """
 
 from __future__ import annotations

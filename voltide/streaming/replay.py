@@ -7,12 +7,13 @@ between deliveries.  One slice is delivered twice, as happens when a landing fil
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.functions.ordering import number_rows
+from voltide.functions.ordering import TASK_ROWS, number_rows
 from voltide.operators.reports import with_lateness
 from voltide.session import stored, work_dir
 from voltide.sources import tables
@@ -33,8 +34,8 @@ def _land(df: DataFrame, landing: str) -> None:
 
 def _slices_by_rank(df: DataFrame, order: list[str], n: int = SLICES) -> list[DataFrame]:
     """``df`` cut into ``n`` consecutive slices of its arrival order."""
-    numbered = number_rows(df, order, "_arrival")
-    total = numbered.count()
+    total = df.count()
+    numbered = number_rows(df, order, "_arrival", partitions=max(SLICES, math.ceil(total / TASK_ROWS)))
     bounds = [round(total * i / n) for i in range(n + 1)]
     return [numbered.filter((F.col("_arrival") > lo) & (F.col("_arrival") <= hi)).drop("_arrival")
             for lo, hi in zip(bounds, bounds[1:])]
