@@ -104,6 +104,20 @@ def test_every_row_gets_the_latest_value_known(spark):
         sorted(((k, a, n, plain(k, a)) for k, a, n in rows), key=order)
 
 
+def test_days_may_be_read_from_a_table_with_more_of_them(spark):
+    day = lambda n: dt.datetime(2024, 1, n, 12)
+    times = spark.createDataFrame([("a", day(n), n) for n in range(1, 9)] + [("b", day(3), 0)], "key string, at timestamp_ntz, value int")
+    values = spark.createDataFrame([("a", day(2), 2.0), ("a", day(5), 5.0), ("b", day(1), 1.0)], "key string, since timestamp_ntz, price double")
+    rows = times.filter("value in (1, 4, 8)")
+    found = quotes.with_latest(rows, values, "key", "at", "since", "known", times).collect()
+    assert sorted((r.key, r.value, r.known and r.known.price) for r in found) == [("a", 1, None), ("a", 4, 2.0), ("a", 8, 5.0)]
+
+
+def test_factors_at_quotes_deal_rows_out_once(spark, folder):
+    priced = tables.chain_snapshots(spark, folder).selectExpr("*", "snapshot_ts as quote_ts")
+    assert quotes.factors_at_quotes(priced)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_factors_at_known_quotes(spark, folder):
     found = {(r.symbol, r.date): r for r in jobs.factors_from_quotes(spark, folder).collect()}
     known = defaultdict(list)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltide.functions.clean import quoted_spot
-from voltide.operators.factors import Factor, factors_from_chain
+from voltide.functions.ordering import dealt
+from voltide.operators.factors import FACTOR_INPUT_COLUMNS, Factor, factors_from_chain
 
 
-def with_latest(rows: DataFrame, values: DataFrame, key: str, at: str, since: str, name: str) -> DataFrame:
+def with_latest(rows: DataFrame, values: DataFrame, key: str, at: str, since: str, name: str, times: DataFrame | None = None) -> DataFrame:
     """Every row with the latest of ``values`` for its key at or before its own time.
 
     ``values`` has the column ``key``, times ``since``, and at most one row for both; the struct ``name`` that is
@@ -18,27 +19,29 @@ def with_latest(rows: DataFrame, values: DataFrame, key: str, at: str, since: st
     Work is split by key and calendar day.  For each of those days, the latest value of the days before is
     carried over first: that takes one row per key and day.  Then one sort of the day's values and rows gives the
     answers.  So a key with very many rows is spread over its days, and no row is compared with all values.
+
+    Where ``rows`` take long to work out, ``times`` may be a table that has their keys and times, or more, under the same names:
+    the days are then read from there.
     """
+    day = F.to_date(at).alias("_day")
     known = values.filter(F.col(key).isNotNull() & F.col(since).isNotNull()).select(
-        F.col(key).alias("_key"), F.to_date(since).alias("_day"), F.col(since).alias("_at"),
-        F.struct(*[c for c in values.columns if c != key]).alias("_value"))
-    asked = rows.select(F.col(key).alias("_key"), F.to_date(at).alias("_day"), F.col(at).alias("_at"), F.struct(*rows.columns).alias("_row"))
-    days = asked.select("_key", "_day").distinct().unionByName(
-        known.groupBy("_key", "_day").agg(F.max_by("_value", "_at").alias("_value")), allowMissingColumns=True)
-    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+        key, F.col(since).alias(at), F.to_date(since).alias("_day"), F.struct(*[c for c in values.columns if c != key]).alias("_value"))
+    days = (rows if times is None else times).select(key, day).distinct().unionByName(
+        known.groupBy(key, "_day").agg(F.max_by("_value", at).alias("_value")), allowMissingColumns=True)
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        days.groupBy("_key", "_day").agg(F.any_value("_value", True).alias("_value"))
-        .select("_key", "_day", F.last("_value", True).over(earlier).alias("_value"))
+        days.groupBy(key, "_day").agg(F.any_value("_value", True).alias("_value"))
+        .select(key, "_day", F.last("_value", True).over(earlier).alias("_value"))
         .filter(F.col("_value").isNotNull())
     )
     # At equal times values come before rows; what is carried over has no time and comes first.
-    both = carried.withColumn("_order", F.lit(0)).unionByName(known.withColumn("_order", F.lit(1)), allowMissingColumns=True) \
-        .unionByName(asked.withColumn("_order", F.lit(2)), allowMissingColumns=True)
-    so_far = Window.partitionBy("_key", "_day").orderBy("_at", "_order").rowsBetween(Window.unboundedPreceding, 0)
+    both = rows.select("*", day, F.lit(2).alias("_order")).unionByName(known.withColumn("_order", F.lit(1)), allowMissingColumns=True) \
+        .unionByName(carried.withColumn("_order", F.lit(0)), allowMissingColumns=True)
+    so_far = Window.partitionBy(key, "_day").orderBy(at, "_order").rowsBetween(Window.unboundedPreceding, 0)
     return (
         both.withColumn(name, F.when(F.col("_day").isNotNull(), F.last("_value", True).over(so_far)))
         .filter(F.col("_order") == 2)
-        .select("_row.*", name)
+        .select(*rows.columns, name)
     )
 
 
@@ -54,12 +57,12 @@ def spot_quotes(chain: DataFrame, attempts: DataFrame) -> DataFrame:
     return stored.unionByName(fetched).filter(usable).groupBy("symbol", "quote_ts").agg(F.max("price").alias("price"))
 
 
-def priced_chain(clean: DataFrame, quotes: DataFrame) -> DataFrame:
+def priced_chain(clean: DataFrame, quotes: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """The clean chain with the latest quote at each row's time as ``spot_price``, and the quote's time as ``quote_ts``.
 
-    ``quotes`` has (symbol, quote_ts, price), from any source.
+    ``quotes`` has (symbol, quote_ts, price), from any source.  ``times`` may be the chain before it was cleaned; see ``with_latest``.
     """
-    found = with_latest(clean, quotes, "symbol", "snapshot_ts", "quote_ts", "_quote")
+    found = with_latest(clean, quotes, "symbol", "snapshot_ts", "quote_ts", "_quote", times)
     return found.withColumns({"spot_price": F.col("_quote.price"), "quote_ts": F.col("_quote.quote_ts")}).drop("_quote")
 
 
@@ -76,6 +79,8 @@ QUOTE_USED = (
 def factors_at_quotes(priced: DataFrame) -> DataFrame:
     """Daily factors of a priced chain, with the quote they use.
 
-    A day without any earlier quote stays, with all of these missing.
+    A day without any earlier quote stays, with all of these missing.  Rows are dealt out once, by symbol and day, for all of it.
     """
-    return factors_from_chain(priced, own=QUOTE_USED, keep_unpriced=True)
+    read = [*FACTOR_INPUT_COLUMNS, "quote_ts"]
+    days = dealt(priced.select(*read), priced.count(), "symbol", "snapshot_date")
+    return factors_from_chain(days, own=QUOTE_USED, keep_unpriced=True)

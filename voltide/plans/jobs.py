@@ -480,7 +480,8 @@ def factors_from_quotes(spark: SparkSession, folder: str, quotes: DataFrame | No
     """
     if quotes is None:
         quotes = prices.spot_quotes(tables.chain_snapshots(spark, folder), tables.fetch_attempts(spark, folder))
-    priced = prices.priced_chain(chain.chain_upsert(snapshot_collect(spark, folder)), quotes)
+    history = snapshot_collect(spark, folder)
+    priced = prices.priced_chain(chain.chain_upsert(history, whole_days=True), quotes, history)
     return prices.factors_at_quotes(stored(priced, "priced-chain"))
 
 
