@@ -93,6 +93,29 @@ def test_stage_files_round_trip_odd_symbols_and_skip_empty_files(spark, tmp_path
     assert sorted(back.collect(), key=key) == sorted(chain.collect(), key=key)
 
 
+def test_large_stage_files_are_read_by_several_tasks(spark, tmp_path):
+    from voltide.schemas import RAW_CHAIN
+    from voltide.sources.stage import read_stage_csv, write_stage_csv
+
+    # Made up: one symbol with many rows and odd ids, and two whose ids have line breaks.
+    ids = {"BIG": ["plain", 'quo"te', "back\\slash", "a,b", "", None], "BREAK": ["two\nlines", 'a "b\nc" d', "plain"], "RETURN": ["two\rlines", "plain"]}
+    day, ts = dt.date(2024, 3, 1), dt.datetime(2024, 3, 1, 21, 5, 3)
+    rows = [(day, ts, symbol, 10.0, day, float(i), "C", None, 1.0, None, 3.0, None, 0.25, True, found[i % len(found)], i)
+            for symbol, found in ids.items() for i in range(2000 if symbol == "BIG" else 20)]
+    write_stage_csv(spark.createDataFrame(rows, RAW_CHAIN), str(tmp_path / "stage"))
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20000")
+    try:
+        back = read_stage_csv(spark, str(tmp_path / "stage"))
+        tasks = back.filter("symbol = 'BIG'").select(F.spark_partition_id()).distinct().count()
+        found = back.collect()
+    finally:
+        spark.conf.set(name, before)
+    assert tasks > 5
+    assert sorted(map(str, found)) == sorted(map(str, spark.createDataFrame(rows, RAW_CHAIN).collect()))
+
+
 def test_import_reads_every_readable_file_and_numbers_all_rows(spark, tmp_path):
     folder = tmp_path / "chains"
     folder.mkdir()

@@ -111,7 +111,8 @@ def snapshot_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def stage_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the clean chain as one headed CSV per symbol and read the folder back."""
     path = work_dir(spark, "stage") + "/raw"
-    stage.write_stage_csv(clean_chain(spark, folder), path)
+    # With whole days together, a symbol's rows are alike where they lie next to each other, so its file's task reads less.
+    stage.write_stage_csv(chain.chain_upsert(tables.chain_snapshots(spark, folder), whole_days=True), path)
     return stage.read_stage_csv(spark, path)
 
 
