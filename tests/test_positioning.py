@@ -78,7 +78,7 @@ def test_own_factors_add_no_exchange_and_never_hide_others(spark, folder, capsys
         derive_factors(raw, own=own).explain()
         return capsys.readouterr().out.count("Exchange")
 
-    assert exchanges(()) == exchanges(positioning.POSITION_FACTORS) == 3
+    assert exchanges(()) == exchanges(positioning.POSITION_FACTORS) == 1
     for own in ((Factor("a", "x", day={"x": "sum(oi)"}), Factor("b", "x", day={"x": "sum(vol)"})),
                 (Factor("a", "live_oi", day={"live_oi": "1 + sum(oi)"}),), (Factor("pcr_oi", "1"),)):
         with pytest.raises(ValueError):

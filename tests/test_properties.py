@@ -51,7 +51,7 @@ def test_keep_last_deals_rows_out_once_before_it_sorts(spark):
 
 def test_keep_last_deals_a_long_history_to_more_tasks(spark, monkeypatch):
     # Made up: 100 contracts of two symbols, each with four versions.
-    made = {"snapshot_date": "date'2024-03-04'", "symbol": "concat('S', id % 2)", "contract_symbol": "concat('C', id % 100)", "ingest_seq": "id"}
+    made = {"snapshot_date": "date_add(date'2024-03-04', cast(id div 400 as int))", "expiry": "date_add(date'2024-04-19', cast(id div 400 as int))", "symbol": "concat('S', id % 2)", "contract_symbol": "concat('C', id % 100)", "ingest_seq": "id"}
     raw = spark.range(400).selectExpr(*[f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in RAW_CHAIN.fields])
     usual = chain.chain_upsert(raw).toPandas()
     assert len(usual) == 100 and usual.ingest_seq.min() == 300
